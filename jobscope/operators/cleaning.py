@@ -12,6 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _complete(columns: list[str]):
+    cond = F.lit(True)
+    for c in columns:
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
 def drop_duplicate_rows(df: DataFrame) -> DataFrame:
     """One row per set of rows equal in all columns; two nulls count as equal.
 
@@ -23,8 +30,13 @@ def drop_duplicate_rows(df: DataFrame) -> DataFrame:
 
 def drop_null_rows(df: DataFrame) -> DataFrame:
     """Rows with no null in any column, repeats kept.  An empty string is not
-    null.  The filter is pushed into the Parquet scan."""
-    return df.dropna(how="any")
+    null.
+
+    Written as one IS NOT NULL test per column rather than ``dropna`` (whose
+    single expression stays above the scan), so every test is pushed into
+    the Parquet reader.
+    """
+    return df.where(_complete(df.columns))
 
 
 def clean_rows(df: DataFrame) -> DataFrame:
@@ -41,13 +53,6 @@ def row_copies(df: DataFrame, name: str = "copies") -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(name))
 
 
-def _complete(df: DataFrame, columns: list[str]):
-    cond = F.lit(True)
-    for c in columns:
-        cond = cond & F.col(c).isNotNull()
-    return cond
-
-
 def clean_counts(df: DataFrame) -> DataFrame:
     """One row: ``rows_before`` (all rows) and ``rows_after`` (clean rows).
 
@@ -59,7 +64,7 @@ def clean_counts(df: DataFrame) -> DataFrame:
     copies = row_copies(df)
     return copies.agg(
         F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("rows_before"),
-        F.count_if(_complete(copies, cols)).cast("bigint").alias("rows_after"),
+        F.count_if(_complete(cols)).cast("bigint").alias("rows_after"),
     )
 
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobscope.functions.experience import min_years
 from jobscope.operators import cleaning, experience, frequency, profiling, skills
 from jobscope.plans import pages
 from jobscope.plans.report import BatchReport
