@@ -74,13 +74,19 @@ def distinct_counts(df: DataFrame, columns: dict[str, str]) -> DataFrame:
 
 
 def approx_distinct_counts(
-    df: DataFrame, columns: dict[str, str], rsd: float = 0.01
+    df: DataFrame, columns: dict[str, str], lg_config_k: int = 14
 ) -> DataFrame:
-    """Like :func:`distinct_counts` with HyperLogLog++ sketches: one pass, no
-    shuffle of values, relative standard deviation ``rsd``."""
+    """Like :func:`distinct_counts` from HyperLogLog sketches (Apache
+    DataSketches): one pass, no shuffle of values, only one small sketch per
+    task and column reaches the final merge.  ``lg_config_k`` = 14 gives a
+    relative standard error of about 0.8%.  The sketches themselves
+    (``hll_sketch_agg``) can be stored and merged with ``hll_union_agg``.
+    """
     return df.agg(
         *[
-            F.approx_count_distinct(F.col(c), rsd).cast("bigint").alias(out)
+            F.coalesce(
+                F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_config_k)), F.lit(0)
+            ).cast("bigint").alias(out)
             for out, c in columns.items()
         ]
     )

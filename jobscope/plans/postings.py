@@ -327,7 +327,8 @@ SELECT count(DISTINCT Company) AS companies, count(DISTINCT Title) AS titles,
 
 
 def approx_group_cardinality(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated numbers of distinct companies, titles and locations (1% rsd)."""
+    """Estimated numbers of distinct companies, titles and locations (about
+    0.8% relative standard error)."""
     return frequency.approx_distinct_counts(
         _clean(spark, folder), {"companies": "Company", "titles": "Title", "locations": "Location"}
     )

@@ -58,23 +58,14 @@ def _stripped(line: Column) -> Column:
     return F.regexp_replace(line, r"\r\z", "")
 
 
-def _state_before(df: DataFrame, part: list[str], order: str, n_excl: str, carry: str) -> Column:
-    """Quote state before a row from the exclusive prefix of its partition.
-
-    ``n_excl`` counts earlier 'flip' rows; ``carry`` is the struct (v, n) of
-    the last earlier 'constant' row: its value and the flips before it.  The
-    state is v flipped once per later flip, or, without such a row, the
-    partition's start state (closed) flipped once per flip.
-    """
-    c = F.col(carry)
-    return F.when(c.isNull(), (F.col(n_excl) % 2) == 1).otherwise(
-        c["v"] != (((F.col(n_excl) - c["n"]) % 2) == 1)
-    )
+def _odd(n: Column) -> Column:
+    return (n % 2) == 1
 
 
 def _with_prefix(df: DataFrame, part: list[str], order: str, const_v: Column, is_flip: Column) -> DataFrame:
-    """Adds ``_n`` and ``_c``, the exclusive prefix of flips and of the last
-    constant row, over ``part`` ordered by ``order``."""
+    """Adds ``_n``, the number of earlier 'flip' rows, and ``_c``, the struct
+    (v, n) of the last earlier 'constant' row (its value and the flips before
+    it), over ``part`` ordered by ``order``."""
     w = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     df = df.withColumn("_n", F.coalesce(F.sum(is_flip.cast("long")).over(w), F.lit(0)))
     return df.withColumn(
@@ -83,54 +74,81 @@ def _with_prefix(df: DataFrame, part: list[str], order: str, const_v: Column, is
     )
 
 
-def quote_states(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """Adds ``open_before``: whether the line starts inside a quoted field.
+def _state_before(start: Column) -> Column:
+    """Quote state before a row from its exclusive prefix (``_n``, ``_c``):
+    the last constant's value flipped once per later flip, or, without one,
+    the partition's ``start`` state flipped once per flip."""
+    c = F.col("_c")
+    return F.when(c.isNull(), start != _odd(F.col("_n"))).otherwise(
+        c["v"] != _odd(F.col("_n") - c["n"])
+    )
+
 
-    ``lines`` has file_id, line_no and text (carriage return stripped).
+def line_states(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """Each line with ``open_before`` (it starts inside a quoted field),
+    ``opens`` (it ends inside one when it starts outside), ``record_line``
+    (the first line of the record it belongs to) and its file's header.
+
+    ``lines`` has file_id, line_no and line.  The lines are shuffled once,
+    by (file_id, block); everything after that is windows over the same
+    partitioning and joins with one small row per block.
     """
-    f_closed = F.col("text").rlike(OPENS_FROM_CLOSED)
-    f_open = F.col("text").rlike(OPENS_FROM_OPEN)
-    df = lines.withColumn("_b", F.floor((F.col("line_no") - 1) / block_lines)).withColumn(
-        "_fc", f_closed
-    ).withColumn("_fo", f_open)
-    # A line is constant when both start states give the same end state.
-    const_v = F.when(F.col("_fc") == F.col("_fo"), F.col("_fc"))
-    flip = F.col("_fc") & ~F.col("_fo")
-    df = _with_prefix(df, ["file_id", "_b"], "line_no", const_v, flip)
-
-    # Each block as one function: constant if it holds a constant line, else
-    # a keep or a flip by the parity of its flips.
-    last_const = F.max(F.when(const_v.isNotNull(), F.struct(F.col("line_no"), const_v.alias("v"), F.col("_n").alias("n"))))
-    blocks = df.groupBy("file_id", "_b").agg(
-        F.sum(flip.cast("long")).alias("_flips"), last_const.alias("_lc")
+    x = lines.select(
+        "file_id",
+        "line_no",
+        _stripped(F.col("line")).alias("text"),
+        F.floor((F.col("line_no") - 1) / block_lines).alias("_b"),
+    )
+    # The windows below need this partitioning anyway; taking it first lets
+    # the per-line regexes run after the shuffle, spread over its partitions
+    # however few and large the input files are.
+    x = x.repartition("file_id", "_b")
+    x = x.withColumn("opens", F.col("text").rlike(OPENS_FROM_CLOSED)).withColumn(
+        "_fo", F.col("text").rlike(OPENS_FROM_OPEN)
+    )
+    # Each line maps the state before it to the state after it: constant
+    # when both start states end alike, else keep or flip.
+    const_v = F.when(F.col("opens") == F.col("_fo"), F.col("opens"))
+    flip = F.col("opens") & ~F.col("_fo")
+    x = _with_prefix(x, ["file_id", "_b"], "line_no", const_v, flip)
+    if_closed = _state_before(F.lit(False))
+    if_open = _state_before(F.lit(True))
+
+    # One row per block: its composed function, its last line that starts
+    # outside quotes under either start state, and the header (block 0).
+    last_const = F.max(
+        F.when(const_v.isNotNull(), F.struct(F.col("line_no"), const_v.alias("v"), F.col("_n").alias("n")))
+    )
+    blocks = x.groupBy("file_id", "_b").agg(
+        F.sum(flip.cast("long")).alias("_flips"),
+        last_const.alias("_lc"),
+        F.max(F.when(~if_closed, F.col("line_no"))).alias("_ls_closed"),
+        F.max(F.when(~if_open, F.col("line_no"))).alias("_ls_open"),
+        F.max(F.when(F.col("line_no") == 1, F.col("text"))).alias("_header"),
     )
     lc = F.col("_lc")
-    block_v = F.when(lc.isNotNull(), lc["v"] != (((F.col("_flips") - lc["n"]) % 2) == 1))
-    block_flip = lc.isNull() & ((F.col("_flips") % 2) == 1)
+    block_v = F.when(lc.isNotNull(), lc["v"] != _odd(F.col("_flips") - lc["n"]))
+    block_flip = lc.isNull() & _odd(F.col("_flips"))
     blocks = _with_prefix(blocks, ["file_id"], "_b", block_v, block_flip)
+    blocks = blocks.withColumn("_start", _state_before(F.lit(False)))
+    before = Window.partitionBy("file_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    last_start = F.when(F.col("_start"), F.col("_ls_open")).otherwise(F.col("_ls_closed"))
+    header_text = F.max("_header").over(Window.partitionBy("file_id"))
     blocks = blocks.select(
-        "file_id", "_b", _state_before(blocks, ["file_id"], "_b", "_n", "_c").alias("_start")
-    )
-
-    df = df.join(blocks, ["file_id", "_b"], "left")
-    c = F.col("_c")
-    inside = F.when(c.isNull(), F.col("_start") != ((F.col("_n") % 2) == 1)).otherwise(
-        c["v"] != (((F.col("_n") - c["n"]) % 2) == 1)
+        "file_id",
+        "_b",
+        "_start",
+        F.last(last_start, True).over(before).alias("_start_line"),
+        header_text.alias("header_text"),
+    ).withColumn("header", split_fields("header_text"))
+
+    y = x.join(blocks, ["file_id", "_b"], "left")
+    y = y.withColumn("open_before", F.when(F.col("_start"), if_open).otherwise(if_closed))
+    upto = Window.partitionBy("file_id", "_b").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    in_block = F.last(F.when(~F.col("open_before"), F.col("line_no")), True).over(upto)
+    return y.withColumn("record_line", F.coalesce(in_block, F.col("_start_line"))).select(
+        "file_id", "line_no", "text", "opens", "open_before", "record_line", "header_text", "header"
     )
-    return df.withColumn("open_before", inside).drop("_b", "_fc", "_fo", "_n", "_c", "_start")
-
-
-def carry_last(df: DataFrame, value: Column, name: str, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """Adds ``name``: the last non-null ``value`` at or before each line of
-    its file, in line order, by the same two-level scan."""
-    df = df.withColumn("_b", F.floor((F.col("line_no") - 1) / block_lines)).withColumn("_v", value)
-    w = Window.partitionBy("file_id", "_b").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    df = df.withColumn("_in", F.last("_v", True).over(w))
-    blocks = df.groupBy("file_id", "_b").agg(F.max_by("_v", F.when(F.col("_v").isNotNull(), F.col("line_no"))).alias("_bl"))
-    wb = Window.partitionBy("file_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select("file_id", "_b", F.last("_bl", True).over(wb).alias("_before"))
-    df = df.join(blocks, ["file_id", "_b"], "left")
-    return df.withColumn(name, F.coalesce("_in", "_before")).drop("_b", "_v", "_in", "_before")
 
 
 def split_fields(text: Column | str) -> Column:
@@ -152,33 +170,27 @@ def field_value(raw: Column) -> Column:
 def csv_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Records of every file: file_id, line_no (of its first line), raw (its
     lines joined by a line feed), fields (raw field texts) and header (the
-    field names of its file's header)."""
-    base = lines.select("file_id", "line_no", _stripped(F.col("line")).alias("text"))
-    headers = base.where(F.col("line_no") == 1).select(
-        "file_id", F.col("text").alias("header_text"), split_fields("text").alias("header")
-    )
-    df = quote_states(base, block_lines).join(headers, "file_id", "left")
-    starts_record = (
+    field names of its file's header).
+
+    Blank lines, line 1 and lines equal to the file's header are not
+    records, unless they lie inside a quoted field.  A record spans several
+    lines exactly when its first line opens a quoted field; only those
+    records' lines are grouped, the rest stay where the scan left them.
+    """
+    y = line_states(lines, block_lines)
+    starts = (
         ~F.col("open_before")
         & (F.col("line_no") > 1)
         & (F.col("text") != "")
         & (F.col("text") != F.coalesce(F.col("header_text"), F.lit("")))
     )
-    df = df.where(F.col("open_before") | starts_record)
-    df = carry_last(df, F.when(~F.col("open_before"), F.col("line_no")), "record_line", block_lines)
-    # Lines before the first record of a file that start inside quotes can
-    # only follow the header; they have no record.
-    df = df.where(F.col("record_line").isNotNull())
-
-    multi = df.where(F.col("open_before")).select("file_id", "record_line").distinct()
-    single = (
-        df.where(~F.col("open_before"))
-        .join(multi, ["file_id", "record_line"], "left_anti")
-        .select("file_id", F.col("line_no"), F.col("text").alias("raw"), "header")
+    single = y.where(starts & ~F.col("opens")).select(
+        "file_id", "line_no", F.col("text").alias("raw"), "header"
     )
-    joined = (
-        df.join(multi, ["file_id", "record_line"], "left_semi")
-        .groupBy("file_id", "record_line")
+    # Lines continuing the header (only if it opens a quote) have no record.
+    parts = y.where((starts & F.col("opens")) | (F.col("open_before") & (F.col("record_line") > 1)))
+    multi = (
+        parts.groupBy("file_id", "record_line")
         .agg(
             F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("parts"),
             F.first("header").alias("header"),
@@ -190,8 +202,7 @@ def csv_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
             "header",
         )
     )
-    records = single.unionByName(joined)
-    return records.withColumn("fields", split_fields("raw"))
+    return single.unionByName(multi).withColumn("fields", split_fields("raw"))
 
 
 def to_postings(records: DataFrame, columns: Sequence[str] = POSTING_COLUMNS) -> DataFrame:
