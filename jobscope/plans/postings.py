@@ -650,3 +650,15 @@ def batch_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 BATCH_REPORT_SQL = RANKED_SKILLS_SQL
+
+
+# --- the advertised model -------------------------------------------------------
+
+
+def posting_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean postings with their k-means cluster over title, company and
+    minimum years, from a model trained on all clean postings."""
+    from jobscope.operators.model import fit_posting_model
+
+    clean = _clean(spark, folder)
+    return fit_posting_model(clean).assign(clean)
