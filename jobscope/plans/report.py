@@ -80,8 +80,9 @@ class BatchReport:
             "skills": self.skill_ranking(),
         }
 
-    def write(self, folder: str, mode: str = "overwrite") -> None:
-        """Writes every section as a Parquet table ``folder/<section>``."""
+    def write(self, folder: str, mode: str = "errorifexists") -> None:
+        """Writes every section as a Parquet table ``folder/<section>``; by
+        default ``folder`` must not hold them yet."""
         for name, df in self.sections().items():
             df.write.mode(mode).parquet(posixpath.join(folder, name))
 

@@ -2,37 +2,49 @@
 
 In update mode a stateful aggregation emits, per micro-batch, the full
 current value of every key that changed.  :class:`KeyedUpdates` writes each
-micro-batch to its own folder ``epoch=<id>``; rewriting an epoch (a retry
-after a failure) replaces that folder with the same rows, so replays never
-double-count.  Reading keeps, per key, the row of the latest epoch.  Writes
-cost only the changed keys; the read is one shuffle by key.
+micro-batch attempt to its own new folder ``epoch=<id>/attempt=<uuid>``; a
+replayed micro-batch (after a failure or restart) carries the same rows, so
+it adds a copy, never a second count, and nothing is ever overwritten or
+deleted.  Reading keeps, per key, the row of the latest epoch.  Writes cost
+only the changed keys; the read is one shuffle by key.
 """
 
 from __future__ import annotations
 
 import posixpath
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on any Hadoop-compatible file system."""
+def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any Hadoop-compatible file system."""
+    fs, p = _fs_path(spark, path)
     return fs.exists(p)
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, p = _fs_path(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty if it is absent)."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
 class KeyedUpdates:
     """Update-mode stream output keyed by ``keys`` (none for a global
     aggregate), stored under ``path``."""
@@ -43,14 +55,17 @@ class KeyedUpdates:
 
     def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
         """foreachBatch function: stores one micro-batch's updated rows."""
-        batch.write.mode("overwrite").parquet(posixpath.join(self.path, f"epoch={epoch_id}"))
+        folder = posixpath.join(self.path, f"epoch={epoch_id}", f"attempt=a{uuid.uuid4().hex}")
+        batch.write.parquet(folder)
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """Current rows: per key, the row written by the latest epoch."""
         if not path_exists(spark, self.path):
             return spark.createDataFrame([], schema)
-        stored = StructType([*schema.fields, StructField("epoch", LongType())])
-        rows = spark.read.schema(stored).parquet(self.path)
-        values = [c for c in schema.fieldNames() if c not in self.keys and c != "epoch"]
-        latest = F.max_by(F.struct(*values), F.col("epoch")).alias("_v")
+        stored = StructType(
+            [*schema.fields, StructField("epoch", LongType()), StructField("attempt", StringType())]
+        )
+        rows = spark.read.schema(stored).option("basePath", self.path).parquet(self.path)
+        values = [c for c in schema.fieldNames() if c not in self.keys]
+        latest = F.max_by(F.struct(*values), F.struct("epoch", "attempt")).alias("_v")
         return rows.groupBy(*self.keys).agg(latest).select(*self.keys, "_v.*")
