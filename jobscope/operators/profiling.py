@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobscope.functions.numeric import decimal_value
+from jobscope.operators.quantiles import exact_quantiles
 from jobscope.functions.text import shorten
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -55,9 +56,11 @@ def column_stats(df: DataFrame, quartiles: str | None = None) -> DataFrame:
     One row per column: ``column_name``; ``n``, the non-null count; ``mean``
     and sample ``stddev`` of the values that are decimal numbers, rounded to 4
     places; ``min_value`` and ``max_value`` compared as strings.  With
-    ``quartiles='exact'`` adds ``p25``, ``p50`` and ``p75`` as discrete
-    percentiles of the numeric values; with ``'approx'`` as approximate
-    percentiles of rank error at most 1/10000 of the count.
+    ``quartiles='exact'`` adds ``p25``, ``p50`` and ``p75``: for fraction p
+    the smallest numeric value with at least p of the values at or below it,
+    found by :func:`exact_quantiles` (which runs jobs to narrow its search);
+    with ``'approx'`` approximate percentiles of rank error at most 1/10000 of
+    the count, in the same single pass as the other statistics.
     """
     if quartiles not in (None, "exact", "approx"):
         raise ValueError("quartiles must be None, 'exact' or 'approx'")
@@ -79,20 +82,27 @@ def column_stats(df: DataFrame, quartiles: str | None = None) -> DataFrame:
             F.min(txt).alias("min_value"),
             F.max(txt).alias("max_value"),
         ]
-        if quartiles == "exact":
-            fields += [
-                F.expr(
-                    f"percentile_disc({p}) WITHIN GROUP (ORDER BY {num_names[i]})"
-                ).alias(name)
-                for p, name in zip(QUARTILES, ("p25", "p50", "p75"))
-            ]
-        elif quartiles == "approx":
+        if quartiles == "approx":
             q = F.percentile_approx(num, list(QUARTILES), APPROX_ACCURACY)
             fields += [q[j].alias(name) for j, name in enumerate(("p25", "p50", "p75"))]
         return F.struct(*fields)
 
     one_row = prepared.agg(F.array(*[stats(i) for i in range(len(cols))]).alias("s"))
-    return one_row.select(F.inline("s"))
+    table = one_row.select(F.inline("s"))
+    if quartiles != "exact":
+        return table
+    numbers = prepared.select(
+        F.inline(
+            F.array(
+                *[F.struct(F.lit(c).alias("column_name"), F.col(num_names[i]).alias("x")) for i, c in enumerate(cols)]
+            )
+        )
+    )
+    q = exact_quantiles(numbers, "column_name", "x", QUARTILES)
+    wide = q.groupBy("column_name").agg(
+        *[F.max(F.when(F.col("i") == j, F.col("q"))).alias(name) for j, name in enumerate(("p25", "p50", "p75"))]
+    )
+    return table.join(wide, "column_name", "left")
 
 
 def describe_stats(df: DataFrame) -> DataFrame:

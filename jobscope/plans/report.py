@@ -17,6 +17,7 @@ from jobscope.operators.cleaning import clean_counts, clean_rows
 from jobscope.operators.frequency import ranked, top_k, value_counts, with_share_of_rows
 from jobscope.operators.profiling import describe_stats, preview_rows, schema_report
 from jobscope.operators.skills import skill_phrase_counts
+from jobscope.session import use_checkpoint_root
 
 
 class BatchReport:
@@ -32,6 +33,7 @@ class BatchReport:
         self.chart_rows = chart_rows
         clean = clean_rows(raw)
         if materialize == "checkpoint":
+            use_checkpoint_root(raw.sparkSession)
             clean = clean.checkpoint(eager=True)
         elif materialize == "persist":
             clean = clean.persist(StorageLevel.MEMORY_AND_DISK)

@@ -38,3 +38,14 @@ def job_folder(spark: SparkSession, *parts: str) -> str:
 def fresh_job_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of a job under the checkpoint root."""
     return job_folder(spark, f"{name}-{uuid.uuid4().hex}")
+
+
+def use_checkpoint_root(spark: SparkSession) -> str:
+    """Makes ``DataFrame.checkpoint`` write under the checkpoint root when the
+    SparkContext has no checkpoint folder yet; returns the folder in use."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    sc.setCheckpointDir(checkpoint_root(spark))
+    return sc.getCheckpointDir()
