@@ -15,7 +15,7 @@ from jobscope.plans import pages
 from jobscope.plans.report import BatchReport
 from jobscope.sources.tables import read_postings
 
-# --- shared pieces of the reference SQL ------------------------------------
+# --- shared pieces of the DuckDB statements ------------------------------------
 
 CLEAN_POSTINGS_SQL = """
 SELECT DISTINCT * FROM job_postings

@@ -178,7 +178,7 @@ def daily_scraped_postings(spark: SparkSession, folder: str) -> DataFrame:
     return feed_ops.daily_postings(days)
 
 
-# Reference SQL: the same results computed in one pass over the whole feed.
+# DuckDB statements: the same results computed in one pass over the whole feed.
 
 _CLEAN_FEED_SQL = """
 SELECT DISTINCT Title, Company, Location, Type, Level, YearsExp, Country, Skills FROM posting_feed

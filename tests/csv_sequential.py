@@ -1,4 +1,4 @@
-"""A sequential, character-by-character CSV reader used as a test reference.
+"""A sequential, character-by-character CSV reader the tests compare against.
 
 It walks each file's lines in order with an explicit state machine, the
 slow and obvious way, so the Spark reader's distributed scan can be checked

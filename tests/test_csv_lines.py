@@ -2,7 +2,7 @@
 
 import pytest
 
-import csv_reference as ref
+import csv_sequential as seq
 from compare import rows_of, same_rows
 from conftest import data_dir
 from jobscope.schema import POSTING_COLUMNS
@@ -56,12 +56,12 @@ def lines(spark):
 
 @pytest.mark.parametrize("block", [csv_lines.BLOCK_LINES, 1, 2, 3])
 def test_records_match_sequential_reader(lines, block):
-    records = ref.read_records([tuple(r) for r in lines.collect()])
+    records = seq.read_records([tuple(r) for r in lines.collect()])
     got = rows_of(csv_lines.load_postings_csv(lines, block_lines=block).collect())
-    assert same_rows(got, rows_of(ref.postings(records, POSTING_COLUMNS)), ordered=False) is None
+    assert same_rows(got, rows_of(seq.postings(records, POSTING_COLUMNS)), ordered=False) is None
     classified = csv_lines.classify_records(csv_lines.csv_records(lines, block))
     rejected = rows_of(csv_lines.rejected_records(classified).collect())
-    assert same_rows(rejected, rows_of(ref.rejected(records)), ordered=False) is None
+    assert same_rows(rejected, rows_of(seq.rejected(records)), ordered=False) is None
 
 
 def test_specific_values(lines):
@@ -94,10 +94,10 @@ def test_rejections(lines):
 @pytest.mark.parametrize("block", [csv_lines.BLOCK_LINES, 50])
 def test_sample_files(spark, sample, block):
     lines = spark.read.parquet(data_dir(sample) + "/posting_csv_lines.parquet")
-    records = ref.read_records([tuple(r) for r in lines.collect()])
+    records = seq.read_records([tuple(r) for r in lines.collect()])
     got = rows_of(csv_lines.load_postings_csv(lines, block_lines=block).collect())
-    assert same_rows(got, rows_of(ref.postings(records, POSTING_COLUMNS)), ordered=False) is None
+    assert same_rows(got, rows_of(seq.postings(records, POSTING_COLUMNS)), ordered=False) is None
     rejected = rows_of(
         csv_lines.rejected_records(csv_lines.classify_records(csv_lines.csv_records(lines, block))).collect()
     )
-    assert same_rows(rejected, rows_of(ref.rejected(records)), ordered=False) is None
+    assert same_rows(rejected, rows_of(seq.rejected(records)), ordered=False) is None

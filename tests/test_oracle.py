@@ -1,4 +1,4 @@
-"""Each named job against its DuckDB reference statement."""
+"""Each named job against the DuckDB statement beside it."""
 
 import pytest
 
@@ -21,7 +21,7 @@ def _pairs(module):
 JOBS = _pairs(postings) + _pairs(feed) + _pairs(feed_streams)
 
 
-def test_every_job_has_reference_sql():
+def test_every_job_has_a_statement():
     names = {fn.__name__ for _, fn, _ in JOBS}
     assert {"jobs_per_company", "summary_stats", "skill_pair_counts", "current_postings"} <= names
     assert len(JOBS) >= 60
