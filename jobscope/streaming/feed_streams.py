@@ -102,6 +102,10 @@ class StreamJob:
         spark = self.plan.sparkSession
         return self.table.read(spark, self.plan.schema)
 
+    def compact(self) -> None:
+        """Snapshots the current rows so later reads skip older updates."""
+        self.table.compact(self.plan.sparkSession, self.plan.schema)
+
 
 def jobs_per_company_job(feed: DataFrame, folder: str) -> StreamJob:
     plan = clean_feed_postings(feed).groupBy("Company").agg(F.count(F.lit(1)).alias("n"))

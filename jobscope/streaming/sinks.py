@@ -7,6 +7,12 @@ replayed micro-batch (after a failure or restart) carries the same rows, so
 it adds a copy, never a second count, and nothing is ever overwritten or
 deleted.  Reading keeps, per key, the row of the latest epoch.  Writes cost
 only the changed keys; the read is one shuffle by key.
+
+:meth:`KeyedUpdates.compact` writes the current rows as a snapshot into the
+latest epoch's folder, each row keeping the epoch it came from.  Reads start
+at the newest snapshot (older epoch folders are pruned by partition filter,
+not deleted), so a long-running job's reads stay proportional to its state
+plus the updates since the last compaction.
 """
 
 from __future__ import annotations
@@ -45,6 +51,9 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+SNAPSHOT_PREFIX = "snapshot-"
+
+
 class KeyedUpdates:
     """Update-mode stream output keyed by ``keys`` (none for a global
     aggregate), stored under ``path``."""
@@ -58,14 +67,57 @@ class KeyedUpdates:
         folder = posixpath.join(self.path, f"epoch={epoch_id}", f"attempt=a{uuid.uuid4().hex}")
         batch.write.parquet(folder)
 
+    def _stored_schema(self, schema: StructType) -> StructType:
+        return StructType(
+            [
+                *schema.fields,
+                StructField("source_epoch", LongType()),
+                StructField("epoch", LongType()),
+                StructField("attempt", StringType()),
+            ]
+        )
+
+    def _snapshot_epoch(self, spark: SparkSession) -> int | None:
+        """The newest epoch holding a complete snapshot, if any."""
+        found = []
+        for name in child_names(spark, self.path):
+            if not name.startswith("epoch="):
+                continue
+            folder = posixpath.join(self.path, name)
+            for attempt in child_names(spark, folder):
+                if attempt.startswith(f"attempt={SNAPSHOT_PREFIX}") and path_exists(
+                    spark, posixpath.join(folder, attempt, "_SUCCESS")
+                ):
+                    found.append(int(name.split("=", 1)[1]))
+        return max(found) if found else None
+
+    def _latest(self, spark: SparkSession, schema: StructType) -> DataFrame | None:
+        if not path_exists(spark, self.path):
+            return None
+        rows = spark.read.schema(self._stored_schema(schema)).option("basePath", self.path).parquet(self.path)
+        base = self._snapshot_epoch(spark)
+        if base is not None:
+            rows = rows.where(F.col("epoch") >= base)
+        values = [c for c in schema.fieldNames() if c not in self.keys]
+        source = F.coalesce(F.col("source_epoch"), F.col("epoch"))
+        latest = F.max_by(F.struct(*values, source.alias("source_epoch")), F.struct(source, F.col("attempt")))
+        return rows.groupBy(*self.keys).agg(latest.alias("_v")).select(*self.keys, "_v.*")
+
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """Current rows: per key, the row written by the latest epoch."""
-        if not path_exists(spark, self.path):
+        latest = self._latest(spark, schema)
+        if latest is None:
             return spark.createDataFrame([], schema)
-        stored = StructType(
-            [*schema.fields, StructField("epoch", LongType()), StructField("attempt", StringType())]
-        )
-        rows = spark.read.schema(stored).option("basePath", self.path).parquet(self.path)
-        values = [c for c in schema.fieldNames() if c not in self.keys]
-        latest = F.max_by(F.struct(*values), F.struct("epoch", "attempt")).alias("_v")
-        return rows.groupBy(*self.keys).agg(latest).select(*self.keys, "_v.*")
+        return latest.select(*schema.fieldNames())
+
+    def compact(self, spark: SparkSession, schema: StructType) -> None:
+        """Writes the current rows as a snapshot in the newest epoch folder
+        among them; later reads skip every older epoch folder."""
+        latest = self._latest(spark, schema)
+        if latest is None:
+            return
+        newest = latest.agg(F.max("source_epoch")).first()[0]
+        if newest is None:
+            return
+        folder = posixpath.join(self.path, f"epoch={newest}", f"attempt={SNAPSHOT_PREFIX}{uuid.uuid4().hex}")
+        latest.write.parquet(folder)

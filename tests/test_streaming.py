@@ -106,3 +106,27 @@ def test_merge_summaries_is_associative(feed):
     whole = feed_ops.version_summaries(feed)
     assert same_rows(rows_of(merged.collect()), rows_of(whole.collect()), ordered=False) is None
     assert merged.agg(F.sum("versions")).first()[0] == feed.count()
+
+
+def test_compaction_keeps_results_and_prunes_reads(spark, feed, scratch):
+    src = os.path.join(scratch, "feed")
+    staged = os.path.join(scratch, "staged")
+    names = write_parts(feed, staged)
+    os.makedirs(src)
+    folder = os.path.join(scratch, "job")
+    for name in names[:2]:
+        os.link(os.path.join(staged, name), os.path.join(src, name))
+    first = fs.current_postings_job(fs.read_feed_stream(spark, src, 1), folder)
+    first.run_available()
+    first.compact()
+    for name in names[2:]:
+        os.link(os.path.join(staged, name), os.path.join(src, name))
+    second = fs.current_postings_job(fs.read_feed_stream(spark, src, 1), folder)
+    second.run_available()
+    expected = rows_of(batch_answers(feed)["current_postings"].collect())
+    assert same_rows(rows_of(second.result().collect()), expected, ordered=False) is None
+    second.compact()
+    assert same_rows(rows_of(second.result().collect()), expected, ordered=False) is None
+    # The read after compaction covers only the newest epoch folder.
+    plan = second.result()._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(epoch" in plan
