@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # The token is the text before the first '-', '+' or space.
 _TOKEN = r"^[^-+ ]*"
 # A token of ASCII digits with at most one '.'; group 1 is the whole part.
-_NUMBER = r"^([0-9]*)(?:\.[0-9]*)?$"
+_NUMBER = r"^([0-9]*)(?:\.[0-9]*)?\z"
 
 
 def min_years(years_exp: Column | str) -> Column:

@@ -11,7 +11,7 @@ from jobscope.schema import WHITESPACE_CLASS
 # white space allowed around it.
 DECIMAL_NUMBER = (
     rf"^[{WHITESPACE_CLASS}]*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
-    rf"(?:[eE][+-]?[0-9]+)?[{WHITESPACE_CLASS}]*$"
+    rf"(?:[eE][+-]?[0-9]+)?[{WHITESPACE_CLASS}]*\z"
 )
 
 
@@ -22,5 +22,5 @@ def is_decimal_number(value: Column) -> Column:
 
 def decimal_value(value: Column) -> Column:
     """The value as a double where it is a decimal number, else null."""
-    trimmed = F.regexp_replace(value, rf"^[{WHITESPACE_CLASS}]+|[{WHITESPACE_CLASS}]+$", "")
+    trimmed = F.regexp_replace(value, rf"^[{WHITESPACE_CLASS}]+|[{WHITESPACE_CLASS}]+\z", "")
     return F.when(is_decimal_number(value), trimmed.try_cast("double"))

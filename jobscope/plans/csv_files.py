@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
+from jobscope.plans.publish import publish
 from jobscope.sources import csv_lines
 from jobscope.sources.tables import CSV_LINES, read_table
 
@@ -16,6 +19,12 @@ def load_postings_csv(spark: SparkSession, folder: str) -> DataFrame:
     return csv_lines.load_postings_csv(read_table(spark, folder, CSV_LINES))
 
 
+def load_and_publish(lines: DataFrame, table: str) -> DataFrame:
+    """Loads postings from CSV lines and publishes them as a new version of
+    ``table`` (eight string columns named by the header); returns the table."""
+    return publish(csv_lines.load_postings_csv(lines), table)
+
+
 @dataclass(frozen=True)
 class Validation:
     """Outputs of checking exported files record by record."""
@@ -24,6 +33,14 @@ class Validation:
     accepted: DataFrame
     per_file: DataFrame
 
+    def publish(self, folder: str) -> dict[str, DataFrame]:
+        """Publishes the quarantine, the accepted postings and the per-file
+        counts as new versions of tables under ``folder``."""
+        return {
+            name: publish(df, posixpath.join(folder, name))
+            for name, df in (("quarantine", self.rejected), ("postings", self.accepted), ("per_file", self.per_file))
+        }
+
 
 def validate_csv_files(lines: DataFrame) -> Validation:
     """Quarantine records without exactly the header's number of well-quoted

@@ -366,7 +366,7 @@ def company_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     counts = frequency.value_counts(_clean(spark, folder), "Company")
     ws = "[ \\t\\n\\x0B\\f\\r]"
     key = F.lower(
-        F.regexp_replace(F.regexp_replace(F.col("Company"), f"^{ws}+|{ws}+$", ""), f"{ws}+", " ")
+        F.regexp_replace(F.regexp_replace(F.col("Company"), f"^{ws}+|{ws}+\\z", ""), f"{ws}+", " ")
     )
     return (
         counts.groupBy(key.alias("company_key"))

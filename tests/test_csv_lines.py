@@ -101,3 +101,18 @@ def test_sample_files(spark, sample, block):
         csv_lines.rejected_records(csv_lines.classify_records(csv_lines.csv_records(lines, block))).collect()
     )
     assert same_rows(rejected, rows_of(seq.rejected(records)), ordered=False) is None
+
+
+def test_publish_outputs(spark, lines, scratch):
+    import os
+
+    from jobscope.plans.csv_files import load_and_publish
+    from jobscope.plans.publish import read_published
+
+    table = os.path.join(scratch, "postings")
+    loaded = load_and_publish(lines, table)
+    assert read_published(spark, table).count() == loaded.count() == csv_lines.load_postings_csv(lines).count()
+    assert [f.name for f in loaded.schema.fields] == list(POSTING_COLUMNS)
+    out = validate_csv_files(lines).publish(os.path.join(scratch, "checks"))
+    assert out["quarantine"].count() == 5
+    assert out["per_file"].count() == 3

@@ -12,7 +12,8 @@ MIN_YEARS = {
     " 3 years": None, "-3": None, "1e2": None, "99999999999": None,
     "3 to 5 years": 3, "1-3 Yrs": 1, "2147483647 years": 2147483647,
     "2147483648": None, "5.": 5, ".": 0, "": None, "null": 0, "1..2": None,
-    "٣ years": None, "0000000000000000000000012 yrs": 12,
+    "٣ years": None, "0000000000000000000000012 yrs": 12, "\n": None, "5\n": None,
+    "5\n years": None, "7\t": None,
 }
 
 PHRASES = {
