@@ -116,3 +116,42 @@ def test_publish_outputs(spark, lines, scratch):
     out = validate_csv_files(lines).publish(os.path.join(scratch, "checks"))
     assert out["quarantine"].count() == 5
     assert out["per_file"].count() == 3
+
+
+def _random_files(seed, files=4, lines=60):
+    # Made-up export files: random fields with quotes, escapes and commas.
+    import random
+
+    rng = random.Random(seed)
+    pieces = ["a", "b", "Acme", " ", ",", '"', '""', '\\"', "\\", "x,y", "#", "\t"]
+    out = {}
+    for f in range(files):
+        rows = [HEADER + ("\r" if f % 2 else "")]
+        for _ in range(lines):
+            kind = rng.random()
+            if kind < 0.08:
+                rows.append("")
+            elif kind < 0.12:
+                rows.append(HEADER)
+            else:
+                fields = []
+                for _ in range(rng.choice([1, 7, 8, 8, 8, 9])):
+                    text = "".join(rng.choice(pieces) for _ in range(rng.randint(0, 4)))
+                    fields.append(f'"{text}"' if rng.random() < 0.4 else text)
+                rows.append(",".join(fields) + ("\r" if f % 2 else ""))
+        out[f + 10] = rows
+    return out
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+@pytest.mark.parametrize("block", [4, 1000])
+def test_random_files_match_sequential_reader(spark, seed, block):
+    files = _random_files(seed)
+    rows = [(f, i + 1, line) for f, ls in files.items() for i, line in enumerate(ls)]
+    lines = spark.createDataFrame(rows, "file_id long, line_no long, line string")
+    records = seq.read_records(rows)
+    got = rows_of(csv_lines.load_postings_csv(lines, block_lines=block).collect())
+    assert same_rows(got, rows_of(seq.postings(records, POSTING_COLUMNS)), ordered=False) is None
+    classified = csv_lines.classify_records(csv_lines.csv_records(lines, block))
+    rejected = rows_of(csv_lines.rejected_records(classified).collect())
+    assert same_rows(rejected, rows_of(seq.rejected(records)), ordered=False) is None
