@@ -28,6 +28,7 @@ from pyspark.sql.types import (
 
 from jobscope.functions.text import skill_words
 from jobscope.operators import feed as feed_ops
+from jobscope.operators.cleaning import clean_rows
 from jobscope.schema import POSTING_COLUMNS
 from jobscope.session import fresh_job_folder
 from jobscope.sources.tables import FEED, table_path
@@ -59,7 +60,7 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
 def clean_feed_postings(feed: DataFrame) -> DataFrame:
     """Complete feed postings (eight columns), each distinct one once.  In a
     stream the de-duplication keeps every distinct posting in its state."""
-    return feed.select(*POSTING_COLUMNS).dropna(how="any").dropDuplicates()
+    return clean_rows(feed_ops.feed_postings(feed))
 
 
 @dataclass(frozen=True)

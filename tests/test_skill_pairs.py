@@ -1,22 +1,19 @@
 """Skill pair counts against a brute-force count, including postings longer
 than one block of phrases."""
 
+import re
 from collections import Counter
 from itertools import combinations
 
 import pytest
 
-from jobscope.functions.text import skill_phrases
 from jobscope.operators.skills import skill_pair_counts
 
 
 def brute_force(cells):
     pairs = Counter()
     for cell in cells:
-        body = cell
-        import re
-
-        body = re.sub(r"[ \t\n\x0b\f\r]*,[ \t\n\x0b\f\r,]*\Z", "", body)
+        body = re.sub(r"[ \t\n\x0b\f\r]*,[ \t\n\x0b\f\r,]*\Z", "", cell)
         phrases = set(re.split(r"[ \t\n\x0b\f\r]*,[ \t\n\x0b\f\r]*", body)) if body else set()
         for a, b in combinations(sorted(phrases, key=lambda s: s.encode()), 2):
             pairs[(a, b)] += 1
