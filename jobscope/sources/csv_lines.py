@@ -10,10 +10,12 @@ Cutting lines into records needs, for every line, whether it starts inside a
 quoted field.  That depends on all earlier lines of the file, so it is a
 prefix scan.  Each line's effect on the quote state is one of four functions
 (stay closed, become open, keep, flip), computed per line with a JVM regex.
-The functions are composed in two levels: within blocks of ``block_lines``
-lines by windows over (file, block), then across the blocks of a file by a
-window over one small row per block.  No task ever holds a whole file, so a
-file with a third of all lines still spreads over the cluster.
+The functions are composed in two levels: each block of ``block_lines``
+lines is folded in order into one summary row, the summaries of a file are
+chained by a window over one small row per block, and each line then finds
+its state from its block's start and a window over its block.  No task ever
+holds more than one block of a file, so a file with a third of all lines
+still spreads over the cluster.
 
 Single-line records (nearly all) never leave their scan partition; only the
 lines of multi-line records are grouped to be joined.
@@ -84,66 +86,99 @@ def _state_before(start: Column) -> Column:
     )
 
 
+def _quote_flags(text: Column) -> tuple[Column, Column]:
+    """Whether a line ends inside a quoted field when it starts outside one,
+    and when it starts inside one."""
+    return text.rlike(OPENS_FROM_CLOSED), text.rlike(OPENS_FROM_OPEN)
+
+
+def block_summaries(base: DataFrame) -> DataFrame:
+    """One row per (file_id, _b): ``_start``, whether the block starts inside
+    a quoted field; ``_start_line``, the last line before the block that
+    starts a record; and the file's header.
+
+    Each block's lines are reduced in line order by a fold over at most
+    ``block_lines`` small entries (line number and two flags), giving the
+    block's end state and its last record start for either start state.
+    Only those entries are shuffled, not the lines' text.  The blocks of a
+    file are then chained by a window over one row per block.
+    """
+    opens, from_open = _quote_flags(F.col("text"))
+    entries = base.select(
+        "file_id",
+        "_b",
+        F.struct("line_no", opens.alias("c"), from_open.alias("o")).alias("e"),
+        F.when(F.col("line_no") == 1, F.col("text")).alias("_h"),
+    )
+    grouped = entries.groupBy("file_id", "_b").agg(
+        F.array_sort(F.collect_list("e")).alias("es"), F.max("_h").alias("_header")
+    )
+    start = F.struct(
+        F.lit(False).alias("c"),
+        F.lit(True).alias("o"),
+        F.lit(None).cast("long").alias("lc"),
+        F.lit(None).cast("long").alias("lo"),
+    )
+
+    def step(acc: Column, e: Column) -> Column:
+        # c / o: the state so far if the block started outside / inside
+        # quotes; lc / lo: the last line that started outside quotes.
+        return F.struct(
+            F.when(acc["c"], e["o"]).otherwise(e["c"]).alias("c"),
+            F.when(acc["o"], e["o"]).otherwise(e["c"]).alias("o"),
+            F.when(~acc["c"], e["line_no"]).otherwise(acc["lc"]).alias("lc"),
+            F.when(~acc["o"], e["line_no"]).otherwise(acc["lo"]).alias("lo"),
+        )
+
+    folded = grouped.select("file_id", "_b", "_header", F.aggregate("es", start, step).alias("f"))
+    f = F.col("f")
+    const_v = F.when(f["c"] == f["o"], f["c"])
+    flip = f["c"] & ~f["o"]
+    blocks = _with_prefix(folded, ["file_id"], "_b", const_v, flip)
+    blocks = blocks.withColumn("_start", _state_before(F.lit(False)))
+    before = Window.partitionBy("file_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    last_start = F.when(F.col("_start"), f["lo"]).otherwise(f["lc"])
+    header_text = F.max("_header").over(Window.partitionBy("file_id"))
+    return blocks.select(
+        "file_id",
+        "_b",
+        "_start",
+        F.last(last_start, True).over(before).alias("_start_line"),
+        header_text.alias("header_text"),
+    ).withColumn("header", split_fields("header_text"))
+
+
 def line_states(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Each line with ``open_before`` (it starts inside a quoted field),
     ``opens`` (it ends inside one when it starts outside), ``record_line``
     (the first line of the record it belongs to) and its file's header.
 
-    ``lines`` has file_id, line_no and line.  The lines are shuffled once,
-    by (file_id, block); everything after that is windows over the same
-    partitioning and joins with one small row per block.
+    ``lines`` has file_id, line_no and line.  The lines' text is shuffled
+    once, by (file_id, block); block summaries come from a second read that
+    shuffles only line numbers and flags.
     """
-    x = lines.select(
+    base = lines.select(
         "file_id",
         "line_no",
         _stripped(F.col("line")).alias("text"),
         F.floor((F.col("line_no") - 1) / block_lines).alias("_b"),
     )
+    blocks = block_summaries(base)
     # The windows below need this partitioning anyway; taking it first lets
     # the per-line regexes run after the shuffle, spread over its partitions
     # however few and large the input files are.
-    x = x.repartition("file_id", "_b")
-    x = x.withColumn("opens", F.col("text").rlike(OPENS_FROM_CLOSED)).withColumn(
-        "_fo", F.col("text").rlike(OPENS_FROM_OPEN)
-    )
+    x = base.repartition("file_id", "_b")
+    opens, from_open = _quote_flags(F.col("text"))
+    x = x.withColumn("opens", opens).withColumn("_fo", from_open)
     # Each line maps the state before it to the state after it: constant
     # when both start states end alike, else keep or flip.
     const_v = F.when(F.col("opens") == F.col("_fo"), F.col("opens"))
     flip = F.col("opens") & ~F.col("_fo")
     x = _with_prefix(x, ["file_id", "_b"], "line_no", const_v, flip)
-    if_closed = _state_before(F.lit(False))
-    if_open = _state_before(F.lit(True))
-
-    # One row per block: its composed function, its last line that starts
-    # outside quotes under either start state, and the header (block 0).
-    last_const = F.max(
-        F.when(const_v.isNotNull(), F.struct(F.col("line_no"), const_v.alias("v"), F.col("_n").alias("n")))
-    )
-    blocks = x.groupBy("file_id", "_b").agg(
-        F.sum(flip.cast("long")).alias("_flips"),
-        last_const.alias("_lc"),
-        F.max(F.when(~if_closed, F.col("line_no"))).alias("_ls_closed"),
-        F.max(F.when(~if_open, F.col("line_no"))).alias("_ls_open"),
-        F.max(F.when(F.col("line_no") == 1, F.col("text"))).alias("_header"),
-    )
-    lc = F.col("_lc")
-    block_v = F.when(lc.isNotNull(), lc["v"] != _odd(F.col("_flips") - lc["n"]))
-    block_flip = lc.isNull() & _odd(F.col("_flips"))
-    blocks = _with_prefix(blocks, ["file_id"], "_b", block_v, block_flip)
-    blocks = blocks.withColumn("_start", _state_before(F.lit(False)))
-    before = Window.partitionBy("file_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    last_start = F.when(F.col("_start"), F.col("_ls_open")).otherwise(F.col("_ls_closed"))
-    header_text = F.max("_header").over(Window.partitionBy("file_id"))
-    blocks = blocks.select(
-        "file_id",
-        "_b",
-        "_start",
-        F.last(last_start, True).over(before).alias("_start_line"),
-        header_text.alias("header_text"),
-    ).withColumn("header", split_fields("header_text"))
 
     y = x.join(blocks, ["file_id", "_b"], "left")
-    y = y.withColumn("open_before", F.when(F.col("_start"), if_open).otherwise(if_closed))
+    inside = F.when(F.col("_start"), _state_before(F.lit(True))).otherwise(_state_before(F.lit(False)))
+    y = y.withColumn("open_before", inside)
     upto = Window.partitionBy("file_id", "_b").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
     in_block = F.last(F.when(~F.col("open_before"), F.col("line_no")), True).over(upto)
     return y.withColumn("record_line", F.coalesce(in_block, F.col("_start_line"))).select(
