@@ -28,14 +28,18 @@ def row_count(df: DataFrame) -> DataFrame:
 
 def schema_report(df: DataFrame) -> DataFrame:
     """One row per column in table order: ordinal (from 0), column_name,
-    data_type (Spark's simple type name) and is_nullable.  Reads no data."""
+    data_type (Spark's simple type name) and is_nullable.  Built from the
+    table's schema as literals; no data is read."""
     rows = [
-        (i, f.name, f.dataType.simpleString(), f.nullable)
+        F.struct(
+            F.lit(i).cast("int").alias("ordinal"),
+            F.lit(f.name).alias("column_name"),
+            F.lit(f.dataType.simpleString()).alias("data_type"),
+            F.lit(f.nullable).alias("is_nullable"),
+        )
         for i, f in enumerate(df.schema.fields)
     ]
-    return df.sparkSession.createDataFrame(
-        rows, "ordinal int, column_name string, data_type string, is_nullable boolean"
-    )
+    return df.sparkSession.range(1).select(F.inline(F.array(*rows)))
 
 
 def preview_rows(df: DataFrame, n: int = 10, width: int = 10, ordered: bool = True) -> DataFrame:
