@@ -45,3 +45,15 @@ def test_skill_count_prunes_columns(spark):
     df = skills.skill_word_counts(read_postings(spark, data_dir("sf0.001")))
     p = df._jdf.queryExecution().sparkPlan().toString()
     assert "ReadSchema: struct<Skills:string>" in p
+
+
+def test_rankings_aggregate_map_side(spark):
+    p = plan(postings.jobs_per_company(spark, data_dir("sf0.001")))
+    assert "partial_count(1)" in p
+    # De-duplication also runs a partial aggregate before its shuffle.
+    assert p.count("HashAggregate(keys=[") >= 4
+
+
+def test_approximate_counts_use_sketches(spark):
+    p = plan(postings.approx_group_cardinality(spark, data_dir("sf0.001")))
+    assert "hll_sketch_agg" in p and "count(distinct" not in p.lower()

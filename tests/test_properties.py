@@ -124,3 +124,13 @@ def test_approx_quartiles_rank_error(spark):
     for p, value in zip((0.25, 0.5, 0.75), got[6:9]):
         exact_rank = -(-p * m // 1)
         assert abs((value + 1) - exact_rank) <= 0.0001 * m + 1
+
+
+def test_show_data_page_rows_are_shortened_table_rows(raw):
+    from collections import Counter
+
+    from jobscope.functions.text import shorten
+
+    shown = Counter(rows(pages.show_data_page(raw).rows))
+    table = Counter(rows(raw.select(*[shorten(F.col(c), 10).alias(c) for c in raw.columns])))
+    assert all(table[r] >= n for r, n in shown.items())
