@@ -19,6 +19,3 @@ POSTING_COLUMNS = (
 # character-class body so it stays ASCII-only; Unicode spaces are not white
 # space here.
 WHITESPACE_CLASS = r" \t\n\x0B\f\r"
-
-# Timestamps of the scraper feed are compared and bucketed by day in UTC.
-FEED_TIME_ZONE = "UTC"
