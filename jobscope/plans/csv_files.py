@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import posixpath
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jobscope.plans.publish import publish
+from jobscope.session import use_checkpoint_root
 from jobscope.sources import csv_lines
 from jobscope.sources.tables import CSV_LINES, read_table
 
@@ -27,30 +27,42 @@ def load_and_publish(lines: DataFrame, table: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Validation:
-    """Outputs of checking exported files record by record."""
+    """Outputs of checking exported files record by record, all derived from
+    ``classified`` (records with their field count and rejection reason)."""
+
+    classified: DataFrame
 
-    rejected: DataFrame
-    accepted: DataFrame
-    per_file: DataFrame
+    @property
+    def rejected(self) -> DataFrame:
+        return csv_lines.rejected_records(self.classified)
+
+    @property
+    def accepted(self) -> DataFrame:
+        return csv_lines.accepted_postings(self.classified)
+
+    @property
+    def per_file(self) -> DataFrame:
+        return csv_lines.validation_counts(self.classified)
 
     def publish(self, folder: str) -> dict[str, DataFrame]:
         """Publishes the quarantine, the accepted postings and the per-file
-        counts as new versions of tables under ``folder``."""
+        counts as new versions of tables under ``folder``.
+
+        The classified records are checkpointed first, so the lines are cut
+        into records once for all three tables.
+        """
+        use_checkpoint_root(self.classified.sparkSession)
+        done = Validation(self.classified.checkpoint())
         return {
             name: publish(df, posixpath.join(folder, name))
-            for name, df in (("quarantine", self.rejected), ("postings", self.accepted), ("per_file", self.per_file))
+            for name, df in (("quarantine", done.rejected), ("postings", done.accepted), ("per_file", done.per_file))
         }
 
 
 def validate_csv_files(lines: DataFrame) -> Validation:
     """Quarantine records without exactly the header's number of well-quoted
     fields; load the rest as postings; count both per file."""
-    classified = csv_lines.classify_records(csv_lines.csv_records(lines))
-    return Validation(
-        rejected=csv_lines.rejected_records(classified),
-        accepted=csv_lines.accepted_postings(classified),
-        per_file=csv_lines.validation_counts(classified),
-    )
+    return Validation(csv_lines.classify_records(csv_lines.csv_records(lines)))
 
 
 def csv_record_validation(spark: SparkSession, folder: str) -> DataFrame:
