@@ -77,19 +77,18 @@ class KeyedUpdates:
             ]
         )
 
+    @property
+    def _markers(self) -> str:
+        # A hidden folder (leading underscore), so data reads never see it.
+        return posixpath.join(self.path, "_snapshots")
+
     def _snapshot_epoch(self, spark: SparkSession) -> int | None:
-        """The newest epoch holding a complete snapshot, if any."""
-        found = []
-        for name in child_names(spark, self.path):
-            if not name.startswith("epoch="):
-                continue
-            folder = posixpath.join(self.path, name)
-            for attempt in child_names(spark, folder):
-                if attempt.startswith(f"attempt={SNAPSHOT_PREFIX}") and path_exists(
-                    spark, posixpath.join(folder, attempt, "_SUCCESS")
-                ):
-                    found.append(int(name.split("=", 1)[1]))
-        return max(found) if found else None
+        """The newest epoch holding a complete snapshot, if any.  Each
+        snapshot leaves a one-row marker after its data is written."""
+        if not path_exists(spark, self._markers):
+            return None
+        markers = spark.read.schema("epoch long").option("recursiveFileLookup", "true").parquet(self._markers)
+        return markers.agg(F.max("epoch")).first()[0]
 
     def _latest(self, spark: SparkSession, schema: StructType) -> DataFrame | None:
         if not path_exists(spark, self.path):
@@ -119,5 +118,7 @@ class KeyedUpdates:
         newest = latest.agg(F.max("source_epoch")).first()[0]
         if newest is None:
             return
-        folder = posixpath.join(self.path, f"epoch={newest}", f"attempt={SNAPSHOT_PREFIX}{uuid.uuid4().hex}")
-        latest.write.parquet(folder)
+        name = f"{SNAPSHOT_PREFIX}{uuid.uuid4().hex}"
+        latest.write.parquet(posixpath.join(self.path, f"epoch={newest}", f"attempt={name}"))
+        marker = spark.range(1).select(F.lit(newest).cast("long").alias("epoch"))
+        marker.write.parquet(posixpath.join(self._markers, name))
