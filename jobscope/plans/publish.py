@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jobscope.operators.cleaning import clean_counts, clean_rows
 from jobscope.session import job_folder
 from jobscope.sources.tables import read_postings
-from jobscope.streaming.sinks import child_names, path_exists
+from jobscope.files import child_names, path_exists
 
 
 def _version_name() -> str:

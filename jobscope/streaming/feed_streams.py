@@ -32,7 +32,8 @@ from jobscope.operators.cleaning import clean_rows
 from jobscope.schema import POSTING_COLUMNS
 from jobscope.session import fresh_job_folder
 from jobscope.sources.tables import FEED, table_path
-from jobscope.streaming.sinks import KeyedUpdates, is_directory
+from jobscope.files import is_directory
+from jobscope.streaming.sinks import KeyedUpdates
 
 FEED_SCHEMA = StructType(
     [
