@@ -12,6 +12,7 @@ centres live on the driver.
 
 from __future__ import annotations
 
+import posixpath
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -42,6 +43,18 @@ class PostingModel:
     def cluster_sizes(self, postings: DataFrame) -> DataFrame:
         return self.assign(postings).groupBy("cluster").agg(F.count(F.lit(1)).alias("postings"))
 
+    def save(self, folder: str) -> None:
+        """Saves the hasher and the k-means model under ``folder`` (new)."""
+        self.hasher.save(posixpath.join(folder, "hasher"))
+        self.kmeans.save(posixpath.join(folder, "kmeans"))
+
+    @staticmethod
+    def load(folder: str) -> "PostingModel":
+        return PostingModel(
+            FeatureHasher.load(posixpath.join(folder, "hasher")),
+            KMeansModel.load(posixpath.join(folder, "kmeans")),
+        )
+
 
 def with_model_inputs(postings: DataFrame, years: str = "YearsExp") -> DataFrame:
     return postings.withColumn("min_years", F.coalesce(min_years(years), F.lit(0)).cast("double"))

@@ -34,3 +34,19 @@ def test_every_clean_posting_gets_a_cluster(spark):
     assert out.count() == clean.count()
     assert out.where("cluster IS NULL").count() == 0
     assert model.cluster_sizes(clean).agg({"postings": "sum"}).first()[0] == clean.count()
+
+
+def test_saved_model_assigns_the_same_clusters(spark, scratch):
+    import os
+
+    from jobscope.operators.model import PostingModel
+
+    clean = clean_rows(read_postings(spark, data_dir("sf0.001")))
+    model = fit_posting_model(clean, k=3, num_features=64, max_iter=5)
+    folder = os.path.join(scratch, "model")
+    model.save(folder)
+    again = PostingModel.load(folder)
+    key = ["Title", "Company", "Location", "Type", "Level", "YearsExp", "Country", "Skills"]
+    a = sorted(tuple(r) for r in model.assign(clean).select(*key, "cluster").collect())
+    b = sorted(tuple(r) for r in again.assign(clean).select(*key, "cluster").collect())
+    assert a == b
