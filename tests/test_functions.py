@@ -58,7 +58,8 @@ def test_null_cells(spark):
 @pytest.mark.parametrize(
     "text,expected",
     [("short", "short"), ("exactly10!", "exactly10!"), ("eleven char", "eleven ..."),
-     ("ÇÇÇÇÇÇÇÇÇÇÇ", "ÇÇÇÇÇÇÇ..."), ("", "")],
+     ("ÇÇÇÇÇÇÇÇÇÇÇ", "ÇÇÇÇÇÇÇ..."), ("", ""), ("\U0001F600" * 10, "\U0001F600" * 10),
+     ("\U0001F600" * 11, "\U0001F600" * 7 + "...")],
 )
 def test_shorten(spark, text, expected):
     assert _one(spark, text, lambda c: shorten(c, 10)) == expected
