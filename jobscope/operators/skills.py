@@ -75,28 +75,15 @@ def skills_by_min_years(
     return skill_phrase_counts(tagged, skills, "min_years")
 
 
-def _pairs_within(arr: Column) -> Column:
-    """All (a, b) with a before b in a sorted array of distinct strings."""
-    return F.flatten(
-        F.transform(
-            arr,
-            lambda a, i: F.transform(
-                F.slice(arr, i + 2, F.greatest(F.size(arr) - i - 1, F.lit(0))),
-                lambda b: F.struct(a.alias("skill_a"), b.alias("skill_b")),
-            ),
-        )
-    )
-
-
-def _pairs_across(left: Column, right: Column) -> Column:
-    """All (a, b) with a from ``left`` and b from ``right``."""
-    return F.flatten(
-        F.transform(
-            left,
-            lambda a: F.transform(
-                right, lambda b: F.struct(a.alias("skill_a"), b.alias("skill_b"))
-            ),
-        )
+def _pairs(df: DataFrame, left: str, right: str, ordered: Column) -> DataFrame:
+    """(skill_a, skill_b) for every element of array ``left`` with every
+    element of array ``right`` where ``ordered`` holds (over positions ``i``
+    and ``j``).  Two generators keep the expansion in generated code."""
+    return (
+        df.select(right, "same", F.posexplode(left).alias("i", "skill_a"))
+        .select("skill_a", "i", "same", F.posexplode(right).alias("j", "skill_b"))
+        .where(ordered)
+        .select("skill_a", "skill_b")
     )
 
 
@@ -113,8 +100,12 @@ def skill_pair_counts(df: DataFrame, skills: str = "Skills", block: int = 256) -
     """
     sets = df.select(F.array_sort(F.array_distinct(skill_phrases(skills))).alias("ps"))
     sets = sets.where(F.size("ps") >= 2)
+    later = F.col("j") > F.col("i")
 
-    small = sets.where(F.size("ps") <= block).select(F.inline(_pairs_within(F.col("ps"))))
+    small = sets.where(F.size("ps") <= block).select(
+        F.col("ps").alias("a"), F.col("ps").alias("b"), F.lit(True).alias("same")
+    )
+    small = _pairs(small, "a", "b", later)
 
     big = sets.where(F.size("ps") > block)
     nblocks = F.ceil(F.size("ps") / F.lit(block)).cast("int")
@@ -132,12 +123,6 @@ def skill_pair_counts(df: DataFrame, skills: str = "Skills", block: int = 256) -
         )
         .repartition(F.xxhash64("a", "b"))
     )
-    spread = block_pairs.select(
-        F.inline(
-            F.when(F.col("same"), _pairs_within(F.col("a"))).otherwise(
-                _pairs_across(F.col("a"), F.col("b"))
-            )
-        )
-    )
+    spread = _pairs(block_pairs, "a", "b", ~F.col("same") | later)
     pairs = small.unionByName(spread)
     return pairs.groupBy("skill_a", "skill_b").agg(F.count(F.lit(1)).alias("n"))
