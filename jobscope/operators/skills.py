@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobscope.functions.experience import min_years
-from jobscope.functions.text import skill_phrases, skill_words
+from jobscope.functions.text import skill_phrases
 from jobscope.operators.frequency import value_counts
 
 
@@ -21,8 +21,13 @@ def explode_words(df: DataFrame, skills: str = "Skills") -> DataFrame:
 
 
 def lowercase_tokens(df: DataFrame, skills: str = "Skills") -> DataFrame:
-    """One row per non-empty, lower-cased, space-separated word: ``word``."""
-    return df.select(F.explode(skill_words(skills)).alias("word"))
+    """One row per non-empty, lower-cased, space-separated word: ``word``.
+
+    The same words as :func:`skill_words`, produced by a generator and a row
+    filter, which stay in generated code (an array filter does not).
+    """
+    pieces = F.split(F.lower(F.col(skills)), " ", -1)
+    return df.select(F.explode(pieces).alias("word")).where(F.col("word") != "")
 
 
 def explode_phrases(df: DataFrame, skills: str = "Skills", *keep: str) -> DataFrame:

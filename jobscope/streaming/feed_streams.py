@@ -26,9 +26,9 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from jobscope.functions.text import skill_words
 from jobscope.operators import feed as feed_ops
 from jobscope.operators.cleaning import clean_rows
+from jobscope.operators.skills import lowercase_tokens
 from jobscope.schema import POSTING_COLUMNS
 from jobscope.session import fresh_job_folder
 from jobscope.sources.tables import FEED, table_path
@@ -115,7 +115,7 @@ def jobs_per_company_job(feed: DataFrame, folder: str) -> StreamJob:
 
 
 def skill_word_counts_job(feed: DataFrame, folder: str) -> StreamJob:
-    words = clean_feed_postings(feed).select(F.explode(skill_words("Skills")).alias("word"))
+    words = lowercase_tokens(clean_feed_postings(feed))
     plan = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     return StreamJob("skill_word_counts", plan, ("word",), folder)
 
