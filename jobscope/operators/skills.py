@@ -60,9 +60,11 @@ def distinct_skills(df: DataFrame, skills: str = "Skills") -> DataFrame:
 def skill_occurrences(df: DataFrame, value: str, skills: str = "Skills") -> DataFrame:
     """One row: ``n``, occurrences of the phrase ``value`` (exact match).
 
-    Counted inside each row's phrase array, so no phrase rows are generated.
+    Counted inside each row's phrase array (its size minus its size with the
+    phrase removed), so no phrase rows are generated.
     """
-    hits = F.size(F.filter(skill_phrases(skills), lambda p: p == F.lit(value)))
+    phrases = skill_phrases(skills)
+    hits = F.size(phrases) - F.size(F.array_remove(phrases, F.lit(value)))
     return df.agg(F.coalesce(F.sum(hits), F.lit(0)).cast("bigint").alias("n"))
 
 

@@ -73,3 +73,12 @@ def test_shorten(spark, text, expected):
 )
 def test_decimal_value(spark, text, expected):
     assert _one(spark, text, decimal_value) == expected
+
+
+def test_skill_occurrences_counts_repeats_exactly(spark):
+    from jobscope.operators.skills import skill_occurrences
+
+    df = spark.createDataFrame([("SQL, sql, SQL",), ("a,SQL ,b",), ("",), (" SQL",), ("SQL,",)], "Skills string")
+    assert skill_occurrences(df, "SQL").first().n == 4
+    assert skill_occurrences(df, " SQL").first().n == 1
+    assert skill_occurrences(df, "nothing").first().n == 0
