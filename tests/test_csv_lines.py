@@ -155,3 +155,18 @@ def test_random_files_match_sequential_reader(spark, seed, block):
     classified = csv_lines.classify_records(csv_lines.csv_records(lines, block))
     rejected = rows_of(csv_lines.rejected_records(classified).collect())
     assert same_rows(rejected, rows_of(seq.rejected(records)), ordered=False) is None
+
+
+def test_very_long_fields(spark):
+    # Made-up lines with fields far longer than any posting, one spanning lines.
+    big = "x" * 50000
+    rows = [
+        (7, 1, HEADER),
+        (7, 2, f'T,C,L,Ty,Lv,1,Co,"{big}, {big}"'),
+        (7, 3, f'"{big}'),
+        (7, 4, f'{big}",b,c,d,e,f,g,h'),
+        (7, 5, 'a,b,c,d,e,f,g,"' + 'ab""' * 10000 + '"'),
+    ]
+    lines = spark.createDataFrame(rows, "file_id long, line_no long, line string")
+    got = sorted((len(r.Title or ""), len(r.Skills or "")) for r in csv_lines.load_postings_csv(lines).collect())
+    assert got == [(1, 30000), (1, 100002), (100001, 1)]
