@@ -85,7 +85,7 @@ class StreamJob:
         """Starts the job; ``trigger`` as for ``DataStreamWriter.trigger``
         (default: process what is available, then stop)."""
         writer = (
-            self.plan.writeStream.queryName(self.name)
+            self.plan.writeStream.queryName(f"{self.name}@{self.folder}")
             .outputMode("update")
             .foreachBatch(self.table.write_batch)
             .option("checkpointLocation", self.checkpoint)
