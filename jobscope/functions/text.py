@@ -15,10 +15,14 @@ _WS = f"[{WHITESPACE_CLASS}]"
 
 # A trailing run of separators: white space and commas holding at least one
 # comma.  Trailing white space without a comma is part of the last phrase.
-TRAILING_SEPARATORS = rf"{_WS}*,[{WHITESPACE_CLASS},]*\z"
-
-# One separator: a comma with any white space around it.
-PHRASE_SEPARATOR = rf"{_WS}*,{_WS}*"
+# The match may only start where no white space or comma precedes, so inside
+# a long run every other start fails at once (linear, not quadratic, time).
+TRAILING_SEPARATORS = rf"(?<![{WHITESPACE_CLASS},]){_WS}*+,[{WHITESPACE_CLASS},]*+\z"
+
+# One separator: a comma with any white space around it.  A separator starts
+# where no white space precedes or right where the previous one ended (\G),
+# again so that a long run of white space is scanned once.
+PHRASE_SEPARATOR = rf"(?:(?<!{_WS})|\G){_WS}*+,{_WS}*+"
 
 
 def _col(c: Column | str) -> Column:

@@ -58,3 +58,17 @@ def test_lower_matches_python_on_random_unicode(spark):
     df = spark.createDataFrame([(w,) for w in words], "w string")
     for r in df.select("w", F.lower("w").alias("l")).collect():
         assert r.l == r.w.lower()
+
+
+def test_long_runs_take_linear_time(spark):
+    import time
+
+    # Made-up cells: long runs of spaces and commas around short words.
+    n = 100_000
+    cells = ["a" + " " * n + "b", "a" + "," * n + "b", "a" + " " * n, " ," * n + "x", "a" + " ," * n]
+    df = spark.createDataFrame([(c,) for c in cells], "c string")
+    t0 = time.time()
+    got = [r.p for r in df.select(skill_phrases("c").alias("p")).collect()]
+    assert time.time() - t0 < 60
+    expected = [[cells[0]], ["a"] + [""] * (n - 1) + ["b"], [cells[2]], [""] * n + ["x"], ["a"]]
+    assert got == expected
