@@ -15,6 +15,11 @@ DECIMAL_NUMBER = (
 )
 
 
+# White space at either end; the end run may only start after a non-space,
+# so a long inner run is not rescanned from each of its positions.
+TRIM = rf"^[{WHITESPACE_CLASS}]++|(?<![{WHITESPACE_CLASS}])[{WHITESPACE_CLASS}]++\z"
+
+
 def is_decimal_number(value: Column) -> Column:
     """True where a string is a plain decimal number (no NaN, hex or suffix)."""
     return value.rlike(DECIMAL_NUMBER)
@@ -22,5 +27,5 @@ def is_decimal_number(value: Column) -> Column:
 
 def decimal_value(value: Column) -> Column:
     """The value as a double where it is a decimal number, else null."""
-    trimmed = F.regexp_replace(value, rf"^[{WHITESPACE_CLASS}]+|[{WHITESPACE_CLASS}]+\z", "")
+    trimmed = F.regexp_replace(value, TRIM, "")
     return F.when(is_decimal_number(value), trimmed.try_cast("double"))

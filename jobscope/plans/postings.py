@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobscope.functions.numeric import TRIM
 from jobscope.operators import cleaning, experience, frequency, profiling, skills
 from jobscope.plans import pages
 from jobscope.plans.report import BatchReport
+from jobscope.schema import WHITESPACE_CLASS
 from jobscope.sources.tables import read_postings
 
 # --- shared pieces of the DuckDB statements ------------------------------------
@@ -364,10 +366,7 @@ def company_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Employers written in several spellings differing only in case or white
     space, with the number of spellings and their clean postings."""
     counts = frequency.value_counts(_clean(spark, folder), "Company")
-    ws = "[ \\t\\n\\x0B\\f\\r]"
-    key = F.lower(
-        F.regexp_replace(F.regexp_replace(F.col("Company"), f"^{ws}+|{ws}+\\z", ""), f"{ws}+", " ")
-    )
+    key = F.lower(F.regexp_replace(F.regexp_replace(F.col("Company"), TRIM, ""), f"[{WHITESPACE_CLASS}]++", " "))
     return (
         counts.groupBy(key.alias("company_key"))
         .agg(F.count(F.lit(1)).alias("spellings"), F.sum("n").alias("n"))
