@@ -72,10 +72,15 @@ class StreamJob:
     plan: DataFrame
     keys: tuple[str, ...]
     folder: str
+    # Snapshot the output table every this many micro-batches, so reads of a
+    # long-running job stay proportional to its state.
+    compact_every: int = 100
 
     @property
     def table(self) -> KeyedUpdates:
-        return KeyedUpdates(posixpath.join(self.folder, "table"), self.keys)
+        return KeyedUpdates(
+            posixpath.join(self.folder, "table"), self.keys, self.plan.schema, self.compact_every
+        )
 
     @property
     def checkpoint(self) -> str:

@@ -35,14 +35,26 @@ class KeyedUpdates:
     """Update-mode stream output keyed by ``keys`` (none for a global
     aggregate), stored under ``path``."""
 
-    def __init__(self, path: str, keys: Sequence[str]):
+    def __init__(
+        self,
+        path: str,
+        keys: Sequence[str],
+        schema: StructType | None = None,
+        compact_every: int | None = None,
+    ):
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.schema = schema
+        self.compact_every = compact_every
 
     def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        """foreachBatch function: stores one micro-batch's updated rows."""
+        """foreachBatch function: stores one micro-batch's updated rows, and
+        every ``compact_every`` epochs snapshots the current rows."""
         folder = posixpath.join(self.path, f"epoch={epoch_id}", f"attempt=a{uuid.uuid4().hex}")
         batch.write.parquet(folder)
+        every = self.compact_every
+        if every and self.schema is not None and epoch_id > 0 and epoch_id % every == 0:
+            self.compact(batch.sparkSession, self.schema)
 
     def _stored_schema(self, schema: StructType) -> StructType:
         return StructType(

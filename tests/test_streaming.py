@@ -130,3 +130,16 @@ def test_compaction_keeps_results_and_prunes_reads(spark, feed, scratch):
     # The read after compaction covers only the newest epoch folder.
     plan = second.result()._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(epoch" in plan
+
+
+def test_automatic_compaction_keeps_results(spark, feed, scratch):
+    import dataclasses
+
+    src = os.path.join(scratch, "feed")
+    write_parts(feed, src, parts=6)
+    job = fs.skill_word_counts_job(fs.read_feed_stream(spark, src, 1), os.path.join(scratch, "job"))
+    job = dataclasses.replace(job, compact_every=2)
+    job.run_available()
+    assert os.path.isdir(os.path.join(job.table.path, "_snapshots"))
+    expected = rows_of(batch_answers(feed)["skill_word_counts"].collect())
+    assert same_rows(rows_of(job.result().collect()), expected, ordered=False) is None
