@@ -20,7 +20,9 @@ from jobscope.files import child_names, path_exists
 
 
 def _version_name() -> str:
-    return f"version={time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
+    """A name that sorts after every earlier version's: the publication time
+    in nanoseconds, zero-padded, then a random suffix against collisions."""
+    return f"version={time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
 
 def latest_version(spark: SparkSession, table: str) -> str | None:
