@@ -31,8 +31,8 @@ from jobscope.sources.tables import read_table
 #: Splits a text into pre-tokens; published with the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Entries each worker's cache of encoded words may hold before it starts anew.
-CACHE_ENTRIES = 500_000
+#: Entries each of a worker's caches of encoded words may hold before it starts anew.
+CACHE_ENTRIES = 800_000
 #: Longer words are encoded without being kept.
 CACHED_LENGTH = 64
 
@@ -127,19 +127,24 @@ class BytePairEncoder:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self._pre_tokens = regex.compile(SPLIT_PATTERN).findall
         self._chunks = re.compile(r"(?<=\S) (?=\S)").split
-        self._by_word = _Cache(self._encode_word)
-        self._by_chunk = _Cache(lambda chunk: self._encode_chunk(" " + chunk))
+        self._spaced = _Cache(self._encode_spaced)  # by what follows the space
+        self._bare = _Cache(self._encode_word)
 
     def _encode_word(self, word: str) -> bytes:
         ids = merge_pairs(word.encode(), self.ranks)
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    def _encode_chunk(self, chunk: str) -> bytes:
-        return b"".join(map(self._by_word.__getitem__, self._pre_tokens(chunk)))
+    def _encode_spaced(self, chunk: str) -> bytes:
+        if chunk.isalpha():
+            return self._encode_word(" " + chunk)
+        found = self._pre_tokens(" " + chunk)
+        if len(found) == 1:
+            return self._encode_word(found[0])
+        return b"".join([self._spaced[p[1:]] if p[0] == " " else self._bare[p] for p in found])
 
     def encode(self, text: str) -> bytes:
         first, *others = self._chunks(text)
-        return self._encode_chunk(first) + b"".join(map(self._by_chunk.__getitem__, others))
+        return b"".join([*map(self._bare.__getitem__, self._pre_tokens(first)), *map(self._spaced.__getitem__, others)])
 
     def decode(self, ids: bytes) -> bytes:
         whole = ids if len(ids) % 4 == 0 else ids[: -(len(ids) % 4)]
