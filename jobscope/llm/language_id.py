@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from jobscope.llm.joins import computed
 from jobscope.sources.tables import read_table
 
 #: Labelled texts that the text model is fitted on, if there are as many.
@@ -165,7 +166,7 @@ def identify_languages(
         df = df.withColumn("__host", F.coalesce(address_host(F.col(address)), F.lit("")))
         counted = df.select("__host", stated.alias("__stated"))
         priors = host_priors(counted, "__host", "__stated", languages).select(F.col("host").alias("__host"), F.col("prior").alias("__prior"))
-        df = df.join(priors, "__host", "left")
+        df = df.join(computed(priors), "__host", "left")
     else:
         df = df.withColumn("__prior", flat)
     scored = df.withColumn("__text", text_scores(F.col(text))).withColumn("__other", evidence)
