@@ -5,153 +5,41 @@ rank r = ceil(p * m) in ascending order: the smallest v such that at least
 p of the values are at most v.
 
 A single aggregate (``percentile_disc``) keeps every distinct value of a
-group in one buffer.  Here each (group, fraction) instead carries a bracket
-[lo, hi] known to hold the value of rank r, and ``below``, the exact number
-of values under lo.  Every round is one distributed pass over the values
-inside the brackets: exact counts move ``below`` forward, and approximate
-quantiles on a fixed grid of fractions (rank error 1/``accuracy`` of the
-bracket) pick a bracket about ``len(GRID)`` times narrower.  Once a bracket
-holds at most ``final_values`` values, or one value only, the values in it
-are counted per distinct value and ranked by a window over those few rows.
-The loop runs a bounded number of rounds; its small state (one row per
-group and fraction) is checkpointed each round.
+group in one buffer.  Here equal values are counted first, the counts are
+sorted by range, and each range adds up its own.  The few sums per range tell
+how many values lie before it, and so which range holds the wanted rank.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobscope.session import use_checkpoint_root
 
-# Fractions at which each round samples the values inside a bracket.
-GRID = tuple(i / 100 for i in range(1, 100))
 
-
-def _pick(grid: Column, target: Column, margin: float, below: bool, default: Column) -> Column:
-    """The grid value at the last fraction <= target - margin (``below``) or
-    at the first fraction >= target + margin, else ``default``."""
-    fracs = F.array(*[F.lit(f) for f in GRID])
-    pairs = F.arrays_zip(fracs.alias("f"), grid.alias("v"))
-    if below:
-        ok = F.filter(pairs, lambda e: e["f"] <= target - margin)
-        return F.coalesce(F.try_element_at(ok, F.lit(-1))["v"], default)
-    ok = F.filter(pairs, lambda e: e["f"] >= target + margin)
-    return F.coalesce(F.try_element_at(ok, F.lit(1))["v"], default)
-
-
-def exact_quantiles(
-    values: DataFrame,
-    group: str,
-    value: str,
-    fractions: Sequence[float],
-    accuracy: int = 100_000,
-    final_values: int = 100_000,
-    max_rounds: int = 16,
-) -> DataFrame:
+def exact_quantiles(values: DataFrame, group: str, value: str, fractions: Sequence[float]) -> DataFrame:
     """Per ``group`` and fraction index ``i``: ``q``, the exact quantile of
     the non-null doubles in ``value``.  Groups without values give no rows.
 
-    Runs Spark jobs while it narrows the brackets; the returned DataFrame is
-    the last, lazy step.
+    The sorted counts are checkpointed, so that ranges keep their bounds.
     """
     use_checkpoint_root(values.sparkSession)
-    v = values.select(F.col(group).alias("g"), F.col(value).cast("double").alias("x")).where(
-        F.col("x").isNotNull()
-    )
-    fr = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(float(p)).alias("p")) for i, p in enumerate(fractions)])
-    state = (
-        v.groupBy("g")
-        .agg(F.count(F.lit(1)).alias("m"))
-        .select("g", "m", F.inline(fr))
-        .select(
-            "g",
-            "i",
-            F.greatest(F.ceil(F.col("p") * F.col("m")), F.lit(1)).cast("long").alias("r"),
-            F.lit(None).cast("double").alias("lo"),
-            F.lit(None).cast("double").alias("hi"),
-            F.lit(0).cast("long").alias("below"),
-            F.col("m").alias("inside"),
-        )
-        .checkpoint()
-    )
-    margin = 2.0 / accuracy
-
-    for _ in range(max_rounds):
-        open_ = (F.col("inside") > final_values) & (
-            F.col("lo").isNull() | F.col("hi").isNull() | (F.col("lo") < F.col("hi"))
-        )
-        if state.where(open_).limit(1).count() == 0:
-            break
-        # One pass over the values of the brackets still open.
-        joined = v.join(state.where(open_), "g")
-        in_bracket = (F.col("lo").isNull() | (F.col("x") >= F.col("lo"))) & (
-            F.col("hi").isNull() | (F.col("x") <= F.col("hi"))
-        )
-        grid = (
-            joined.where(in_bracket)
-            .groupBy("g", "i")
-            .agg(F.percentile_approx("x", list(GRID), accuracy).alias("grid"))
-        )
-        step = state.join(grid, ["g", "i"], "left")
-        target = (F.col("r") - F.col("below")) / F.col("inside")
-        narrowed = step.select(
-            "g",
-            "i",
-            "r",
-            F.when(F.col("grid").isNull(), F.col("lo")).otherwise(
-                _pick(F.col("grid"), target, margin, True, F.col("lo"))
-            ).alias("new_lo"),
-            F.when(F.col("grid").isNull(), F.col("hi")).otherwise(
-                _pick(F.col("grid"), target, margin, False, F.col("hi"))
-            ).alias("new_hi"),
-            "lo",
-            "hi",
-            "below",
-            "inside",
-            F.col("grid").isNotNull().alias("active"),
-        )
-        # Exact counts for the new brackets: values under the new lo and
-        # inside the new bracket, among those of the old bracket.
-        counted = (
-            v.join(narrowed.where("active"), "g")
-            .where(
-                (F.col("lo").isNull() | (F.col("x") >= F.col("lo")))
-                & (F.col("hi").isNull() | (F.col("x") <= F.col("hi")))
-            )
-            .groupBy("g", "i")
-            .agg(
-                F.count_if(F.col("new_lo").isNotNull() & (F.col("x") < F.col("new_lo"))).alias("add_below"),
-                F.count_if(
-                    (F.col("new_lo").isNull() | (F.col("x") >= F.col("new_lo")))
-                    & (F.col("new_hi").isNull() | (F.col("x") <= F.col("new_hi")))
-                ).alias("new_inside"),
-            )
-        )
-        state = (
-            narrowed.join(counted, ["g", "i"], "left")
-            .select(
-                "g",
-                "i",
-                "r",
-                F.col("new_lo").alias("lo"),
-                F.col("new_hi").alias("hi"),
-                (F.col("below") + F.coalesce("add_below", F.lit(0))).alias("below"),
-                F.coalesce("new_inside", "inside").alias("inside"),
-            )
-            .checkpoint()
-        )
-
-    # Final step: rank the few distinct values left in each bracket.
-    in_final = (F.col("lo").isNull() | (F.col("x") >= F.col("lo"))) & (
-        F.col("hi").isNull() | (F.col("x") <= F.col("hi"))
-    )
-    counts = v.join(state, "g").where(in_final).groupBy("g", "i", "r", "below", "x").agg(
-        F.count(F.lit(1)).alias("c")
-    )
-    w = Window.partitionBy("g", "i").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counts.withColumn("reach", F.col("below") + F.sum("c").over(w))
-    chosen = ranked.where(F.col("reach") >= F.col("r")).groupBy("g", "i").agg(F.min("x").alias("q"))
-    return chosen.withColumnRenamed("g", group)
+    v = values.select(F.col(group).alias("g"), F.col(value).cast("double").alias("x")).where(F.col("x").isNotNull())
+    counts = v.groupBy("g", "x").agg(F.count(F.lit(1)).alias("c"))
+    ranges = counts.repartitionByRange("g", "x").withColumn("part", F.spark_partition_id()).checkpoint()
+
+    sums = ranges.groupBy("g", "part").agg(F.sum("c").alias("c"))
+    of_group = Window.partitionBy("g")
+    earlier = of_group.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sums.select("g", "part", F.coalesce(F.sum("c").over(earlier), F.lit(0)).alias("before"), F.sum("c").over(of_group).alias("m"))
+
+    running = Window.partitionBy("g", "part").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = ranges.withColumn("upto", F.sum("c").over(running)).join(starts, ["g", "part"])
+    reach = F.col("before") + F.col("upto")
+    wanted = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(float(p)).alias("p")) for i, p in enumerate(fractions)])
+    rank = F.greatest(F.ceil(F.col("p") * F.col("m")), F.lit(1))
+    chosen = ranked.select("g", "x", "c", "m", reach.alias("reach"), F.inline(wanted)).where((rank <= F.col("reach")) & (rank > F.col("reach") - F.col("c")))
+    return chosen.select(F.col("g").alias(group), "i", F.col("x").alias("q"))

@@ -48,6 +48,12 @@ WITH_WORDS = (
 )
 
 
+def _complete(spark: SparkSession, folder: str) -> DataFrame:
+    """Postings without nulls, repeated ones included: enough where only
+    distinct values matter, and no whole row is shuffled."""
+    return cleaning.drop_null_rows(read_postings(spark, folder))
+
+
 def _clean(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_rows(read_postings(spark, folder))
 
@@ -332,7 +338,7 @@ def approx_group_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated numbers of distinct companies, titles and locations (about
     0.8% relative standard error)."""
     return frequency.approx_distinct_counts(
-        _clean(spark, folder), {"companies": "Company", "titles": "Title", "locations": "Location"}
+        _complete(spark, folder), {"companies": "Company", "titles": "Title", "locations": "Location"}
     )
 
 
@@ -426,7 +432,7 @@ SKILLS_PAGE_SQL = SKILL_WORD_COUNTS_SQL + " LIMIT 10"
 
 def skill_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
     """Number of distinct lower-cased skill words."""
-    return skills.skill_vocabulary_size(_clean(spark, folder))
+    return skills.skill_vocabulary_size(_complete(spark, folder))
 
 
 SKILL_VOCABULARY_SIZE_SQL = f"{WITH_WORDS} SELECT count(DISTINCT word) AS n FROM words"
@@ -442,7 +448,7 @@ EXPLODE_PHRASES_SQL = f"{WITH_PHRASES} SELECT skill FROM phrases"
 
 def distinct_skills(spark: SparkSession, folder: str) -> DataFrame:
     """The set of skill phrases."""
-    return skills.distinct_skills(_clean(spark, folder))
+    return skills.distinct_skills(_complete(spark, folder))
 
 
 DISTINCT_SKILLS_SQL = f"{WITH_PHRASES} SELECT DISTINCT skill FROM phrases"

@@ -56,8 +56,8 @@ BLOCK_LINES = 1 << 16
 
 
 def _stripped(line: Column) -> Column:
-    """The line without a trailing carriage return."""
-    return F.regexp_replace(line, r"\r\z", "")
+    """The line without a leading byte-order mark and a trailing carriage return."""
+    return F.regexp_replace(line, r"\A\x{FEFF}|\r\z", "")
 
 
 def _odd(n: Column) -> Column:
@@ -145,7 +145,7 @@ def block_summaries(base: DataFrame) -> DataFrame:
         "_start",
         F.last(last_start, True).over(before).alias("_start_line"),
         header_text.alias("header_text"),
-    ).withColumn("header", split_fields("header_text"))
+    ).withColumn("header", F.transform(split_fields("header_text"), field_value))
 
 
 def line_states(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
@@ -261,10 +261,10 @@ def classify_records(records: DataFrame) -> DataFrame:
     """Adds ``field_count`` and ``reason``: ``bad_quotes`` if a quoted field
     is never closed or its closing quote is followed by anything but a comma
     or the record end; else ``too_few_fields`` or ``too_many_fields`` if the
-    count differs from the header's; else null (accepted)."""
+    count differs from the number of posting columns; else null (accepted)."""
     bad = F.exists("fields", lambda f: F.startswith(f, F.lit('"')) & ~f.rlike(WELL_QUOTED))
     count = F.size("fields").cast("int")
-    width = F.size("header")
+    width = len(POSTING_COLUMNS)
     reason = (
         F.when(bad, F.lit("bad_quotes"))
         .when(count < width, F.lit("too_few_fields"))

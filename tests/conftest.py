@@ -8,11 +8,6 @@ from pyspark.sql import SparkSession
 sys.path.insert(0, os.path.dirname(__file__))
 
 
-def data_dir(name: str) -> str:
-    """A sample folder (sf0.001, sf0.01, sf0.1 or odd) under TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     builder = (

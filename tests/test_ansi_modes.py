@@ -3,7 +3,7 @@
 import pytest
 
 from compare import rows_of, same_rows
-from conftest import data_dir
+from sample_data import data_dir
 from jobscope.plans import csv_files, postings
 
 JOBS = [

@@ -2,7 +2,7 @@
 
 import os
 
-from conftest import data_dir
+from sample_data import data_dir
 from jobscope.__main__ import available_jobs, main
 
 

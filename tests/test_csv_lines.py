@@ -4,7 +4,8 @@ import pytest
 
 import csv_sequential as seq
 from compare import rows_of, same_rows
-from conftest import data_dir
+from jobscope.sources.csv_lines import classify_records, csv_records, load_postings_csv, rejected_records
+from sample_data import data_dir
 from jobscope.schema import POSTING_COLUMNS
 from jobscope.sources import csv_lines
 from jobscope.plans.csv_files import validate_csv_files
@@ -170,3 +171,12 @@ def test_very_long_fields(spark):
     lines = spark.createDataFrame(rows, "file_id long, line_no long, line string")
     got = sorted((len(r.Title or ""), len(r.Skills or "")) for r in csv_lines.load_postings_csv(lines).collect())
     assert got == [(1, 30000), (1, 100002), (100001, 1)]
+
+
+def test_quoted_header_after_a_byte_order_mark(spark):
+    lines = ['\ufeff"Title","Company",Location,Type,Level,YearsExp,"Country",Skills', '"Nurse ""A""",Acme,Cairo,Full Time,Entry,1,Egypt,"a, b"', "Clerk,Acme"]
+    table = spark.createDataFrame([(1, i + 1, line) for i, line in enumerate(lines)], "file_id bigint, line_no bigint, line string")
+    got = {tuple(row) for row in load_postings_csv(table).collect()}
+    assert got == {('Nurse "A"', "Acme", "Cairo", "Full Time", "Entry", "1", "Egypt", "a, b"), ("Clerk", "Acme", *[None] * 6)}
+    rejected = rejected_records(classify_records(csv_records(table))).collect()
+    assert [(r.line_no, r.fields, r.reason) for r in rejected] == [(3, 2, "too_few_fields")]

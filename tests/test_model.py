@@ -3,7 +3,7 @@ it was trained on and on held-out rows."""
 
 import numpy as np
 
-from conftest import data_dir
+from sample_data import data_dir
 from jobscope.operators.cleaning import clean_rows
 from jobscope.operators.model import fit_posting_model
 from jobscope.sources import read_postings

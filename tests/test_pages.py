@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from sample_data import data_dir
 from jobscope.operators import cleaning, frequency, skills
 from jobscope.plans import pages
 from jobscope.sources import read_postings

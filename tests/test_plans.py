@@ -3,7 +3,7 @@ Python in any plan, per-task limits before window shuffles."""
 
 import pytest
 
-from conftest import data_dir
+from sample_data import data_dir
 from jobscope.plans import postings
 
 

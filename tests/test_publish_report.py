@@ -3,7 +3,7 @@
 import os
 
 from compare import rows_of, same_rows
-from conftest import data_dir
+from sample_data import data_dir
 from jobscope.operators.cleaning import clean_rows
 from jobscope.plans.publish import publish_clean_rows, read_published
 from jobscope.plans.report import BatchReport

@@ -3,8 +3,6 @@
 import math
 import random
 
-import pytest
-
 from jobscope.operators.quantiles import exact_quantiles
 
 FRACTIONS = (0.25, 0.5, 0.75, 0.01, 1.0)
@@ -27,13 +25,23 @@ def _data():
     }
 
 
-@pytest.mark.parametrize("final_values", [100_000, 50, 1])
-def test_matches_sorting(spark, final_values):
+def test_matches_sorting(spark):
     data = _data()
     rows = [(g, x) for g, xs in data.items() for x in xs] + [("empty", None)]
     df = spark.createDataFrame(rows, "g string, x double").repartition(7)
-    got = {(r.g, r.i): r.q for r in exact_quantiles(df, "g", "x", FRACTIONS, final_values=final_values).collect()}
+    got = {(r.g, r.i): r.q for r in exact_quantiles(df, "g", "x", FRACTIONS).collect()}
     for g, xs in data.items():
         for i, p in enumerate(FRACTIONS):
             assert got[(g, i)] == brute(xs, p), (g, p)
     assert not any(k[0] == "empty" for k in got)
+
+
+def test_large_columns_with_ties(spark):
+    n = 200_000
+    cases = spark.range(n).selectExpr(
+"inline(map_entries(map('four', double(id % 4), 'heavy', if(id % 10 = 0, double(id), 5.0D), 'distinct', double(id)))) as (g, x)"
+    )
+    got = {(r.g, r.i): r.q for r in exact_quantiles(cases, "g", "x", (0.25, 0.5, 0.75)).collect()}
+    assert [got["four", i] for i in range(3)] == [0.0, 1.0, 2.0]
+    assert [got["heavy", i] for i in range(3)] == [5.0, 5.0, 5.0]
+    assert [got["distinct", i] for i in range(3)] == [n / 4 - 1, n / 2 - 1, n * 3 / 4 - 1]

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import rows_of, same_rows
-from conftest import data_dir
+from sample_data import data_dir
 from jobscope.operators import cleaning, feed as feed_ops, frequency, skills
 from jobscope.streaming import feed_streams as fs
 
