@@ -38,6 +38,9 @@ COUNTED = 80
 LONER_ROUNDS = 2
 #: Shingles counted in one group of the loner test.
 COUNTED_AT_ONCE = 500_000
+#: Nodes of one signature's list that meet at once, and signature rows in a task.
+LISTED_AT_ONCE = 2_000
+ROWS_LISTED_AT_ONCE = 50_000
 #: A shingle in the prefixes of more nodes than this is frequent.
 FREQUENT = 50
 #: Most frequent shingles sent to every executor (8 bytes each); the limit above rises with the data to keep to it.
@@ -302,6 +305,64 @@ def _can_link(a: str, b: str) -> Column:
     return F.least(f"{a}shared", f"{b}shared") * 9 >= sizes * 4
 
 
+def _partners(block: pd.DataFrame) -> pd.DataFrame:
+    """For each node, the others of its lists that it must still be held against.
+
+    ``block`` holds whole lists; ``low`` and ``high`` name the two parts of a
+    long list that meet here.  Members of a list's largest group need no
+    comparison with each other, so only the rest is held against all.
+    """
+    block = block.sort_values(["signature", "low", "high", "label"])
+    node, size, shared, label, part = (block[c].to_numpy(np.int64) for c in ("node", "size", "shared", "label", "part"))
+    keys = block[["signature", "low", "high"]].to_numpy(np.int64)
+    starts = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]).any(axis=1)])).tolist()
+    names, number = np.unique(node, return_inverse=True)
+    found, waiting, count = np.zeros(0, np.int64), [], 0
+    for start, end in zip(starts, [*starts[1:], len(node)]):
+        own = label[start:end]
+        first = _firsts(own)
+        if len(first) > 1:
+            times = np.diff(first, append=len(own))
+            largest = int(np.argmax(times))
+            rest = start + np.concatenate([np.arange(first[largest]), np.arange(first[largest] + times[largest], len(own))])
+            fits = label[rest, None] != own
+            fits &= 9 * np.minimum(shared[rest, None], shared[start:end]) >= 4 * (size[rest, None] + size[start:end])
+            if keys[start, 1] != keys[start, 2]:
+                fits &= part[rest, None] != part[start:end]
+            i, j = np.nonzero(fits)
+            i, j = number[rest[i]], number[start + j]
+            waiting.append(np.unique(np.minimum(i, j) * len(names) + np.maximum(i, j)))
+            count += len(waiting[-1])
+        if count > 1_000_000 or end == len(node):
+            found, waiting, count = np.unique(np.concatenate([found, *waiting])), [], 0
+    i, j = np.divmod(found, len(names))
+    first = _firsts(i)
+    others = np.split(names[j], first[1:]) if len(first) else []
+    return pd.DataFrame({"a": names[i[first]], "others": [x.tobytes() for x in others]})
+
+
+def _open_pairs(rows: DataFrame) -> DataFrame:
+    """Distinct pairs ``a``, ``b`` with different labels that share a signature and could link.
+
+    Pairs that share many signatures are merged inside the tasks, before they
+    become rows.  Long lists are cut into parts, and every two parts meet.
+    """
+    sizes = rows.groupBy("signature").agg(F.ceil(F.count("*") / LISTED_AT_ONCE).cast("int").alias("parts"))
+    cut = rows.join(sizes, "signature").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+    met = cut.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    met = met.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+    tasks = max(1, rows.count() // ROWS_LISTED_AT_ONCE)
+    lists = met.withColumn("block", F.pmod(F.xxhash64("signature", "low", "high"), F.lit(tasks)))
+
+    def merge(block: pd.DataFrame) -> pd.DataFrame:
+        found = [(a, np.unique(np.concatenate([np.frombuffer(x, np.int64) for x in some]))) for a, some in block.groupby("a")["others"]]
+        return pd.DataFrame({"a": np.repeat([a for a, _ in found], [len(b) for _, b in found]), "b": np.concatenate([b for _, b in found])})
+
+    columns = ["block", "signature", "low", "high", "part", "node", "size", "shared", "label"]
+    listed = lists.select(*columns).groupBy("block").applyInPandas(_partners, "a bigint, others binary")
+    return listed.groupBy(F.pmod(F.xxhash64("a"), F.lit(4 * tasks))).applyInPandas(merge, "a bigint, b bigint")
+
+
 def link_nodes(sets: DataFrame, leader_rounds: int = 2) -> DataFrame:
     """``node`` and ``label``, the smallest node that links reach.
 
@@ -317,10 +378,7 @@ def link_nodes(sets: DataFrame, leader_rounds: int = 2) -> DataFrame:
         pairs = pairs.groupBy(F.col("node").alias("a")).agg(F.min("leader.node").alias("b"))
         labels = connected(labels, verified(pairs, sets))
     labelled, leaders = _open_signatures(rows, labels, 0)
-    still = labelled.join(leaders.select("signature"), "signature").checkpoint()
-    other = still.select("signature", *[F.col(c).alias(f"other_{c}") for c in ("node", "size", "shared", "label")])
-    pairs = still.join(other, "signature").where("label < other_label").where(_can_link("", "other_"))
-    pairs = pairs.select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct()
+    pairs = _open_pairs(labelled.join(leaders.select("signature"), "signature").checkpoint())
     return connected(labels, verified(pairs, sets))
 
 
