@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobscope.operators.skills import skill_phrase_counts
 from jobscope.schema import POSTING_COLUMNS
 
 LATE_AFTER_HOURS = 48
@@ -131,3 +132,14 @@ def daily_postings(days: DataFrame) -> DataFrame:
 def feed_postings(feed: DataFrame, columns: Sequence[str] = POSTING_COLUMNS) -> DataFrame:
     """The posting columns of feed rows, ids and times dropped."""
     return feed.select(*columns)
+
+
+def skill_trend(feed: DataFrame) -> DataFrame:
+    """Phrase occurrences per UTC day of scraping: ``day``, ``skill``, ``n``.
+
+    Complete postings count once a day, whatever their ids, so a batch that is
+    delivered again changes nothing.
+    """
+    complete = feed.where(" AND ".join(f"{c} IS NOT NULL" for c in POSTING_COLUMNS))
+    rows = complete.select(utc_day("scraped_at").alias("day"), *POSTING_COLUMNS).dropDuplicates()
+    return skill_phrase_counts(rows, "Skills", "day")

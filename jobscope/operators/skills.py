@@ -82,54 +82,25 @@ def skills_by_min_years(
     return skill_phrase_counts(tagged, skills, "min_years")
 
 
-def _pairs(df: DataFrame, left: str, right: str, ordered: Column) -> DataFrame:
-    """(skill_a, skill_b) for every element of array ``left`` with every
-    element of array ``right`` where ``ordered`` holds (over positions ``i``
-    and ``j``).  Two generators keep the expansion in generated code."""
-    return (
-        df.select(right, "same", F.posexplode(left).alias("i", "skill_a"))
-        .select("skill_a", "i", "same", F.posexplode(right).alias("j", "skill_b"))
-        .where(ordered)
-        .select("skill_a", "skill_b")
-    )
-
-
 def skill_pair_counts(df: DataFrame, skills: str = "Skills", block: int = 256) -> DataFrame:
     """Postings naming both phrases of each co-occurring pair.
 
     Each posting contributes its set of distinct phrases, sorted, so every
-    pair comes out once as (skill_a < skill_b).  A posting with at most
-    ``block`` distinct phrases (nearly all) emits its pairs in place, with no
-    shuffle before the partial aggregation.  A longer list is cut into blocks
-    of ``block`` phrases; each pair of blocks becomes its own row and those
-    rows are spread over tasks before their pairs are emitted, so the
-    quadratic work of one huge posting never lands in one task.
+    pair comes out once as (skill_a < skill_b).  Every list is cut into
+    blocks of ``block`` phrases, and every two blocks of a list meet.  Equal
+    meetings are counted before their pairs are emitted: lists that many
+    postings repeat are expanded once, and the quadratic work of one huge
+    posting is spread over tasks.
     """
     sets = df.select(F.array_sort(F.array_distinct(skill_phrases(skills))).alias("ps"))
-    sets = sets.where(F.size("ps") >= 2)
-    later = F.col("j") > F.col("i")
-
-    small = sets.where(F.size("ps") <= block).select(
-        F.col("ps").alias("a"), F.col("ps").alias("b"), F.lit(True).alias("same")
-    )
-    small = _pairs(small, "a", "b", later)
-
-    big = sets.where(F.size("ps") > block)
-    nblocks = F.ceil(F.size("ps") / F.lit(block)).cast("int")
-    block_pairs = (
-        big.select(
-            "ps",
-            F.explode(F.sequence(F.lit(0), nblocks - 1)).alias("bi"),
-            nblocks.alias("nb"),
-        )
-        .select("ps", "bi", F.explode(F.sequence(F.col("bi"), F.col("nb") - 1)).alias("bj"))
-        .select(
-            F.slice("ps", F.col("bi") * block + 1, F.lit(block)).alias("a"),
-            F.slice("ps", F.col("bj") * block + 1, F.lit(block)).alias("b"),
-            (F.col("bi") == F.col("bj")).alias("same"),
-        )
-        .repartition(F.xxhash64("a", "b"))
-    )
-    spread = _pairs(block_pairs, "a", "b", ~F.col("same") | later)
-    pairs = small.unionByName(spread)
-    return pairs.groupBy("skill_a", "skill_b").agg(F.count(F.lit(1)).alias("n"))
+    sets = sets.where(F.size("ps") >= 2).withColumn("last", F.floor((F.size("ps") - 1) / block).cast("int"))
+    firsts = sets.select("*", F.explode(F.sequence(F.lit(0), "last")).alias("bi"))
+    both = firsts.select("ps", "bi", F.explode(F.sequence("bi", "last")).alias("bj"))
+
+    def cut(number: str) -> Column:
+        return F.slice("ps", F.col(number) * block + 1, F.lit(block))
+
+    met = both.select(cut("bi").alias("a"), cut("bj").alias("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("times"))
+    # Two generators keep the expansion in generated code.  Blocks of one list are in order.
+    pairs = met.select("b", "times", F.explode("a").alias("skill_a")).select("skill_a", "times", F.explode("b").alias("skill_b"))
+    return pairs.where("skill_a < skill_b").groupBy("skill_a", "skill_b").agg(F.sum("times").alias("n"))

@@ -14,6 +14,12 @@ def feed_batch_audit(spark: SparkSession, folder: str) -> DataFrame:
     return feed_ops.batch_audit(read_table(spark, folder, FEED))
 
 
+def skill_trend_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of each skill phrase per day of scraping, over clean feed
+    postings."""
+    return feed_ops.skill_trend(read_table(spark, folder, FEED))
+
+
 FEED_BATCH_AUDIT_SQL = """
 SELECT batch_id, max(received_at) AS received_at, count(*) AS rows,
        count(DISTINCT posting_id) AS postings,

@@ -661,9 +661,17 @@ BATCH_REPORT_SQL = RANKED_SKILLS_SQL
 
 
 def posting_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean postings with their k-means cluster over title, company and
-    minimum years, from a model trained on all clean postings."""
+    """Clean postings with their k-means cluster over title and company, from
+    a model trained on all clean postings."""
     from jobscope.operators.model import fit_posting_model
 
     clean = _clean(spark, folder)
     return fit_posting_model(clean).assign(clean)
+
+
+def company_clusters_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Size and most common titles, companies and levels of each cluster of
+    the posting model."""
+    from jobscope.operators.model import profile_clusters
+
+    return profile_clusters(posting_model(spark, folder))

@@ -50,3 +50,18 @@ def test_saved_model_assigns_the_same_clusters(spark, scratch):
     a = sorted(tuple(r) for r in model.assign(clean).select(*key, "cluster").collect())
     b = sorted(tuple(r) for r in again.assign(clean).select(*key, "cluster").collect())
     assert a == b
+
+
+def test_titles_and_companies_decide_the_clusters(spark):
+    from jobscope.operators.model import profile_clusters
+
+    sorts = [("Nurse", "Clinic"), ("Welder", "Yard")]
+    years = ["0 years", "3-5 years", "12 years", "2000000000 years"]
+    rows = [(*sorts[i % 2], "Senior", years[i // 2 % 4]) for i in range(40)]
+    postings = spark.createDataFrame(rows, "Title string, Company string, Level string, YearsExp string")
+    assigned = fit_posting_model(postings).assign(postings)
+    found = {(r.Title, r.cluster) for r in assigned.select("Title", "cluster").distinct().collect()}
+    assert len(found) == len({cluster for _, cluster in found}) == 2
+    profile = [tuple(r)[1:] for r in profile_clusters(assigned).collect()]
+    values = ["Nurse", "Welder"], ["Clinic", "Yard"], ["Senior", "Senior"]
+    assert sorted(profile) == sorted((20, c, 1, v, 20) for c, vs in zip(("Title", "Company", "Level"), values) for v in vs)
