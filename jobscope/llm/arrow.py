@@ -37,5 +37,7 @@ def map_column(
                 part = batch.slice(at, ROWS_AT_ONCE)
                 *kept, values = part.columns
                 yield pa.RecordBatch.from_arrays([*kept, *compute(values)], names=schema.names)
+        # Python workers outlive their tasks; without this they hold on to freed buffers.
+        pa.default_memory_pool().release_unused()
 
     return df.select(*keep, F.col(column).alias("__value")).mapInArrow(run, schema)

@@ -14,7 +14,7 @@ import numpy as np
 
 SHINGLE = 5
 #: Bytes hashed together; a longer text is hashed on its own.
-BYTES_AT_ONCE = 1 << 20
+BYTES_AT_ONCE = 1 << 18
 
 _random = np.random.default_rng(5)
 _BYTES = _random.integers(1, 2**63, 256, np.uint64) | np.uint64(1)
