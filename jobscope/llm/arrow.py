@@ -13,6 +13,13 @@ from pyspark.sql import types as T
 ROWS_AT_ONCE = 512
 
 
+def release_memory() -> None:
+    """Gives freed memory back to the system: Python workers outlive their tasks
+    and would hold on to it while later stages need it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()  # what numpy and Python have freed
+
+
 def map_column(
     df: DataFrame,
     column: str,
@@ -31,13 +38,13 @@ def map_column(
     schema = T.StructType([T.StructField(k, df.schema[k].dataType) for k in keep] + list(fields))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         compute = start()
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(at, ROWS_AT_ONCE)
                 *kept, values = part.columns
                 yield pa.RecordBatch.from_arrays([*kept, *compute(values)], names=schema.names)
-        # Python workers outlive their tasks; without this they hold on to freed buffers.
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     return df.select(*keep, F.col(column).alias("__value")).mapInArrow(run, schema)

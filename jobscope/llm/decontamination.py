@@ -54,6 +54,11 @@ def _with_fingerprints(df: DataFrame, keys: list[str], words: str) -> DataFrame:
     return sums.select(*keys, F.array(*blocks).alias("blocks"))
 
 
+def _identity(key: str, text: str) -> Column:
+    """Tells rows apart that share a key but not their text."""
+    return F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("copy"))
+
+
 def _distance(a: str, b: str) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
 
@@ -67,9 +72,12 @@ def find_leaks(
     weight in the best passage) and ``first_word`` (where that passage
     starts, counted from 0).  A shingle weighs less the more items hold it,
     so that phrases which every question repeats count little.  Nulls and
-    items or texts of fewer than five words leak nothing.
+    items or texts of fewer than five words leak nothing, nor do documents
+    without a key.  Rows that share a key are searched one by one and reported
+    together.
     """
-    items = benchmark.select(F.col(item).alias("item"), _words(item_text).alias("item_words")).where(F.size("item_words") >= SHINGLE).dropDuplicates()
+    items = benchmark.select(_identity(item, item_text).alias("item"), _words(item_text).alias("item_words"))
+    items = items.where(F.size("item_words") >= SHINGLE).dropDuplicates(["item"])
     positions = items.select("item", F.size("item_words").alias("length"), F.posexplode(_shingles(F.col("item_words"))).alias("item_at", "shingle"))
     positions = computed(positions)
     shared = positions.groupBy("shingle").agg(F.countDistinct("item").alias("items"))
@@ -79,7 +87,8 @@ def find_leaks(
     )
     known = _with_fingerprints(items, ["item"], "item_words").withColumnRenamed("blocks", "item_blocks").join(weighted, "item")
 
-    words = documents.select(F.col(key).alias("doc"), _words(text).alias("words")).where(F.size("words") >= SHINGLE)
+    words = documents.select(_identity(key, text).alias("doc"), _words(text).alias("words"))
+    words = words.where(F.size("words") >= SHINGLE).where("doc.id is not null")
     places = words.select("doc", "words", F.explode(F.sequence(F.lit(0), F.size("words") - SHINGLE)).alias("at"))
     hits = places.withColumn("shingle", _shingle(F.col("words"), F.col("at"))).join(positions, "shingle")
     start = F.greatest(F.col("at") - F.col("item_at"), F.lit(0))
@@ -97,8 +106,8 @@ def find_leaks(
     pairs = pairs.withColumn("window_shingles", _shingles(F.col("window")))
     common = F.aggregate("item_shingles", F.lit(0.0), lambda total, s: total + F.when(F.array_contains("window_shingles", s["shingle"]), s["weight"]).otherwise(0.0))
     similar = pairs.select("doc", "item", "start", (common / F.col("item_weight")).alias("similarity")).where(F.col("similarity") >= SIMILARITY)
-    best = similar.groupBy("doc", "item").agg(F.max(F.struct("similarity", (-F.col("start")).alias("back"))).alias("best"))
-    return best.select(F.col("doc").alias(key), F.col("item").alias(item), "best.similarity", (-F.col("best.back")).alias("first_word"))
+    best = similar.groupBy("doc.id", F.col("item.id").alias("item")).agg(F.max(F.struct("similarity", (-F.col("start")).alias("back"))).alias("best"))
+    return best.select(F.col("id").alias(key), F.col("item").alias(item), "best.similarity", (-F.col("best.back")).alias("first_word"))
 
 
 def drop_leaking(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFrame:

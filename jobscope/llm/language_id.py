@@ -197,5 +197,6 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_known_languages(documents: DataFrame) -> DataFrame:
     """The documents whose language is known, with their columns unchanged."""
-    found = identify_languages(documents, fit_text_model(documents), declared="lang", address="source")
-    return found.where(F.col("language") != UNDETERMINED).select(*documents.columns)
+    whole = documents.select("text", "lang", "source", F.struct("*").alias("document"))
+    found = identify_languages(whole, fit_text_model(documents), declared="lang", address="source")
+    return found.where(F.col("language") != UNDETERMINED).select("document.*")

@@ -106,6 +106,12 @@ def test_leaks_are_found_and_clean_texts_left(spark):
     assert set(found) == {(n, 0), (n + 1, 1), (n + 4, 3), (n + 4, 4)}
     assert found[n, 0].first_word == 300 and found[n, 0].similarity == pytest.approx(1)
 
+    twice = spark.createDataFrame([(1, items[0]), (1, other), (1, items[0]), (None, items[1])], "doc_id bigint, text string")
+    again = spark.createDataFrame([(7, items[0]), (7, items[5]), (7, items[0])], "item_id bigint, text string")
+    assert [(r.doc_id, r.item_id) for r in decontamination.find_leaks(twice, again).collect()] == [(1, 7)]
+    assert decontamination.drop_leaking(twice, again).collect() == [(None, items[1])]
+    assert decontamination.find_leaks(twice, again.limit(0)).count() == 0
+
 
 def test_disguised_personal_data(spark):
     texts = [
@@ -166,6 +172,9 @@ def test_languages_on_held_out_texts(spark):
     assert all(r.language == r.lang for r in found)
     odd = {r.doc_id: r for r in language_id.identify_languages(docs(spark, ODD), model, declared="lang", address="source").collect()}
     assert len(odd) == len(ODD) and odd[0].language == odd[1].language == "und"
+    clashing = table.selectExpr("*", "'x' as source", "'y' as language", "2 as document").union(spark.createDataFrame([(200, None, "en", "x", "y", 2)], "a int, b string, c string, d string, e string, f int"))
+    kept = language_id.keep_known_languages(clashing)
+    assert kept.columns == clashing.columns and kept.count() == 200 and {r.language for r in kept.collect()} == {"y"}
 
 
 def test_fingerprints(spark):
