@@ -13,9 +13,24 @@ from pyspark.sql import types as T
 ROWS_AT_ONCE = 512
 
 
-def release_memory() -> None:
-    """Gives freed memory back to the system: Python workers outlive their tasks
-    and would hold on to it while later stages need it."""
+_cached: dict[str, object] = {}
+
+
+def cached_in_worker(name: str, make: Callable[[], object]) -> object:
+    """What ``make`` returns, kept by this Python worker for its next tasks."""
+    if name not in _cached:
+        _cached[name] = make()
+    return _cached[name]
+
+
+def free_memory(but: str | None = None) -> None:
+    """Drops what the worker keeps under other names and returns freed memory.
+
+    Python workers outlive their tasks and would hold on to it while other
+    stages need it.
+    """
+    for name in [n for n in _cached if n != but]:
+        del _cached[name]
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()  # what numpy and Python have freed
 
@@ -26,25 +41,27 @@ def map_column(
     keep: Sequence[str],
     fields: Sequence[T.StructField],
     start: Callable[[], Callable[[pa.Array], Sequence[pa.Array]]],
+    cache: str | None = None,
 ) -> DataFrame:
     """The ``keep`` columns of ``df`` followed by ``fields`` computed from ``column``.
 
     ``start`` runs once per task and returns the function that turns a slice
     of the column into one array per field.  Other columns are not read.  A
-    kept column with the name of a new field is left out.
+    kept column with the name of a new field is left out.  ``cache`` names what
+    ``start`` keeps with :func:`cached_in_worker`.
     """
     new = {f.name.lower() for f in fields}
     keep = [k for k in keep if k.lower() not in new]
     schema = T.StructType([T.StructField(k, df.schema[k].dataType) for k in keep] + list(fields))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        release_memory()
+        free_memory(cache)
         compute = start()
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(at, ROWS_AT_ONCE)
                 *kept, values = part.columns
                 yield pa.RecordBatch.from_arrays([*kept, *compute(values)], names=schema.names)
-        release_memory()
+        free_memory(cache)
 
     return df.select(*keep, F.col(column).alias("__value")).mapInArrow(run, schema)

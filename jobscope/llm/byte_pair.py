@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jobscope.llm.arrow import map_column
+from jobscope.llm.arrow import cached_in_worker, map_column
 from jobscope.sources.tables import read_table
 
 #: Splits a text into pre-tokens; published with the rank files.
@@ -151,15 +151,9 @@ class BytePairEncoder:
         return b"".join(map(self.tokens.__getitem__, memoryview(whole).cast("I")))
 
 
-_encoders: dict[str, BytePairEncoder] = {}
-
-
 def _encoder(name: str, ranks) -> BytePairEncoder:
     """One encoder per Python worker and rank file, so caches outlive tasks."""
-    if name not in _encoders:
-        _encoders.clear()
-        _encoders[name] = BytePairEncoder(ranks.value)
-    return _encoders[name]
+    return cached_in_worker(name, lambda: BytePairEncoder(ranks.value))
 
 
 def _shared_ranks(spark: SparkSession, path: str):
@@ -182,7 +176,7 @@ def encode_texts(
         encode = _encoder(name, ranks).encode
         return lambda texts: [pa.array([encode(t.as_py() or "") for t in texts], pa.binary())]
 
-    return map_column(df, text, keep, [T.StructField(ids, T.BinaryType())], start)
+    return map_column(df, text, keep, [T.StructField(ids, T.BinaryType())], start, name)
 
 
 def decode_ids(
@@ -199,7 +193,7 @@ def decode_ids(
         decode = _encoder(name, ranks).decode
         return lambda values: [pa.array([decode(v.as_py() or b"") for v in values], pa.binary())]
 
-    return map_column(df, ids, keep, [T.StructField(decoded, T.BinaryType())], start)
+    return map_column(df, ids, keep, [T.StructField(decoded, T.BinaryType())], start, name)
 
 
 def encoding_digests(spark: SparkSession, folder: str, ranks_path: str | None = None) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from jobscope.llm.arrow import free_memory
 from jobscope.llm.joins import computed
 from jobscope.sources.tables import read_table
 
@@ -151,6 +152,7 @@ def identify_languages(
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
     def text_scores(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        free_memory()
         known = shared.value
         for part in parts:
             yield pd.Series([known.score(value) for value in part])

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+import uuid
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from itertools import islice
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jobscope.llm.arrow import map_column
+from jobscope.llm.arrow import cached_in_worker, map_column
 from jobscope.sources.tables import read_table
 
 #: Most entries of the broadcast table.
@@ -88,9 +89,6 @@ class _Lengths(dict):
         return n
 
 
-_lengths: dict[int, _Lengths] = {}
-
-
 def count_tokens(
     df: DataFrame, tokenizer_path: str, text: str = "text", n_tokens: str = "n_tokens", keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
@@ -112,15 +110,13 @@ def count_tokens(
     while part := list(islice(todo, 5_000)):
         frequent |= {w: len(e.ids) for w, e in zip(part, tokenizer.encode_batch(part, add_special_tokens=False))}
     shared = df.sparkSession.sparkContext.broadcast((source, frequent))
+    name = f"token lengths {uuid.uuid4()}"
 
     def start():
-        if id(shared.value) not in _lengths:
-            _lengths.clear()
-            _lengths[id(shared.value)] = _Lengths(*shared.value)
-        length = _lengths[id(shared.value)].__getitem__
+        length = cached_in_worker(name, lambda: _Lengths(*shared.value)).__getitem__
         return lambda texts: [pa.array([sum(map(length, words(t.as_py() or ""))) for t in texts], pa.int64())]
 
-    return map_column(df, text, keep, [T.StructField(n_tokens, T.LongType())], start)
+    return map_column(df, text, keep, [T.StructField(n_tokens, T.LongType())], start, name)
 
 
 def document_token_counts(
