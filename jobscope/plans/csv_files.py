@@ -8,15 +8,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from jobscope.plans.publish import publish
-from jobscope.session import use_checkpoint_root
+from jobscope.session import job_folder, use_checkpoint_root
 from jobscope.sources import csv_lines
 from jobscope.sources.tables import CSV_LINES, read_table
 
 
 def load_postings_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of every exported file as a posting of eight string
-    columns named by the file's header."""
-    return csv_lines.load_postings_csv(read_table(spark, folder, CSV_LINES))
+    columns named by the file's header, published under the shared checkpoint
+    folder as ``jobscope/loaded_postings``."""
+    return load_and_publish(read_table(spark, folder, CSV_LINES), job_folder(spark, "loaded_postings"))
 
 
 def load_and_publish(lines: DataFrame, table: str) -> DataFrame:
@@ -66,5 +67,11 @@ def validate_csv_files(lines: DataFrame) -> Validation:
 
 
 def csv_record_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """The quarantine table of rejected CSV records."""
-    return validate_csv_files(read_table(spark, folder, CSV_LINES)).rejected
+    """The quarantine table of rejected CSV records.
+
+    It is published under the shared checkpoint folder in
+    ``jobscope/csv_validation``, beside the accepted postings and the counts
+    per file.
+    """
+    checked = validate_csv_files(read_table(spark, folder, CSV_LINES))
+    return checked.publish(job_folder(spark, "csv_validation"))["quarantine"]

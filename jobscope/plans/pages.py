@@ -7,6 +7,7 @@ what it shows; both come from the same lazily planned cleaned table.
 
 from __future__ import annotations
 
+import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -42,6 +43,15 @@ class Page:
     rows: DataFrame
     figures: DataFrame | None = None
 
+    def publish(self, folder: str) -> DataFrame:
+        """Writes the tables ``rows`` and ``figures`` under ``folder``, which
+        must not hold them yet; returns the rows read back."""
+        if self.figures is not None:
+            self.figures.write.parquet(posixpath.join(folder, "figures"))
+        path = posixpath.join(folder, "rows")
+        self.rows.write.parquet(path)
+        return self.rows.sparkSession.read.parquet(path)
+
 
 def show_data_page(raw: DataFrame, n: int = 10, width: int = 10) -> Page:
     """Any ``n`` raw rows with cells cut to ``width`` characters, and the raw

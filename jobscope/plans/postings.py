@@ -15,6 +15,7 @@ from jobscope.operators import cleaning, experience, frequency, profiling, skill
 from jobscope.plans import pages
 from jobscope.plans.report import BatchReport
 from jobscope.schema import WHITESPACE_CLASS
+from jobscope.session import fresh_job_folder
 from jobscope.sources.tables import read_postings
 
 # --- shared pieces of the DuckDB statements ------------------------------------
@@ -263,23 +264,28 @@ JOBS_PER_TYPE_SQL = _ranking_sql("Type")
 JOBS_PER_COUNTRY_SQL = _ranking_sql("Country")
 
 
+def _published(page: pages.Page, spark: SparkSession, name: str) -> DataFrame:
+    """The page's rows, written with its figures to a new job folder."""
+    return page.publish(fresh_job_folder(spark, name))
+
+
 def _top_sql(key: str, k: int) -> str:
     return _ranking_sql(key) + f" LIMIT {k}"
 
 
 def count_jobs_page(spark: SparkSession, folder: str) -> DataFrame:
-    """The five companies with most clean postings."""
-    return pages.count_jobs_page(read_postings(spark, folder)).rows
+    """The five companies with most clean postings; their number is written beside them."""
+    return _published(pages.count_jobs_page(read_postings(spark, folder)), spark, "count_jobs_page")
 
 
 def job_title_page(spark: SparkSession, folder: str) -> DataFrame:
-    """The five titles with most clean postings."""
-    return pages.job_title_page(read_postings(spark, folder)).rows
+    """The five titles with most clean postings; their number is written beside them."""
+    return _published(pages.job_title_page(read_postings(spark, folder)), spark, "job_title_page")
 
 
 def areas_page(spark: SparkSession, folder: str) -> DataFrame:
-    """The five locations with most clean postings."""
-    return pages.areas_page(read_postings(spark, folder)).rows
+    """The five locations with most clean postings; their number is written beside them."""
+    return _published(pages.areas_page(read_postings(spark, folder)), spark, "areas_page")
 
 
 def title_bar_chart(spark: SparkSession, folder: str) -> DataFrame:
@@ -424,7 +430,7 @@ SKILL_WORD_COUNTS_SQL = f"{WITH_WORDS} SELECT word, count(*) AS n FROM words GRO
 
 def skills_page(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most frequent lower-cased skill words."""
-    return pages.skills_page(read_postings(spark, folder)).rows
+    return _published(pages.skills_page(read_postings(spark, folder)), spark, "skills_page")
 
 
 SKILLS_PAGE_SQL = SKILL_WORD_COUNTS_SQL + " LIMIT 10"
@@ -570,7 +576,7 @@ def years_experience(spark: SparkSession, folder: str) -> DataFrame:
 
 def experience_page(spark: SparkSession, folder: str) -> DataFrame:
     """Clean postings with YearsExp as integer minimum years (page rows)."""
-    return pages.experience_page(read_postings(spark, folder)).rows
+    return _published(pages.experience_page(read_postings(spark, folder)), spark, "experience_page")
 
 
 YEARS_EXPERIENCE_SQL = f"{WITH_CLEAN} SELECT * REPLACE ({MIN_YEARS_SQL} AS YearsExp) FROM clean"
@@ -626,12 +632,12 @@ SELECT min_years, skill, count(*) AS n FROM (
 
 def show_data_page(spark: SparkSession, folder: str) -> DataFrame:
     """Any ten raw rows with cells cut to ten characters."""
-    return pages.show_data_page(read_postings(spark, folder)).rows
+    return _published(pages.show_data_page(read_postings(spark, folder)), spark, "show_data_page")
 
 
 def show_structure_page(spark: SparkSession, folder: str) -> DataFrame:
     """Per raw column: count, mean, stddev, min and max."""
-    return pages.show_structure_page(read_postings(spark, folder)).rows
+    return _published(pages.show_structure_page(read_postings(spark, folder)), spark, "show_structure_page")
 
 
 SHOW_STRUCTURE_PAGE_SQL = DESCRIBE_STATS_SQL
@@ -646,12 +652,11 @@ def show_summary_page(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The report's final section: every skill phrase by occurrences.
-
-    The returned DataFrame plans its own cleaning; :class:`BatchReport` runs
-    every section over one checkpointed cleaned table.
-    """
-    return BatchReport(read_postings(spark, folder), materialize=None).skill_ranking()
+    """Writes every section of the report to a new job folder, from one cleaned
+    table, and returns the final one: every skill phrase by occurrences."""
+    path = fresh_job_folder(spark, "batch_report")
+    BatchReport(read_postings(spark, folder)).write(path)
+    return frequency.ranked(spark.read.parquet(f"{path}/skills"), "skill")
 
 
 BATCH_REPORT_SQL = RANKED_SKILLS_SQL

@@ -13,7 +13,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobscope.operators.cleaning import clean_counts, clean_rows
+from jobscope.operators.cleaning import clean_rows
+from jobscope.operators.profiling import row_count
 from jobscope.session import job_folder
 from jobscope.sources.tables import read_postings
 from jobscope.files import child_names, path_exists
@@ -61,10 +62,13 @@ def publish_clean_rows(raw: DataFrame, table: str) -> DataFrame:
 
 def publish_clean_postings(spark: SparkSession, folder: str) -> DataFrame:
     """Clean postings of ``folder`` published under the shared checkpoint
-    folder as ``jobscope/clean_postings`` and read back."""
-    return publish_clean_rows(read_postings(spark, folder), job_folder(spark, "clean_postings"))
+    folder as ``jobscope/clean_postings`` and read back.
 
-
-def publish_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Row counts before and after cleaning, reported with the publication."""
-    return clean_counts(read_postings(spark, folder))
+    The row counts before and after are published beside them, as
+    ``jobscope/clean_postings_counts``.
+    """
+    raw = read_postings(spark, folder)
+    clean = publish_clean_rows(raw, job_folder(spark, "clean_postings"))
+    before = row_count(raw).withColumnRenamed("n", "rows_before")
+    publish(before.select("rows_before", row_count(clean).scalar().alias("rows_after")), job_folder(spark, "clean_postings_counts"))
+    return clean

@@ -13,9 +13,9 @@ import posixpath
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from jobscope.operators.cleaning import clean_counts, clean_rows
+from jobscope.operators.cleaning import clean_rows
 from jobscope.operators.frequency import ranked, top_k, value_counts, with_share_of_rows
-from jobscope.operators.profiling import describe_stats, preview_rows, schema_report
+from jobscope.operators.profiling import describe_stats, preview_rows, row_count, schema_report
 from jobscope.operators.skills import skill_phrase_counts
 from jobscope.session import use_checkpoint_root
 
@@ -52,7 +52,8 @@ class BatchReport:
         return describe_stats(self.raw)
 
     def counts(self) -> DataFrame:
-        return clean_counts(self.raw)
+        before = row_count(self.raw).withColumnRenamed("n", "rows_before")
+        return before.select("rows_before", row_count(self.clean).scalar().alias("rows_after"))
 
     def ranking(self, key: str) -> DataFrame:
         return ranked(value_counts(self.clean, key), key)

@@ -149,43 +149,49 @@ def _feed(spark: SparkSession, folder: str) -> DataFrame:
     return read_feed_stream(spark, table_path(folder, FEED))
 
 
-def _run(job_factory, spark: SparkSession, folder: str, name: str) -> DataFrame:
-    job = job_factory(_feed(spark, folder), fresh_job_folder(spark, name))
+def _run(job_factory, spark: SparkSession, folder: str, name: str, state: str | None) -> DataFrame:
+    """Runs a job over what is available and returns its table.
+
+    ``state`` is the folder that keeps its progress: a later run with the same
+    one goes on where the last run stopped, finished or not.  Without it the
+    job starts anew in a folder of its own.
+    """
+    job = job_factory(_feed(spark, folder), posixpath.join(state, name) if state else fresh_job_folder(spark, name))
     job.run_available()
     return job.result()
 
 
-def stream_jobs_per_company(spark: SparkSession, folder: str) -> DataFrame:
+def stream_jobs_per_company(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Company ranking of clean feed postings (Company, n), as maintained by
     the stream after every available batch is read."""
-    return _run(jobs_per_company_job, spark, folder, "stream_jobs_per_company")
+    return _run(jobs_per_company_job, spark, folder, "stream_jobs_per_company", state)
 
 
-def stream_skill_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_skill_word_counts(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Skill word counts over clean feed postings (word, n), as maintained by
     the stream."""
-    return _run(skill_word_counts_job, spark, folder, "stream_skill_word_counts")
+    return _run(skill_word_counts_job, spark, folder, "stream_skill_word_counts", state)
 
 
-def stream_clean_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_clean_counts(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Delivered feed rows and clean feed postings, as two running counts."""
-    before = _run(delivered_rows_job, spark, folder, "stream_delivered_rows")
-    after = _run(clean_rows_job, spark, folder, "stream_clean_feed_rows")
+    before = _run(delivered_rows_job, spark, folder, "stream_delivered_rows", state)
+    after = _run(clean_rows_job, spark, folder, "stream_clean_feed_rows", state)
     total = F.coalesce(before.agg(F.max("rows_before")).scalar(), F.lit(0)).cast("bigint")
     clean = F.coalesce(after.agg(F.max("rows_after")).scalar(), F.lit(0)).cast("bigint")
     return spark.range(1).select(total.alias("rows_before"), clean.alias("rows_after"))
 
 
-def current_postings(spark: SparkSession, folder: str) -> DataFrame:
+def current_postings(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """The latest version of each posting, merged batch by batch."""
-    summaries = _run(current_postings_job, spark, folder, "current_postings")
+    summaries = _run(current_postings_job, spark, folder, "current_postings", state)
     return feed_ops.current_postings(summaries)
 
 
-def daily_scraped_postings(spark: SparkSession, folder: str) -> DataFrame:
+def daily_scraped_postings(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Per UTC day of scraping: distinct postings and rows not delivered late,
     and late rows."""
-    days = _run(posting_days_job, spark, folder, "daily_scraped_postings")
+    days = _run(posting_days_job, spark, folder, "daily_scraped_postings", state)
     return feed_ops.daily_postings(days)
 
 
