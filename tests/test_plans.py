@@ -29,7 +29,7 @@ def test_top_per_group_limits_before_shuffle(spark):
 
 @pytest.mark.parametrize(
     "job",
-    [postings.skill_word_counts, postings.skill_pair_counts, postings.experience_page,
+    [postings.skill_word_counts, postings.skill_pair_counts, postings.years_experience,
      postings.summary_stats, postings.explode_phrases, postings.column_profile],
 )
 def test_no_python_in_plans(spark, job):
