@@ -1,15 +1,14 @@
 """Benchmark decontamination: find benchmark items inside documents.
 
 A passage leaks an item if it holds at least 80 % of the item's five-word
-shingles by weight.  The search goes from cheap to exact:
+shingles by weight.  The search has two steps:
 
 1. Windows as long as the item are laid where a document shares a shingle
    with it, so that both start at the same word.  A leaking passage always
    shares one.
-2. Each window's 64-bit SimHash is cut into one block more than the bits in
-   which it may differ from the item's.  Fingerprints within that radius
-   agree in a whole block, so an equality join on blocks finds them all.
-3. The weighted shingles of the remaining pairs are compared exactly.
+2. The weighted shingles of every window and its item are compared exactly.
+   No fingerprint sorts windows out first: it would cost more than the
+   comparison and miss some leaks.
 """
 
 from __future__ import annotations
@@ -22,9 +21,8 @@ from jobscope.sources.tables import read_table
 
 SHINGLE = 5
 SIMILARITY = 0.8
-#: Bits in which a window's fingerprint may differ from its item's.
-RADIUS = 15
-BITS = 64
+#: Items with their shingles that every executor can hold.
+BROADCAST_ITEMS = 100_000
 
 
 def _words(text: str) -> Column:
@@ -41,28 +39,11 @@ def _shingles(words: Column) -> Column:
     return F.when(last >= 0, F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), lambda at: _shingle(words, at)))
 
 
-def _with_fingerprints(df: DataFrame, keys: list[str], words: str) -> DataFrame:
-    """SimHash of each row's ``words``, cut into blocks: one row per block."""
-    bit_sums = [F.sum(F.shiftrightunsigned("hash", i).bitwiseAND(F.lit(1)) * 2 - 1).alias(f"bit_{i}") for i in range(BITS)]
-    sums = df.select(*keys, F.explode(words).alias("word")).select(*keys, F.xxhash64("word").alias("hash")).groupBy(*keys).agg(*bit_sums)
-    width = BITS // (RADIUS + 1)
-
-    def bits(some: range) -> Column:
-        return sum((F.when(F.col(f"bit_{i}") > 0, F.lit(1 << n)).otherwise(0) for n, i in enumerate(some)), F.lit(0))
-
-    blocks = [bits(range(at, at + width if b < RADIUS else BITS)) for b, at in enumerate(range(0, (RADIUS + 1) * width, width))]
-    return sums.select(*keys, F.array(*blocks).alias("blocks"))
-
-
 def _identity(key: str, text: str) -> Column:
     """Tells rows apart that share a key but not their text."""
     return F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("copy"))
 
 
-def _distance(a: str, b: str) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
-
-
 def find_leaks(
     documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text"
 ) -> DataFrame:
@@ -85,7 +66,7 @@ def find_leaks(
         F.collect_list(F.struct("shingle", (1 / F.col("items")).alias("weight"))).alias("item_shingles"),
         F.sum(1 / F.col("items")).alias("item_weight"),
     )
-    known = _with_fingerprints(items, ["item"], "item_words").withColumnRenamed("blocks", "item_blocks").join(weighted, "item")
+    known = computed(weighted, BROADCAST_ITEMS)
 
     words = documents.select(_identity(key, text).alias("doc"), _words(text).alias("words"))
     words = words.where(F.size("words") >= SHINGLE).where("doc.id is not null")
@@ -95,15 +76,10 @@ def find_leaks(
     windows = hits.select("doc", "item", start.alias("start"), F.slice("words", start + 1, F.col("length")).alias("window"))
     # All the shingles that a passage shares with an item lay the same window.
     windows = windows.groupBy("doc", "item", "start").agg(F.first("window").alias("window"))
-    windows = computed(windows, most=0)
-
-    marked = _with_fingerprints(windows, ["doc", "item", "start"], "window")
-    blocks = marked.select("*", F.posexplode("blocks").alias("place", "block"))
-    item_blocks = known.select("item", "item_blocks", F.posexplode("item_blocks").alias("place", "block"))
-    near = blocks.join(item_blocks, ["item", "place", "block"]).where(_distance("blocks", "item_blocks") <= RADIUS).select("doc", "item", "start").distinct()
+    # Written out, so that a window's shingles are hashed once and not for each of the item's.
+    windows = computed(windows.select("doc", "item", "start", _shingles(F.col("window")).alias("window_shingles")), most=0)
 
-    pairs = near.join(windows, ["doc", "item", "start"]).join(known.select("item", "item_shingles", "item_weight"), "item")
-    pairs = pairs.withColumn("window_shingles", _shingles(F.col("window")))
+    pairs = windows.join(known, "item")
     common = F.aggregate("item_shingles", F.lit(0.0), lambda total, s: total + F.when(F.array_contains("window_shingles", s["shingle"]), s["weight"]).otherwise(0.0))
     similar = pairs.select("doc", "item", "start", (common / F.col("item_weight")).alias("similarity")).where(F.col("similarity") >= SIMILARITY)
     best = similar.groupBy("doc.id", F.col("item.id").alias("item")).agg(F.max(F.struct("similarity", (-F.col("start")).alias("back"))).alias("best"))

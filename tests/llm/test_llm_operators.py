@@ -113,6 +113,17 @@ def test_leaks_are_found_and_clean_texts_left(spark):
     assert decontamination.find_leaks(twice, again.limit(0)).count() == 0
 
 
+def test_leaks_without_their_beginning_are_found(spark):
+    rng = random.Random(8)
+    stock = [f"stock{i}" for i in range(20)]
+    items = [[f"item{n}word{i}" for i in range(54)] for n in range(60)] + [[*stock, *(f"item{n}word{i}" for i in range(24))] for n in range(60, 100)]
+    # The first group keeps 40 of 50 shingles, the second all but the phrase that its items repeat.
+    texts = [" ".join([*(f"other{rng.randrange(10**6)}" for _ in range(30)), *item[10 if n < 60 else 20 :]]) for n, item in enumerate(items)]
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in enumerate(items)], "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs(spark, texts), benchmark).collect()}
+    assert found == {(n, n) for n in range(len(items))}
+
+
 def test_disguised_personal_data(spark):
     texts = [
         *ODD,
