@@ -8,12 +8,15 @@ The log-posterior of a language is the sum of
 - the host's prior, smoothed towards its parent domain's and that towards the
   whole corpus's, from grouped counts over all rows.
 
-Text outweighs the rest as it gets longer.  A text that no language explains
-better than a model of random bytes is ``und`` (undetermined).
+Text outweighs the rest as it gets longer.  A text is ``und`` (undetermined)
+if all this evidence together speaks for random bytes rather than for any
+language.  Digits and long hexadecimal runs say nothing about the language
+and are left out of the text.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -40,6 +43,10 @@ DECLARED_RIGHT = 0.9
 PRIOR_ROWS = 20.0
 UNDETERMINED = "und"
 
+# Numbers, keys and digests, with the space before them.
+_NO_PROSE = re.compile(r"\s?(?:[0-9A-Fa-f]{16,}|\d+)")
+_LETTER = re.compile(r"[^\W\d_]")
+
 
 def _cells(data: np.ndarray) -> np.ndarray:
     """The cell of each byte trigram of lower-cased text."""
@@ -49,7 +56,9 @@ def _cells(data: np.ndarray) -> np.ndarray:
 
 
 def _bytes_of(text: str | None) -> np.ndarray:
-    return np.frombuffer(f" {text} ".encode("utf-8", "surrogatepass") if text else b"", np.uint8)
+    """The bytes that tell the language; none if no letters are left."""
+    prose = _NO_PROSE.sub("", text or "")
+    return np.frombuffer(f" {prose} ".encode("utf-8", "surrogatepass") if _LETTER.search(prose) else b"", np.uint8)
 
 
 @dataclass(frozen=True)
@@ -59,10 +68,11 @@ class TextModel:
     languages: tuple[str, ...]
     weights: np.ndarray  # a row per cell, a column per language
 
-    def score(self, text: str | None) -> np.ndarray:
+    def score(self, text: str | None) -> np.ndarray | None:
+        """One log-likelihood ratio per language; None for a text without letters."""
         data = _bytes_of(text)
-        if len(data) < 3:
-            return np.zeros(len(self.languages), np.float64)
+        if not len(data):
+            return None
         total = np.zeros(len(self.languages), np.float64)
         for at in range(0, len(data) - 2, 1 << 20):  # bounded memory for very long texts
             total += self.weights[_cells(data[at : at + (1 << 20) + 2])].sum(axis=0, dtype=np.float64)
@@ -113,6 +123,7 @@ def _shares(counts: DataFrame, by: str, languages: tuple[str, ...], parent: Colu
 def host_priors(df: DataFrame, host: str, language: str, languages: tuple[str, ...]) -> DataFrame:
     """``host`` and ``prior``, an array of log-probabilities, one per language.
 
+    ``lift`` says how far they lie above the languages' shares of the whole table.
     Hosts are smoothed towards their suffix (what follows the last dot) and
     suffixes towards the whole table.  Counts are pre-aggregated in each task.
     """
@@ -128,7 +139,8 @@ def host_priors(df: DataFrame, host: str, language: str, languages: tuple[str, .
     root = F.array(*[F.lit(((c or 0) + 1) / total) for c in whole])
     suffixes = suffixes.select("suffix", _shares(suffixes, "suffix", languages, root).alias("parent"))
     joined = hosts.join(suffixes, "suffix")
-    return joined.select("host", F.transform(_shares(joined, "host", languages, F.col("parent")), lambda p: F.log(p)).alias("prior"))
+    priors = joined.select("host", F.transform(_shares(joined, "host", languages, F.col("parent")), lambda p: F.log(p)).alias("prior"))
+    return priors.withColumn("lift", F.zip_with("prior", root, lambda p, share: p - F.log(share)))
 
 
 def identify_languages(
@@ -143,9 +155,14 @@ def identify_languages(
     ``declared`` names a column with the markup's language (``en-GB`` counts
     as ``en``), ``address`` one with a URL or host.  Either may be absent or
     null and then says nothing.  ``text_evidence`` is the best language's
-    log-likelihood ratio against random bytes; texts without letters or with
-    none of the model's languages, nulls and empty texts included, are
-    ``und`` with confidence 0.  Columns of these three names are replaced.
+    log-likelihood ratio against random bytes, from the text alone.
+
+    A language is possible if text, declaration and host together make it
+    likelier than random bytes; the host counts by how much more common the
+    language is there than elsewhere, so that rare languages aren't ruled out.
+    Texts without a possible language or without letters, nulls and empty
+    texts included, are ``und`` with confidence 0.  Columns of these three
+    names are replaced.
     """
     languages = model.languages
     shared = df.sparkSession.sparkContext.broadcast(model)
@@ -161,28 +178,36 @@ def identify_languages(
     columns = df.columns
     flat = F.array(*[F.lit(0.0)] * len(languages))
     stated = F.lower(F.regexp_extract(F.col(declared), "^[A-Za-z]+", 0)) if declared else F.lit(None).cast("string")
-    wrong = np.log((1 - DECLARED_RIGHT) / max(1, len(languages) - 1))
-    known = F.array(*[F.when(stated == lang, float(np.log(DECLARED_RIGHT))).otherwise(float(wrong)) for lang in languages])
+    # Against a declaration by chance: any of the languages, or another one.
+    chance = 1 / (len(languages) + 1)
+    right, wrong = np.log(DECLARED_RIGHT / chance), np.log((1 - DECLARED_RIGHT) / max(1, len(languages) - 1) / chance)
+    known = F.array(*[F.when(stated == lang, float(right)).otherwise(float(wrong)) for lang in languages])
     evidence = F.when(stated.isin(*languages), known).otherwise(flat)
     if address:
         df = df.withColumn("__host", F.coalesce(address_host(F.col(address)), F.lit("")))
         counted = df.select("__host", stated.alias("__stated"))
-        priors = host_priors(counted, "__host", "__stated", languages).select(F.col("host").alias("__host"), F.col("prior").alias("__prior"))
+        priors = host_priors(counted, "__host", "__stated", languages).select(F.col("host").alias("__host"), F.col("prior").alias("__prior"), F.col("lift").alias("__lift"))
         df = df.join(computed(priors), "__host", "left")
     else:
-        df = df.withColumn("__prior", flat)
+        df = df.withColumns({"__prior": flat, "__lift": flat})
     scored = df.withColumn("__text", text_scores(F.col(text))).withColumn("__other", evidence)
-    total = F.transform(F.arrays_zip("__text", "__prior", "__other"), lambda e: e["__text"] + e["__prior"] + e["__other"])
-    scored = scored.withColumn("__all", total).withColumn("__best", F.array_max("__all")).withColumn("__text_best", F.array_max("__text"))
-    found = F.col("__text_best") > 0
-    names = F.array(*[F.lit(lang) for lang in languages])
-    best = F.element_at(names, F.array_position("__all", F.col("__best")).cast("int"))
-    share = 1 / F.aggregate("__all", F.lit(0.0), lambda acc, x: acc + F.exp(x - F.col("__best")))
+    names = F.array(*[F.lit(lang) for lang in languages]).cast("array<string>")
+    fused = F.transform(
+        F.arrays_zip("__text", "__prior", "__lift", "__other", names.alias("__name")),
+        lambda e: F.struct(
+            (e["__text"] + e["__other"] + e["__prior"]).alias("score"),
+            e["__name"].alias("name"),
+            (e["__text"] + e["__other"] + e["__lift"] > 0).alias("possible"),
+        ),
+    )
+    scored = scored.withColumn("__all", fused).withColumn("__best", F.array_max(F.filter("__all", lambda e: e["possible"])))
+    found = F.col("__best").isNotNull()
+    share = 1 / F.aggregate("__all", F.lit(0.0), lambda acc, e: acc + F.exp(e["score"] - F.col("__best.score")))
     return scored.select(
         *columns,
-        F.when(found, best).otherwise(UNDETERMINED).alias("language"),
+        F.when(found, F.col("__best.name")).otherwise(UNDETERMINED).alias("language"),
         F.when(found, share).otherwise(0.0).alias("confidence"),
-        F.coalesce("__text_best", F.lit(0.0)).alias("text_evidence"),
+        F.coalesce(F.array_max("__text"), F.lit(0.0)).alias("text_evidence"),
     )
 
 

@@ -188,6 +188,30 @@ def test_languages_on_held_out_texts(spark):
     assert kept.columns == clashing.columns and kept.count() == 200 and {r.language for r in kept.collect()} == {"y"}
 
 
+def test_all_evidence_tells_languages_from_random_text(spark):
+    words = {"en": "the of and to that with this from have was".split(), "de": "der die und das nicht mit ist von auf eine".split()}
+    rng = random.Random(9)
+    rows = [(i, " ".join(rng.choice(words[lang]) for _ in range(12)), lang, "host") for i, lang in enumerate(["en", "de"] * 100)]
+    # Made-up card number and key around a little prose.
+    rows.append((200, "4111111111111111 with 5500005555555559 token = \"0123456789abcdef0123456789abcdef01234567\" that was this", "en", "host"))
+    rows += [(201, "4111 1111 1111 1111", "en", "host"), (202, "qxzjkvqqxjz " * 20, "en", "host")]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    model = language_id.fit_text_model(table.where("doc_id < 200"))
+    found = {r.doc_id: r.language for r in language_id.identify_languages(table, model, declared="lang", address="source").collect()}
+    assert [found[i] for i in (200, 201, 202)] == ["en", "und", "und"]
+    assert all(found[r[0]] == r[2] for r in rows[:200])
+
+    # The text alone speaks slightly against every language: what is declared decides, or the host.
+    unsure = language_id.TextModel(("de", "en"), model.weights * 0 - 0.1)
+    short = spark.createDataFrame([(1, "oh", "en"), (2, "oh", None)], "doc_id bigint, text string, lang string")
+    found = {r.doc_id: r.language for r in language_id.identify_languages(short, unsure, declared="lang").collect()}
+    assert found == {1: "en", 2: "und"}
+    hosts = [(i, "oh", lang, host) for i, (lang, host) in enumerate([("en", "a.example"), ("de", "b.example")] * 100 + [(None, "b.example")])]
+    hosts = spark.createDataFrame(hosts, "doc_id bigint, text string, lang string, source string")
+    found = {r.doc_id: r.language for r in language_id.identify_languages(hosts, unsure, declared="lang", address="source").collect()}
+    assert found[200] == "de"
+
+
 def test_fingerprints(spark):
     rng = random.Random(7)
     text = " ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(2000))
