@@ -31,7 +31,7 @@ from jobscope.llm.arrow import free_memory
 from jobscope.llm.joins import computed
 from jobscope.sources.tables import read_table
 
-#: Labelled texts that the text model is fitted on, if there are as many.
+#: Labelled texts of each language that the text model is fitted on, if there are as many.
 TRAINING_TEXTS = 20_000
 #: Hashed byte trigrams are counted in this many cells.
 CELLS = 1 << 16
@@ -80,13 +80,16 @@ class TextModel:
 
 
 def fit_text_model(df: DataFrame, text: str = "text", language: str = "lang", most: int = TRAINING_TEXTS) -> TextModel:
-    """Fits the text model on a random sample of about ``most`` labelled texts.
+    """Fits the text model on a random sample of about ``most`` texts of each language.
 
+    A language with fewer texts is fitted on all of them, so that the model
+    knows every labelled language however large the table is.
     Each task sums up its texts, so that a few tables of counts per language
     travel, whatever the texts' lengths.
     """
     labelled = df.select(F.col(text).alias("text"), F.col(language).alias("lang")).where("text is not null and lang is not null")
-    chosen = labelled.sample(min(1.0, most / max(1, labelled.count())), seed=7)
+    counts = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    chosen = labelled.sampleBy("lang", {lang: min(1.0, most / n) for lang, n in counts.items()}, seed=7) if counts else labelled
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables: dict[str, np.ndarray] = {}

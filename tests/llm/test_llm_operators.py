@@ -212,6 +212,15 @@ def test_all_evidence_tells_languages_from_random_text(spark):
     assert found[200] == "de"
 
 
+def test_rare_languages_stay_in_the_model(spark):
+    rows = [(i, "the of and to that with this from", "en") for i in range(2000)] + [(2000, "και το να είναι με την από", "el")]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    model = language_id.fit_text_model(table, most=20)
+    assert model.languages == ("el", "en")
+    found = language_id.identify_languages(table.where("doc_id >= 1999"), model, declared="lang").collect()
+    assert all(r.language == r.lang for r in found)
+
+
 def test_fingerprints(spark):
     rng = random.Random(7)
     text = " ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(2000))
