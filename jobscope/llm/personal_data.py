@@ -114,6 +114,7 @@ _DIGIT_OR_PLUS = re.compile(rf"plus[ -]+|{_DIGIT}|[0-9]+", re.I)
 _NAME = r"[A-Za-z0-9_%+-]"
 _DOT = r"(?: ?[\[({] ?(?:dot|\.) ?[\])}] ?| dot )"
 _AT = r"(?: ?[\[({] ?(?:at|@) ?[\])}] ?| at |@)"
+_DOT_IN_NUMBER = re.compile(rf"(?<=[0-9]){_DOT}(?=[0-9])", re.I)
 # The name before the sign is read leftwards later, so that this stays linear.
 _AT_DOT = re.compile(rf"(?<={_NAME}){_AT}(?=[A-Za-z0-9-]{{1,63}}(?:{_DOT}|\.)[A-Za-z0-9])", re.I)
 _DOTS = re.compile(rf"({_DOT}|\.)[A-Za-z0-9-]{{1,63}}", re.I)
@@ -163,6 +164,12 @@ def _disguised_addresses(text: str) -> Iterator[Rewrite]:
         done = at
 
 
+def _disguised_number_dots(text: str) -> Iterator[Rewrite]:
+    """Rewrites "10[.]0 dot 0(dot)5"."""
+    for dot in _DOT_IN_NUMBER.finditer(text):
+        yield dot.start(), dot.end(), "."
+
+
 def _apply(text: str, origin: Sequence[int] | range, rewrites: Iterator[Rewrite]) -> tuple[str, Sequence[int] | range]:
     """The text after the rewrites, and each character's place in the source.
 
@@ -194,17 +201,26 @@ def disguised_spans(text: str) -> list[Span]:
     folded = text if text.isascii() else text.translate(_folds)
     normal, origin = _apply(folded, range(len(text) + 1), _spelled_numbers(folded))
     normal, origin = _apply(normal, origin, _disguised_addresses(normal))
+    normal, origin = _apply(normal, origin, _disguised_number_dots(normal))
     if normal == text:
         return []
     return [Span(origin[s.start], s.kind, _ends(normal, origin, s.end, text)) for s in plain_spans(normal)]
 
 
 def find_spans(text: str) -> tuple[list[Span], list[Span]]:
-    """Plain spans, and all spans: the plain ones and disguised ones beside them."""
+    """Plain spans, and all spans: the plain ones and disguised ones that reach beyond them.
+
+    A plain span may be only a fragment of a disguised identifier; then both
+    are listed.
+    """
     plain = plain_spans(text)
     added = []
+    reached, at = [0] * len(KINDS), 0
     for span in disguised_spans(text):
-        if not any(p.start < span.end and span.start < p.end and p.kind == span.kind for p in plain):
+        while at < len(plain) and plain[at].start <= span.start:
+            reached[plain[at].kind] = max(reached[plain[at].kind], plain[at].end)
+            at += 1
+        if span.end > reached[span.kind]:
             added.append(span)
     return plain, sorted({*plain, *added})
 

@@ -145,6 +145,21 @@ def test_disguised_personal_data(spark):
     assert masked[n + 2] == "mail <email> now" and masked[0] is None and masked[n + 4] == texts[n + 4]
 
 
+def test_partly_disguised_personal_data(spark):
+    # Made-up addresses; the first has a Cyrillic letter in its name.
+    disguised = ["j\u043ehn.smith@example.com", "jo@mail.example dot org", "10[.]0[.]0[.]5", "10 dot 0 dot 0 dot 5", "10.0(dot)0.5"]
+    plain = ["hn.smith@example.com", "jo@mail.example", None, None, None]
+    texts = [f"see {d}, then go" for d in disguised] + ["see jo@mail.example.org\u2019s page, 3 dot 5 and 10.0.0.5"]
+    spans = {r.doc_id: r for r in personal_data.personal_data_spans(docs(spark, texts)).collect()}
+    for i, (whole, part) in enumerate(zip(disguised, plain)):
+        listed = lambda column: [texts[i][int(a) : int(b)] for _, a, b in (s.split(":") for s in column.split(",") if s)]
+        assert listed(spans[i].plain_spans) == ([part] if part else [])
+        assert sorted(listed(spans[i].spans)) == sorted({whole, part} - {None})
+    assert spans[5].spans == spans[5].plain_spans and spans[5].spans.count(":") == 4
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(docs(spark, texts)).collect()}
+    assert [masked[i] for i in range(5)] == ["see <email>, then go"] * 2 + ["see <ip>, then go"] * 3
+
+
 def test_url_rules_and_models(spark):
     urls = [None, "", "nourl", "https://Sub.Good.org/a?b", "https://x.example.org/es/1", "http://notorg/"]
     urls += [f"https://site.org/news/{i}" for i in range(60)] + [f"https://shop.com/de/casino-{i}" for i in range(60)]
