@@ -4,7 +4,7 @@ Two texts link if their shingle sets have a Jaccard similarity of 0.8 or
 more.  The job finds the groups that links connect, without ever listing the
 pairs inside a group:
 
-1. Texts with equal sets are one node.
+1. Texts with equal sets are one node, named by the set's digest.
 2. A node most of whose shingles occur nowhere else can link with nothing and
    is left out.  Only a fixed part of the hash space has to be counted.
 3. The others are indexed under signatures of their prefix: a rare shingle
@@ -60,22 +60,18 @@ def linked(a: np.ndarray, b: np.ndarray) -> bool:
     return common > 0 and 100 * common >= 80 * (len(both) - common)
 
 
-def describe_sets(df: DataFrame, key: str, text: str) -> DataFrame:
-    """``key``, ``n_shingles`` and a 128-bit ``digest`` of each text's set (null if empty).
-
-    ``number`` is a short form of the digest for :func:`possible_partners`.
-    """
+def describe_sets(df: DataFrame, keep: list[str], text: str) -> DataFrame:
+    """The ``keep`` columns, ``n_shingles`` and the ``number`` that names each text's set (null if empty)."""
 
     def start():
         def compute(texts: pa.Array) -> list[pa.Array]:
             sets = list(shingle_sets(texts.to_pylist()))
-            digests = [_digest(s) if len(s) else None for s in sets]
-            return [pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary()), pa.array([d and _number(d) for d in digests], pa.int64())]
+            return [pa.array([len(s) for s in sets], pa.int64()), pa.array([_number(_digest(s)) if len(s) else None for s in sets], pa.int64())]
 
         return compute
 
-    fields = [T.StructField("n_shingles", T.LongType()), T.StructField("digest", T.BinaryType()), T.StructField("number", T.LongType())]
-    return map_column(df, text, [key], fields, start)
+    fields = [T.StructField("n_shingles", T.LongType()), T.StructField("number", T.LongType())]
+    return map_column(df, text, keep, fields, start)
 
 
 def _digest(s: np.ndarray) -> bytes:
@@ -234,18 +230,18 @@ def frequent_shingles(sets: DataFrame) -> np.ndarray:
 
 
 def signature_rows(sets: DataFrame) -> DataFrame:
-    """``node``, ``size``, ``shared`` and each ``signature`` that another node has as well."""
+    """``node``, ``key``, ``size``, ``shared`` and each ``signature`` that another node has as well."""
     shared = sets.sparkSession.sparkContext.broadcast(frequent_shingles(sets))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for node, value, common in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+            for node, key, value, common in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), batch.column(3).to_pylist()):
                 s = np.frombuffer(value.as_py(), np.uint64)
                 found = signatures(s, shared.value).view(np.int64)
-                columns = [*(np.full(len(found), x, np.int64) for x in (node, len(s), common)), found]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["node", "size", "shared", "signature"])
+                columns = [*(np.full(len(found), x, np.int64) for x in (node, key, len(s), common)), found]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["node", "key", "size", "shared", "signature"])
 
-    rows = sets.select("node", "shingles", "shared").mapInArrow(emit, "node bigint, size bigint, shared bigint, signature bigint").checkpoint()
+    rows = sets.select("node", "key", "shingles", "shared").mapInArrow(emit, "node bigint, key bigint, size bigint, shared bigint, signature bigint").checkpoint()
     several = rows.groupBy("signature").agg(F.count("*").alias("n")).where("n > 1").select("signature")
     return rows.join(several, "signature").checkpoint()
 
@@ -290,7 +286,7 @@ def connected(labels: DataFrame, links: DataFrame) -> DataFrame:
 def _open_signatures(rows: DataFrame, labels: DataFrame, order: int) -> tuple[DataFrame, DataFrame]:
     """Signature rows with labels, and a leader for each signature with several labels."""
     labelled = rows.join(labels, "node")
-    rank = F.col("node") if order == 0 else F.xxhash64("node", F.lit(order))
+    rank = F.col("key") if order == 0 else F.xxhash64("node", F.lit(order))
     leader = F.min(F.struct(rank.alias("rank"), "node", "size", "shared", "label")).alias("leader")
     leaders = labelled.groupBy("signature").agg(leader, (F.min("label") != F.max("label")).alias("open"))
     return labelled, leaders.where("open").select("signature", "leader")
@@ -366,8 +362,9 @@ def _open_pairs(rows: DataFrame) -> DataFrame:
 def link_nodes(sets: DataFrame, leader_rounds: int = 2) -> DataFrame:
     """``node`` and ``label``, the smallest node that links reach.
 
-    ``sets`` has ``node`` (an integer), ``shingles`` (its sorted hashes) and
-    ``shared``, no fewer than occur in other sets.
+    ``sets`` has ``node`` (an integer), ``key`` (small for likely originals,
+    which lead first), ``shingles`` (its sorted hashes) and ``shared``, no
+    fewer than occur in other sets.
     """
     rows = signature_rows(sets)
     labels = sets.select("node", F.col("node").alias("label"))
@@ -382,43 +379,66 @@ def link_nodes(sets: DataFrame, leader_rounds: int = 2) -> DataFrame:
     return connected(labels, verified(pairs, sets))
 
 
-def link_components(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per text: ``key``, ``n_shingles`` and ``component_id``.
+def _first_of_component(df: DataFrame, key: str, text: str) -> DataFrame:
+    """``key``, ``copy``, ``n_shingles`` and ``first`` of each row.
 
-    ``key`` is an integer column.  ``component_id`` is the smallest key that
-    links reach, the row's own included.  Null and empty texts and those of
-    white space have no shingles and link with nothing, not even each other.
+    ``copy`` tells texts with one key apart.  ``first`` holds the smallest key
+    that links reach and its copy; null for texts without shingles.
     """
     use_checkpoint_root(df.sparkSession)
-    df = df.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    rows = describe_sets(df, "key", "text").checkpoint()
+    df = df.select(F.col(key).cast("long").alias("key"), F.xxhash64(text).alias("copy"), F.col(text).alias("text"))
+    rows = describe_sets(df, ["key", "copy"], "text").checkpoint()
     total = rows.agg(F.sum("n_shingles")).first()[0] or 0
-    firsts = rows.where("digest is not null and key is not null").groupBy("digest", "number").agg(F.min("key").alias("node"))
+    firsts = rows.where("number is not null and key is not null").groupBy("number").agg(F.min(F.struct("key", "copy")).alias("first"))
     partners = computed(possible_partners(df.select("text"), total, COUNTED))
-    chosen = computed(firsts.join(partners, "number").select(F.col("node").alias("key")))
+    chosen = computed(firsts.join(partners, "number").select("first.key", "first.copy", F.col("number").alias("node")))
 
     def start():
         return lambda texts: [pa.array([s.tobytes() for s in shingle_sets(texts.to_pylist())], pa.binary())]
 
-    chosen_texts = df.join(chosen, "key", "left_semi")
-    sets = map_column(chosen_texts, "text", ["key"], [T.StructField("shingles", T.BinaryType())], start)
-    sets = sets.withColumnRenamed("key", "node").checkpoint()
+    chosen_texts = df.join(chosen, ["key", "copy"])
+    sets = map_column(chosen_texts, "text", ["node", "key"], [T.StructField("shingles", T.BinaryType())], start)
+    sets = sets.dropDuplicates(["node"]).checkpoint()  # rows may be repeated
     for _ in range(LONER_ROUNDS):  # without the loners found so far, others may show
         total = sets.agg(F.sum(F.octet_length("shingles") / 8)).first()[0] or 0
         partners = computed(possible_partners(sets.select("node", "shingles"), int(total), 256).withColumnRenamed("number", "node"))
-        sets = sets.select("node", "shingles").join(partners, "node").withColumns({"size": F.octet_length("shingles") / 8})
-        sets = sets.select("node", "shingles", (F.col("size") - F.floor(F.col("size") / 5) + F.col("spare")).cast("long").alias("shared")).checkpoint()
+        sets = sets.select("node", "key", "shingles").join(partners, "node").withColumns({"size": F.octet_length("shingles") / 8})
+        sets = sets.select("node", "key", "shingles", (F.col("size") - F.floor(F.col("size") / 5) + F.col("spare")).cast("long").alias("shared")).checkpoint()
     labels = link_nodes(sets)
-    groups = firsts.join(labels, "node", "left").select("digest", F.coalesce("label", "node").alias("component"))
-    joined = rows.join(groups, "digest", "left")
-    return joined.select(F.col("key").alias(key), "n_shingles", F.coalesce("component", "key").alias("component_id"))
+    named = labels.withColumnRenamed("node", "number").join(firsts, "number")
+    smallest = named.groupBy("label").agg(F.min("first").alias("smallest"))
+    linked_firsts = named.join(smallest, "label").select("number", "smallest")
+    groups = firsts.join(linked_firsts, "number", "left").select("number", F.coalesce("smallest", "first").alias("first"))
+    return rows.join(groups, "number", "left").select("key", "copy", "n_shingles", "first")
+
+
+def link_components(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row per text: ``key``, ``n_shingles`` and ``component_id``.
+
+    ``key`` is an integer column.  ``component_id`` is the smallest key that
+    links reach, the row's own included.  Null and empty texts and those of
+    white space have no shingles and link with nothing, not even each other.
+    Rows may be repeated, and texts may share a key.
+    """
+    found = _first_of_component(df, key, text)
+    return found.select(F.col("key").alias(key), "n_shingles", F.coalesce("first.key", "key").alias("component_id"))
 
 
 def keep_one_per_component(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``df`` without texts that links connect to one with a smaller key."""
-    found = link_components(df, key, text)
-    gone = computed(found.where(F.col("component_id") < F.col(key)).select(key))
-    return df.join(gone, key, "left_anti").select(*df.columns)
+    """``df`` with one row, that of the smallest key, for each group that links connect.
+
+    Texts without shingles and rows without a key all stay.
+    """
+    found = _first_of_component(df, key, text).where("first is not null and key is not null")
+    is_first = F.struct("key", "copy") == F.col("first")
+    counted = found.groupBy("key", "copy").agg(F.first(is_first).alias("stays"), F.count("*").alias("times"))
+    marked = computed(counted.where("not stays or times > 1").select(F.col("key").alias("__key"), F.col("copy").alias("__copy"), "stays"))
+    same = (F.col(key) == F.col("__key")) & (F.xxhash64(text) == F.col("__copy"))
+    kept = df.join(marked, same, "left_anti").select(*df.columns)
+    repeated = marked.where("stays").select("__key", "__copy")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(df.join(repeated, same).dropDuplicates(["__key", "__copy"]).select(*df.columns))
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:

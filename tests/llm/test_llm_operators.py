@@ -79,6 +79,17 @@ def test_shingle_join_equals_brute_force(spark):
     assert shingle_join.link_components(docs(spark, [])).count() == 0
 
 
+def test_repeated_rows_and_keys_are_linked_once(spark):
+    words = [f"w{i}" for i in range(60)]
+    text, near, other, alone = " ".join(words), " ".join([*words[:-1], "x"]), " ".join(words[::-1]), "resembles nothing else in here at all"
+    rows = [(1, text), (1, text), (2, near), (2, near), (3, other), (3, alone), (0, other), (4, None), (4, None), (None, alone)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = sorted((r.doc_id, r.n_shingles, r.component_id) for r in shingle_join.link_components(table.where("doc_id is not null")).collect())
+    assert found == [(0, 56, 0), (1, 56, 1), (1, 56, 1), (2, 56, 1), (2, 56, 1), (3, 3, 3), (3, 56, 0), (4, 0, 4), (4, 0, 4)]
+    kept = sorted(map(tuple, shingle_join.keep_one_per_component(table).collect()), key=str)
+    assert kept == sorted([(0, other), (1, text), (3, alone), (4, None), (4, None), (None, alone)], key=str)
+
+
 def test_archives_round_trip(spark, scratch):
     long = "<p>" + "payload " * 200
     pages = [(1, "https://a.example/x y", long), (2, None, long), (3, "", None), (4, "u", "short"), (5, "u", "short"), (6, "é", long), (7, "é", "\r\n\r\né")]
