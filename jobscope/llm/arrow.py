@@ -35,6 +35,12 @@ def free_memory(but: str | None = None) -> None:
     pa.system_memory_pool().release_unused()  # what numpy and Python have freed
 
 
+def row_slices(values: pa.Array) -> Iterator[slice]:
+    """Slices of :data:`ROWS_AT_ONCE` rows."""
+    for at in range(0, len(values), ROWS_AT_ONCE):
+        yield slice(at, min(at + ROWS_AT_ONCE, len(values)))
+
+
 def map_column(
     df: DataFrame,
     column: str,
@@ -42,13 +48,15 @@ def map_column(
     fields: Sequence[T.StructField],
     start: Callable[[], Callable[[pa.Array], Sequence[pa.Array]]],
     cache: str | None = None,
+    cut: Callable[[pa.Array], Iterator[slice]] = row_slices,
 ) -> DataFrame:
     """The ``keep`` columns of ``df`` followed by ``fields`` computed from ``column``.
 
     ``start`` runs once per task and returns the function that turns a slice
     of the column into one array per field.  Other columns are not read.  A
     kept column with the name of a new field is left out.  ``cache`` names what
-    ``start`` keeps with :func:`cached_in_worker`.
+    ``start`` keeps with :func:`cached_in_worker`, ``cut`` tells how much of the
+    column is handed over at once.
     """
     new = {f.name.lower() for f in fields}
     keep = [k for k in keep if k.lower() not in new]
@@ -58,8 +66,8 @@ def map_column(
         free_memory(cache)
         compute = start()
         for batch in batches:
-            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(at, ROWS_AT_ONCE)
+            for rows in cut(batch.column(batch.num_columns - 1)):
+                part = batch.slice(rows.start, rows.stop - rows.start)
                 *kept, values = part.columns
                 yield pa.RecordBatch.from_arrays([*kept, *compute(values)], names=schema.names)
         free_memory(cache)

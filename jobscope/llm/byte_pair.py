@@ -14,11 +14,10 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-import re
-import struct
 from collections.abc import Sequence
 from heapq import heappop, heappush
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -26,16 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobscope.llm.arrow import cached_in_worker, map_column
+from jobscope.llm.chunks import ChunkEncoder, text_slices
 from jobscope.sources.tables import read_table
 
 #: Splits a text into pre-tokens; published with the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Entries each of a worker's caches of encoded words may hold before it starts anew.
-CACHE_ENTRIES = 800_000
-#: Longer words are encoded without being kept.
-CACHED_LENGTH = 64
-
 
 def load_ranks(path: str) -> dict[bytes, int]:
     """Token bytes and their ranks from a ``.tiktoken`` file."""
@@ -99,56 +94,47 @@ def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-class _Cache(dict):
-    """Computes missing values; bounded in entries."""
-
-    def __init__(self, compute):
-        super().__init__()
-        self.compute = compute
-
-    def __missing__(self, key: str) -> bytes:
-        value = self.compute(key)
-        if len(key) <= CACHED_LENGTH:
-            if len(self) >= CACHE_ENTRIES:
-                self.clear()
-            self[key] = value
-        return value
-
-
 class BytePairEncoder:
-    """Encodes and decodes with ranks; ids are little-endian unsigned 32-bit integers.
-
-    A single space between two non-space characters always starts a
-    pre-token, so texts are first cut there and whole chunks are cached.
-    """
+    """Encodes and decodes whole arrays of texts with the ranks of a vocabulary."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
         self._pre_tokens = regex.compile(SPLIT_PATTERN).findall
-        self._chunks = re.compile(r"(?<=\S) (?=\S)").split
-        self._spaced = _Cache(self._encode_spaced)  # by what follows the space
-        self._bare = _Cache(self._encode_word)
-
-    def _encode_word(self, word: str) -> bytes:
-        ids = merge_pairs(word.encode(), self.ranks)
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def _encode_spaced(self, chunk: str) -> bytes:
-        if chunk.isalpha():
-            return self._encode_word(" " + chunk)
-        found = self._pre_tokens(" " + chunk)
-        if len(found) == 1:
-            return self._encode_word(found[0])
-        return b"".join([self._spaced[p[1:]] if p[0] == " " else self._bare[p] for p in found])
-
-    def encode(self, text: str) -> bytes:
-        first, *others = self._chunks(text)
-        return b"".join([*map(self._bare.__getitem__, self._pre_tokens(first)), *map(self._spaced.__getitem__, others)])
-
-    def decode(self, ids: bytes) -> bytes:
-        whole = ids if len(ids) % 4 == 0 else ids[: -(len(ids) % 4)]
-        return b"".join(map(self.tokens.__getitem__, memoryview(whole).cast("I")))
+        self._chunks = ChunkEncoder(lambda chunks: list(map(self._encode_chunk, chunks)))
+        tokens = [None] * (max(ranks.values(), default=-1) + 1)
+        for token, rank in ranks.items():
+            tokens[rank] = token
+        self._tokens = pa.array(tokens, pa.large_binary())
+
+    def _encode_chunk(self, chunk: bytes) -> list[int]:
+        text = chunk.decode()
+        if text.isalpha() or text[0] == " " and text[1:].isalpha():
+            return merge_pairs(chunk, self.ranks)
+        return [i for word in self._pre_tokens(text) for i in merge_pairs(word.encode(), self.ranks)]
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        ids, ends = self._chunks.ids(texts)
+        return _binaries(ids.astype("<u4"), 4 * ends)
+
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """The bytes that each value's ids stand for."""
+        ids = ids.fill_null(b"").cast(pa.large_binary())
+        limits = np.frombuffer(ids.buffers()[1], np.int64)[ids.offset : ids.offset + len(ids) + 1]
+        if (limits % 4 != limits[0] % 4).any():
+            raise ValueError("token ids must take four bytes each")
+        whole = np.frombuffer(ids.buffers()[2] or b"", np.uint8)[limits[0] : limits[-1]].copy().view("<u4")
+        tokens = self._tokens.take(pa.array(whole))
+        if tokens.null_count:
+            raise ValueError("token ids outside the vocabulary")
+        places = np.frombuffer(tokens.buffers()[1], np.int64)[tokens.offset :]
+        return _binaries(np.frombuffer(tokens.buffers()[2] or b"", np.uint8), places[(limits[1:] - limits[0]) // 4])
+
+
+def _binaries(data: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Binary values that lie end to end in ``data``."""
+    offsets = np.concatenate([[0], ends]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
 def _encoder(name: str, ranks) -> BytePairEncoder:
@@ -174,9 +160,9 @@ def encode_texts(
 
     def start():
         encode = _encoder(name, ranks).encode
-        return lambda texts: [pa.array([encode(t.as_py() or "") for t in texts], pa.binary())]
+        return lambda texts: [encode(texts)]
 
-    return map_column(df, text, keep, [T.StructField(ids, T.BinaryType())], start, name)
+    return map_column(df, text, keep, [T.StructField(ids, T.BinaryType())], start, name, text_slices)
 
 
 def decode_ids(
@@ -185,15 +171,15 @@ def decode_ids(
     """The ``keep`` columns and the bytes that the ids stand for (null: none).
 
     Ids cut from a longer text can start or end inside a character, hence
-    bytes and not text.  An id outside the vocabulary raises an error.
+    bytes and not text.  An incomplete id or one outside the vocabulary raises an error.
     """
     name, ranks = _shared_ranks(df.sparkSession, ranks_path)
 
     def start():
         decode = _encoder(name, ranks).decode
-        return lambda values: [pa.array([decode(v.as_py() or b"") for v in values], pa.binary())]
+        return lambda values: [decode(values)]
 
-    return map_column(df, ids, keep, [T.StructField(decoded, T.BinaryType())], start, name)
+    return map_column(df, ids, keep, [T.StructField(decoded, T.BinaryType())], start, name, text_slices)
 
 
 def encoding_digests(spark: SparkSession, folder: str, ranks_path: str | None = None) -> DataFrame:
