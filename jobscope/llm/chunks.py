@@ -60,12 +60,12 @@ def cut_chunks(texts: pa.Array) -> Chunks:
     return Chunks(coded.dictionary, np.asarray(coded.indices), np.searchsorted(offsets, limits[1:]))
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Slices of at most :data:`BYTES_AT_ONCE`, or of one longer text."""
+def text_slices(texts: pa.Array, most: int = BYTES_AT_ONCE) -> Iterator[slice]:
+    """Slices of at most ``most`` bytes, or of one longer text."""
     sizes = np.asarray(pc.fill_null(pc.binary_length(texts), 0)).astype(np.int64)
     start, total = 0, 0
     for at, size in enumerate(sizes.tolist()):
-        if total and total + size > BYTES_AT_ONCE:
+        if total and total + size > most:
             yield slice(start, at)
             start, total = at, 0
         total += size
