@@ -33,13 +33,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobscope.llm.arrow import free_memory
+from jobscope.llm.arrow import cached_in_worker, free_memory
 from jobscope.llm.chunks import ChunkEncoder, cut_chunks, text_slices
 from jobscope.llm.context_coder import BLOCK_IDS, decode_blocks, encode_blocks, order_0_shares
 from jobscope.session import fresh_job_folder, use_checkpoint_root
 from jobscope.sources.tables import read_table
 
 MAGIC = b"JSID"
+#: Bytes of text whose ids make a segment, unless a single text has more.
+SEGMENT_BYTES = 4 << 20
 _COUNTS = struct.Struct("<6Q")
 
 
@@ -61,10 +63,13 @@ class Segment(NamedTuple):
 
 
 def pack_segment(segment: Segment) -> bytes:
-    """A segment as it stands in a file."""
-    different, numbers, counts = np.unique(segment.ids, return_inverse=True, return_counts=True)
-    shares = order_0_shares(counts)
-    blocks = encode_blocks(numbers, shares)
+    """A segment as it stands in a file; ids are numbers of a vocabulary, so small ones."""
+    counts = np.bincount(segment.ids)
+    different = np.flatnonzero(counts)
+    shares = order_0_shares(counts[different])
+    numbers = np.zeros(len(counts), np.int32)
+    numbers[different] = np.arange(len(different))
+    blocks = encode_blocks(numbers[segment.ids], shares)
     raw = segment.ids.astype("<u4").tobytes()
     checks = [zlib.crc32(raw[at : at + 4 * BLOCK_IDS]) for at in range(0, len(raw), 4 * BLOCK_IDS)]
     columns = [(segment.keys, "<i8"), (segment.lengths, "<i8"), (different, "<u4"), (shares, "<u4"), ([len(b) for b in blocks], "<u4"), (checks, "<u4")]
@@ -112,14 +117,19 @@ class _LibraryChunks:
         own = {*range(33, 127), *range(161, 173), *range(174, 256)}
         others = [b for b in range(256) if b not in own]
         self.letters = {b: 256 + i for i, b in enumerate(others)}
+        self.space = chr(self.letters[32])
 
     def __call__(self, chunks: list[bytes]) -> list[list[int]]:
         found: list[list[int] | None] = []
         rest = []
         for chunk in chunks:
             text = chunk.decode()
-            if text.isalpha() or text[0] == " " and text[1:].isalpha():  # a single word
-                found.append([t.id for t in self.model(chunk.decode("latin-1").translate(self.letters))])
+            if text[text[0] == " " :].isalpha():  # a single word
+                if text.isascii():
+                    symbols = self.space + text[1:] if text[0] == " " else text
+                else:
+                    symbols = chunk.decode("latin-1").translate(self.letters)
+                found.append([t.id for t in self.model(symbols)])
             else:
                 rest.append((len(found), text))
                 found.append(None)
@@ -169,19 +179,20 @@ def write_id_files(df: DataFrame, tokenizer_path: str, folder: str, end_id: int,
     spark = df.sparkSession
     use_checkpoint_root(spark)
     source = spark.sparkContext.broadcast(load_tokenizer(tokenizer_path))
+    name_of_cache = f"token ids {uuid.uuid4()}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        free_memory()
+        free_memory(name_of_cache)
         first = next((b for b in batches if b.num_rows), None)
         if first is None:
             return
-        encoder = ChunkEncoder(_LibraryChunks(source.value))
+        encoder = cached_in_worker(name_of_cache, lambda: ChunkEncoder(_LibraryChunks(source.value)))
         system, root = _open_system(folder)
         system.create_dir(root, recursive=True)
         name, rows, at, start = f"{uuid.uuid4().hex}.ids", [], 0, 0
         with system.open_output_stream(f"{root}/{name}") as out:
             while first is not None:
-                for part in text_slices(first.column(1)):
+                for part in text_slices(first.column(1), SEGMENT_BYTES):
                     keys, texts = first.column(0)[part], first.column(1)[part]
                     ids, ends = encoder.ids(texts)
                     ids = np.insert(ids, ends, end_id)
@@ -194,7 +205,7 @@ def write_id_files(df: DataFrame, tokenizer_path: str, folder: str, end_id: int,
         number = np.full(len(rows), TaskContext.get().partitionId(), np.int32)
         columns = [pa.array(number), pa.array([f"{folder}/{name}"] * len(rows)), pa.array(np.cumsum(sizes) - sizes), pa.array(sizes), pa.array(counts)]
         yield pa.RecordBatch.from_arrays(columns, names=["part", "file", "at", "size", "n_ids"])
-        free_memory()
+        free_memory(name_of_cache)
 
     rows = df.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     ordered = rows.repartitionByRange("key", F.xxhash64("text")).sortWithinPartitions("key", F.xxhash64("text"))

@@ -23,7 +23,7 @@ def segment(ids):
 def test_segments_round_trip(n):
     rng = random.Random(n)
     phrase = [rng.randrange(200_000) for _ in range(50)]
-    ids = [phrase[i % 50] if i // 400 % 2 else rng.randrange(2 ** rng.randrange(1, 32)) for i in range(n)]
+    ids = [phrase[i % 50] if i // 400 % 2 else rng.randrange(2 ** rng.randrange(1, 20)) for i in range(n)]
     packed = id_files.pack_segment(segment(ids))
     back = id_files.unpack_segment(packed)
     assert back.ids.tolist() == ids and (back.start, back.keys.tolist(), back.lengths.tolist()) == (5, [7], [n])
