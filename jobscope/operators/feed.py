@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobscope.operators.skills import skill_phrase_counts
@@ -82,6 +82,32 @@ def current_postings(summaries: DataFrame, columns: Sequence[str] = POSTING_COLU
     )
 
 
+def scraped_versions(feed: DataFrame, columns: Sequence[str] = POSTING_COLUMNS) -> DataFrame:
+    """The row that counts of those with equal posting_id and scraped_at: the
+    last received, then by batch and posting columns as for current versions.
+
+    A partial aggregate, so redelivered copies collapse map-side, and what is
+    left of several parts of a feed can be put through it again.
+    """
+    counts = F.max(F.struct("received_at", "batch_id", *columns)).alias("row")
+    return feed.groupBy("posting_id", "scraped_at").agg(counts).select("posting_id", "scraped_at", "row.*")
+
+
+def posting_periods(versions: DataFrame, columns: Sequence[str] = POSTING_COLUMNS) -> DataFrame:
+    """One row per state of a posting: ``posting_id``, ``valid_from``, ``valid_to`` and ``columns``.
+
+    ``versions`` has one row per posting and time of scraping.  Neighbours that
+    are equal in all ``columns`` are one state; the last one's ``valid_to`` is null.
+    """
+    by_time = Window.partitionBy("posting_id").orderBy("scraped_at")
+    same = F.lit(True)
+    for c in columns:
+        same = same & F.col(c).eqNullSafe(F.lag(c).over(by_time))
+    starts = versions.withColumn("new", (F.row_number().over(by_time) == 1) | ~same).where("new")
+    ends = F.lead("scraped_at").over(by_time)
+    return starts.select("posting_id", F.col("scraped_at").alias("valid_from"), ends.alias("valid_to"), *columns)
+
+
 def batch_audit(feed: DataFrame, columns: Sequence[str] = POSTING_COLUMNS) -> DataFrame:
     """One row per batch_id: received_at (latest), rows, distinct postings,
     copies (rows minus distinct rows), incomplete rows and late rows.

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobscope.operators.cleaning import clean_count, clean_rows
+from jobscope.operators.cleaning import clean_count, clean_rows, drop_null_rows
 from jobscope.operators.experience import years_experience
 from jobscope.operators.frequency import (
     distinct_counts,
@@ -77,8 +77,8 @@ def clean_data_page(raw: DataFrame) -> Page:
 def ranking_page(raw: DataFrame, key: str, label: str, k: int = PAGE_ROWS) -> Page:
     """The ``k`` most frequent values of ``key`` among clean postings, and the
     number of distinct values as ``label``."""
-    clean = clean_rows(raw)
-    return Page(top_k(value_counts(clean, key), key, k), distinct_counts(clean, {label: key}))
+    # Repeated rows add no distinct values, so the figure needs no clean rows.
+    return Page(top_k(value_counts(clean_rows(raw), key), key, k), distinct_counts(drop_null_rows(raw), {label: key}))
 
 
 def count_jobs_page(raw: DataFrame) -> Page:
@@ -107,10 +107,9 @@ def company_pie_chart(raw: DataFrame, k: int = CHART_ROWS) -> Page:
 
 def skills_page(raw: DataFrame, k: int = CHART_ROWS) -> Page:
     """The ``k`` most frequent lower-cased skill words, and the vocabulary size."""
-    clean = clean_rows(raw)
     return Page(
-        top_k(skill_word_counts(clean), "word", k),
-        skill_vocabulary_size(clean).withColumnRenamed("n", "words"),
+        top_k(skill_word_counts(clean_rows(raw)), "word", k),
+        skill_vocabulary_size(drop_null_rows(raw)).withColumnRenamed("n", "words"),
     )
 
 

@@ -3,15 +3,18 @@
 The feed is read with Structured Streaming from Parquet files as they land.
 Every job is a stateful aggregation whose state lives in the checkpoint
 (recommended: the RocksDB state store for large state); its update-mode
-output goes to a :class:`KeyedUpdates` table.  A stopped job restarts from
+output goes to an :class:`UpdatedRows` table.  A stopped job restarts from
 its checkpoint: finished micro-batches are not read again and an unfinished
-one is replayed and rewritten in place, so no row is lost or counted twice.
+one is replayed, so no row is lost or counted twice.  The table of updates
+grows with every micro-batch; :meth:`StreamJob.publish` writes the current
+rows as a table of their own for readers.
 Results do not depend on arrival order or on how rows are cut into
 micro-batches, since no watermark drops rows.
 """
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 from dataclasses import dataclass
 
@@ -30,10 +33,12 @@ from jobscope.operators import feed as feed_ops
 from jobscope.operators.cleaning import clean_rows
 from jobscope.operators.skills import lowercase_tokens
 from jobscope.schema import POSTING_COLUMNS
-from jobscope.session import fresh_job_folder
+from jobscope.plans.publish import publish
+from jobscope.session import job_folder
 from jobscope.sources.tables import FEED, table_path
 from jobscope.files import is_directory
-from jobscope.streaming.sinks import KeyedUpdates
+from jobscope.streaming.history import PostingHistory
+from jobscope.streaming.sinks import UpdatedRows
 
 FEED_SCHEMA = StructType(
     [
@@ -64,6 +69,12 @@ def clean_feed_postings(feed: DataFrame) -> DataFrame:
     return clean_rows(feed_ops.feed_postings(feed))
 
 
+def _finish(query: StreamingQuery) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A streaming aggregation, the key of its output rows and its folders."""
@@ -72,15 +83,10 @@ class StreamJob:
     plan: DataFrame
     keys: tuple[str, ...]
     folder: str
-    # Snapshot the output table every this many micro-batches, so reads of a
-    # long-running job stay proportional to its state.
-    compact_every: int = 100
 
     @property
-    def table(self) -> KeyedUpdates:
-        return KeyedUpdates(
-            posixpath.join(self.folder, "table"), self.keys, self.plan.schema, self.compact_every
-        )
+    def table(self) -> UpdatedRows:
+        return UpdatedRows(posixpath.join(self.folder, "updates"), self.keys)
 
     @property
     def checkpoint(self) -> str:
@@ -100,18 +106,15 @@ class StreamJob:
 
     def run_available(self) -> None:
         """Processes every row available now, then returns."""
-        query = self.start()
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
+        _finish(self.start())
 
     def result(self) -> DataFrame:
         spark = self.plan.sparkSession
         return self.table.read(spark, self.plan.schema)
 
-    def compact(self) -> None:
-        """Snapshots the current rows so later reads skip older updates."""
-        self.table.compact(self.plan.sparkSession, self.plan.schema)
+    def publish(self) -> DataFrame:
+        """Writes the current rows as a new version of the table ``current``; returns it."""
+        return publish(self.result(), posixpath.join(self.folder, "current"))
 
 
 def jobs_per_company_job(feed: DataFrame, folder: str) -> StreamJob:
@@ -149,14 +152,21 @@ def _feed(spark: SparkSession, folder: str) -> DataFrame:
     return read_feed_stream(spark, table_path(folder, FEED))
 
 
+def _progress_folder(spark: SparkSession, folder: str, name: str, state: str | None) -> str:
+    """Where a named job keeps its progress over the feed in ``folder``: under
+    ``state``, or in a folder of the feed's own under the checkpoint root."""
+    if state:
+        return posixpath.join(state, name)
+    feed = hashlib.sha256(table_path(folder, FEED).encode()).hexdigest()[:16]
+    return job_folder(spark, "streams", feed, name)
+
+
 def _run(job_factory, spark: SparkSession, folder: str, name: str, state: str | None) -> DataFrame:
     """Runs a job over what is available and returns its table.
 
-    ``state`` is the folder that keeps its progress: a later run with the same
-    one goes on where the last run stopped, finished or not.  Without it the
-    job starts anew in a folder of its own.
+    A later run goes on where the last one stopped, finished or not.
     """
-    job = job_factory(_feed(spark, folder), posixpath.join(state, name) if state else fresh_job_folder(spark, name))
+    job = job_factory(_feed(spark, folder), _progress_folder(spark, folder, name, state))
     job.run_available()
     return job.result()
 
@@ -195,6 +205,14 @@ def daily_scraped_postings(spark: SparkSession, folder: str, state: str | None =
     return feed_ops.daily_postings(days)
 
 
+def posting_history(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Every state each posting went through, with the period it held, merged
+    batch by batch."""
+    history = PostingHistory(_progress_folder(spark, folder, "posting_history", state))
+    _finish(history.start(_feed(spark, folder)))
+    return history.read(spark)
+
+
 # DuckDB statements: the same results computed in one pass over the whole feed.
 
 _CLEAN_FEED_SQL = """
@@ -240,3 +258,25 @@ FROM (
   FROM posting_feed
 ) GROUP BY day ORDER BY day
 """
+
+POSTING_HISTORY_SQL = """
+WITH scraped AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY posting_id, scraped_at
+        ORDER BY received_at DESC, batch_id DESC, Title DESC NULLS LAST, Company DESC NULLS LAST,
+                 Location DESC NULLS LAST, Type DESC NULLS LAST, Level DESC NULLS LAST,
+                 YearsExp DESC NULLS LAST, Country DESC NULLS LAST, Skills DESC NULLS LAST) AS k
+    FROM posting_feed
+  ) WHERE k = 1
+), compared AS (
+  SELECT *, row_number() OVER w AS place,
+         lag([Title, Company, Location, Type, Level, YearsExp, Country, Skills]) OVER w AS before
+  FROM scraped WINDOW w AS (PARTITION BY posting_id ORDER BY scraped_at)
+)
+SELECT posting_id, scraped_at AS valid_from,
+       lead(scraped_at) OVER (PARTITION BY posting_id ORDER BY scraped_at) AS valid_to,
+       Title, Company, Location, Type, Level, YearsExp, Country, Skills
+FROM compared
+WHERE place = 1 OR [Title, Company, Location, Type, Level, YearsExp, Country, Skills] IS DISTINCT FROM before
+"""

@@ -1,113 +1,49 @@
-"""A durable, idempotent table for the output of a streaming aggregation.
+"""Where streaming jobs leave the rows that a micro-batch changed.
 
-In update mode a stateful aggregation emits, per micro-batch, the full
-current value of every key that changed.  :class:`KeyedUpdates` writes each
-micro-batch attempt to its own new folder ``epoch=<id>/attempt=<uuid>``; a
-replayed micro-batch (after a failure or restart) carries the same rows, so
-it adds a copy, never a second count, and nothing is ever overwritten or
-deleted.  Reading keeps, per key, the row of the latest epoch.  Writes cost
-only the changed keys; the read is one shuffle by key.
-
-:meth:`KeyedUpdates.compact` writes the current rows as a snapshot into the
-latest epoch's folder, each row keeping the epoch it came from.  Reads start
-at the newest snapshot (older epoch folders are pruned by partition filter,
-not deleted), so a long-running job's reads stay proportional to its state
-plus the updates since the last compaction.
+In update mode an aggregation emits, per micro-batch, the whole current value
+of every key that changed.  They are appended to a Parquet table with the
+micro-batch's number, and a key's row of the latest one counts.  A micro-batch
+that is run again after a failure appends equal rows, which changes nothing.
 """
 
 from __future__ import annotations
 
-import posixpath
-import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from jobscope.files import path_exists
 
-
-SNAPSHOT_PREFIX = "snapshot-"
+EPOCH = "epoch"
 
 
-class KeyedUpdates:
-    """Update-mode stream output keyed by ``keys`` (none for a global
-    aggregate), stored under ``path``."""
+def append_epoch(rows: DataFrame, path: str, epoch_id: int) -> None:
+    """Appends ``rows`` to the table at ``path``, marked with their micro-batch."""
+    rows.withColumn(EPOCH, F.lit(epoch_id).cast("long")).write.mode("append").parquet(path)
 
-    def __init__(
-        self,
-        path: str,
-        keys: Sequence[str],
-        schema: StructType | None = None,
-        compact_every: int | None = None,
-    ):
-        self.path = path.rstrip("/")
-        self.keys = list(keys)
-        self.schema = schema
-        self.compact_every = compact_every
 
-    def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        """foreachBatch function: stores one micro-batch's updated rows, and
-        every ``compact_every`` epochs snapshots the current rows."""
-        folder = posixpath.join(self.path, f"epoch={epoch_id}", f"attempt=a{uuid.uuid4().hex}")
-        batch.write.parquet(folder)
-        every = self.compact_every
-        if every and self.schema is not None and epoch_id > 0 and epoch_id % every == 0:
-            self.compact(batch.sparkSession, self.schema)
+def read_epochs(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All rows ever appended, with their ``epoch``; none if there is no table yet."""
+    stored = StructType([*schema.fields, StructField(EPOCH, LongType())])
+    return spark.read.schema(stored).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], stored)
 
-    def _stored_schema(self, schema: StructType) -> StructType:
-        return StructType(
-            [
-                *schema.fields,
-                StructField("source_epoch", LongType()),
-                StructField("epoch", LongType()),
-                StructField("attempt", StringType()),
-            ]
-        )
 
-    @property
-    def _markers(self) -> str:
-        # A hidden folder (leading underscore), so data reads never see it.
-        return posixpath.join(self.path, "_snapshots")
+@dataclass(frozen=True)
+class UpdatedRows:
+    """The table of updates at ``path``, keyed by ``keys`` (none for a global aggregate)."""
 
-    def _snapshot_epoch(self, spark: SparkSession) -> int | None:
-        """The newest epoch holding a complete snapshot, if any.  Each
-        snapshot leaves a one-row marker after its data is written."""
-        if not path_exists(spark, self._markers):
-            return None
-        markers = spark.read.schema("epoch long").option("recursiveFileLookup", "true").parquet(self._markers)
-        return markers.agg(F.max("epoch")).first()[0]
+    path: str
+    keys: Sequence[str]
 
-    def _latest(self, spark: SparkSession, schema: StructType) -> DataFrame | None:
-        if not path_exists(spark, self.path):
-            return None
-        rows = spark.read.schema(self._stored_schema(schema)).option("basePath", self.path).parquet(self.path)
-        base = self._snapshot_epoch(spark)
-        if base is not None:
-            rows = rows.where(F.col("epoch") >= base)
-        values = [c for c in schema.fieldNames() if c not in self.keys]
-        source = F.coalesce(F.col("source_epoch"), F.col("epoch"))
-        latest = F.max_by(F.struct(*values, source.alias("source_epoch")), F.struct(source, F.col("attempt")))
-        return rows.groupBy(*self.keys).agg(latest.alias("_v")).select(*self.keys, "_v.*")
+    def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
+        """foreachBatch function: stores the rows that one micro-batch updated."""
+        append_epoch(batch, self.path, epoch_id)
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """Current rows: per key, the row written by the latest epoch."""
-        latest = self._latest(spark, schema)
-        if latest is None:
-            return spark.createDataFrame([], schema)
-        return latest.select(*schema.fieldNames())
-
-    def compact(self, spark: SparkSession, schema: StructType) -> None:
-        """Writes the current rows as a snapshot in the newest epoch folder
-        among them; later reads skip every older epoch folder."""
-        latest = self._latest(spark, schema)
-        if latest is None:
-            return
-        newest = latest.agg(F.max("source_epoch")).first()[0]
-        if newest is None:
-            return
-        name = f"{SNAPSHOT_PREFIX}{uuid.uuid4().hex}"
-        latest.write.parquet(posixpath.join(self.path, f"epoch={newest}", f"attempt={name}"))
-        marker = spark.range(1).select(F.lit(newest).cast("long").alias("epoch"))
-        marker.write.parquet(posixpath.join(self._markers, name))
+        """The latest row of every key."""
+        values = F.struct(*[c for c in schema.fieldNames() if c not in self.keys])
+        rows = read_epochs(spark, self.path, schema).groupBy(*self.keys).agg(F.max_by(values, EPOCH).alias("latest"), F.count("*").alias("updates"))
+        return rows.where("updates > 0").select(*self.keys, "latest.*").select(*schema.fieldNames())

@@ -77,7 +77,7 @@ def test_replayed_epoch_changes_nothing(spark, feed, scratch):
     job.run_available()
     before = rows_of(job.result().collect())
     # A replay hands the same micro-batch to the sink again.
-    stored = spark.read.parquet(job.table.path + "/epoch=0")
+    stored = spark.read.parquet(job.table.path).where("epoch = 0").drop("epoch")
     replay = spark.createDataFrame(stored.collect(), stored.schema)
     job.table.write_batch(replay, 0)
     job.table.write_batch(replay, 0)
@@ -108,38 +108,26 @@ def test_merge_summaries_is_associative(feed):
     assert merged.agg(F.sum("versions")).first()[0] == feed.count()
 
 
-def test_compaction_keeps_results_and_prunes_reads(spark, feed, scratch):
+def test_published_rows_are_the_current_ones(spark, feed, scratch):
     src = os.path.join(scratch, "feed")
-    staged = os.path.join(scratch, "staged")
-    names = write_parts(feed, staged)
-    os.makedirs(src)
-    folder = os.path.join(scratch, "job")
-    for name in names[:2]:
-        os.link(os.path.join(staged, name), os.path.join(src, name))
-    first = fs.current_postings_job(fs.read_feed_stream(spark, src, 1), folder)
-    first.run_available()
-    first.compact()
-    for name in names[2:]:
-        os.link(os.path.join(staged, name), os.path.join(src, name))
-    second = fs.current_postings_job(fs.read_feed_stream(spark, src, 1), folder)
-    second.run_available()
+    write_parts(feed, src)
+    job = fs.current_postings_job(fs.read_feed_stream(spark, src, 1), os.path.join(scratch, "job"))
+    job.run_available()
     expected = rows_of(batch_answers(feed)["current_postings"].collect())
-    assert same_rows(rows_of(second.result().collect()), expected, ordered=False) is None
-    second.compact()
-    assert same_rows(rows_of(second.result().collect()), expected, ordered=False) is None
-    # The read after compaction covers only the newest epoch folder.
-    plan = second.result()._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(epoch" in plan
-
+    assert same_rows(rows_of(job.publish().collect()), expected, ordered=False) is None
 
-def test_automatic_compaction_keeps_results(spark, feed, scratch):
-    import dataclasses
 
-    src = os.path.join(scratch, "feed")
-    write_parts(feed, src, parts=6)
-    job = fs.skill_word_counts_job(fs.read_feed_stream(spark, src, 1), os.path.join(scratch, "job"))
-    job = dataclasses.replace(job, compact_every=2)
-    job.run_available()
-    assert os.path.isdir(os.path.join(job.table.path, "_snapshots"))
-    expected = rows_of(batch_answers(feed)["skill_word_counts"].collect())
-    assert same_rows(rows_of(job.result().collect()), expected, ordered=False) is None
+def test_named_jobs_go_on_by_themselves(spark, feed, scratch):
+    """A later call reads only what has come since, also after a stop."""
+    src = os.path.join(scratch, "posting_feed.parquet")
+    staged = os.path.join(scratch, "staged")
+    names = write_parts(feed, staged)
+    os.makedirs(src)
+    for part in (names[:2], names[2:], []):
+        for name in part:
+            os.link(os.path.join(staged, name), os.path.join(src, name))
+        delivered = spark.read.parquet(src)
+        expected = rows_of(batch_answers(delivered)["jobs_per_company"].collect())
+        assert same_rows(rows_of(fs.stream_jobs_per_company(spark, scratch).collect()), expected, ordered=False) is None
+        expected = rows_of(feed_ops.posting_periods(feed_ops.scraped_versions(delivered)).collect())
+        assert same_rows(rows_of(fs.posting_history(spark, scratch).collect()), expected, ordered=False) is None
