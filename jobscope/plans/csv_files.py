@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from jobscope.files import path_exists
+from jobscope.operators.cleaning import clean_rows
 from jobscope.plans.publish import publish
 from jobscope.session import job_folder, use_checkpoint_root
 from jobscope.sources import csv_lines
-from jobscope.sources.tables import CSV_LINES, read_table
+from jobscope.sources.tables import CSV_LINES, read_postings, read_table
 
 
 def load_postings_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,3 +79,39 @@ def csv_record_validation(spark: SparkSession, folder: str) -> DataFrame:
     """
     checked = validate_csv_files(read_table(spark, folder, CSV_LINES))
     return checked.publish(job_folder(spark, "csv_validation"))["quarantine"]
+
+
+def rows_not_in(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``rows`` (distinct, without nulls) that equal no row of ``known``.
+
+    ``known`` is first reduced to rows with the hash of one of ``rows``.  If
+    these are few, it is only scanned, never shuffled.
+    """
+    columns = rows.columns
+    hashed = rows.select(F.xxhash64(*columns).alias("hash")).distinct()
+    alike = known.select(*columns, F.xxhash64(*columns).alias("hash")).join(hashed, "hash", "left_semi")
+    return rows.join(alike.select(*columns).distinct(), columns, "left_anti")
+
+
+def import_records(lines: DataFrame, postings: DataFrame, table: str) -> DataFrame:
+    """Adds the complete records of CSV ``lines`` that are not among ``postings`` to ``table``.
+
+    ``table`` is a Parquet folder, made if it is absent.  Records that it holds
+    already are not added again, so files can be imported repeatedly.  Returns
+    the records that are new to ``postings``.
+    """
+    spark = lines.sparkSession
+    use_checkpoint_root(spark)
+    classified = csv_lines.classify_records(csv_lines.csv_records(lines))
+    new = rows_not_in(clean_rows(csv_lines.accepted_postings(classified)), postings).checkpoint()
+    missing = rows_not_in(new, spark.read.schema(new.schema).parquet(table)) if path_exists(spark, table) else new
+    missing.write.mode("append").parquet(table)
+    return new
+
+
+def import_new_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """New complete postings of the exported CSV files, added to the table of
+    imported postings that is kept for this folder under the shared checkpoint
+    folder."""
+    name = hashlib.sha256(folder.encode()).hexdigest()[:16]
+    return import_records(read_table(spark, folder, CSV_LINES), read_postings(spark, folder), job_folder(spark, "imported_postings", name))

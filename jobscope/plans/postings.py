@@ -10,12 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobscope.functions.numeric import TRIM
-from jobscope.operators import cleaning, experience, frequency, profiling, skills
+from jobscope.operators import cleaning, experience, frequency, profiling, skill_rules, skills, spelling
 from jobscope.plans import pages
-from jobscope.plans.report import BatchReport
-from jobscope.schema import WHITESPACE_CLASS
-from jobscope.session import fresh_job_folder
+from jobscope.plans.report import BatchReport, report_rows
+from jobscope.plans.publish import publish
+from jobscope.session import fresh_job_folder, job_folder
 from jobscope.sources.tables import read_postings
 
 # --- shared pieces of the DuckDB statements ------------------------------------
@@ -378,9 +377,8 @@ def company_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Employers written in several spellings differing only in case or white
     space, with the number of spellings and their clean postings."""
     counts = frequency.value_counts(_clean(spark, folder), "Company")
-    key = F.lower(F.regexp_replace(F.regexp_replace(F.col("Company"), TRIM, ""), f"[{WHITESPACE_CLASS}]++", " "))
     return (
-        counts.groupBy(key.alias("company_key"))
+        counts.groupBy(spelling.normal_form("Company").alias("company_key"))
         .agg(F.count(F.lit(1)).alias("spellings"), F.sum("n").alias("n"))
         .where(F.col("spellings") >= 2)
     )
@@ -393,6 +391,31 @@ SELECT lower(regexp_replace(regexp_replace(Company, '^[ \t\n\x0B\f\r]+|[ \t\n\x0
 FROM clean GROUP BY company_key HAVING count(DISTINCT Company) >= 2
 """
 
+
+def standardise_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean postings with one spelling for each employer, title and location,
+    duplicates that this reveals dropped; published under the shared
+    checkpoint folder as ``jobscope/standardised_postings``."""
+    return publish(spelling.standardise(_clean(spark, folder)), job_folder(spark, "standardised_postings"))
+
+
+def _common_spelling_sql(column: str) -> str:
+    form = (
+        rf"lower(regexp_replace(regexp_replace({column}, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g'), "
+        r"'[ \t\n\x0B\f\r]+', ' ', 'g'))"
+    )
+    return f"""(
+  SELECT {column} AS spelling, first_value({column}) OVER (PARTITION BY {form} ORDER BY count(*) DESC, {column}) AS common
+  FROM clean GROUP BY {column})"""
+
+
+STANDARDISE_POSTINGS_SQL = f"""{WITH_CLEAN}
+SELECT DISTINCT t.common AS Title, c.common AS Company, l.common AS Location, Type, Level, YearsExp, Country, Skills
+FROM clean JOIN {_common_spelling_sql("Title")} t ON Title = t.spelling
+JOIN {_common_spelling_sql("Company")} c ON Company = c.spelling
+JOIN {_common_spelling_sql("Location")} l ON Location = l.spelling
+"""
+
 # --- skills -----------------------------------------------------------------------
 
 
@@ -648,6 +671,12 @@ def show_summary_page(spark: SparkSession, folder: str) -> DataFrame:
     return pages.show_summary_page(read_postings(spark, folder)).rows
 
 
+def next_skill_rules(spark: SparkSession, folder: str, min_share: float = 0.01) -> DataFrame:
+    """Which further skill postings ask for along with others: one row per
+    frequent set of phrases and phrase in it, over clean postings."""
+    return skill_rules.next_skill_rules(_clean(spark, folder), min_share)
+
+
 # --- the batch report and the published table --------------------------------------
 
 
@@ -662,6 +691,25 @@ def batch_report(spark: SparkSession, folder: str) -> DataFrame:
 BATCH_REPORT_SQL = RANKED_SKILLS_SQL
 
 
+def report_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the whole report to a new folder of tables, and returns its
+    counts and full rankings as one list of section, item and n."""
+    path = fresh_job_folder(spark, "report_snapshot")
+    report = BatchReport(read_postings(spark, folder))
+    report.write(path)
+    return report_rows(spark, path)
+
+
+REPORT_SNAPSHOT_SQL = f"""{WITH_PHRASES}
+SELECT 'counts' AS section, 'rows_before' AS item, count(*) AS n FROM job_postings
+UNION ALL SELECT 'counts', 'rows_after', count(*) FROM clean
+UNION ALL SELECT 'companies', Company, count(*) FROM clean GROUP BY Company
+UNION ALL SELECT 'titles', Title, count(*) FROM clean GROUP BY Title
+UNION ALL SELECT 'locations', Location, count(*) FROM clean GROUP BY Location
+UNION ALL SELECT 'skills', skill, count(*) FROM phrases GROUP BY skill
+"""
+
+
 # --- the advertised model -------------------------------------------------------
 
 
@@ -671,6 +719,8 @@ def posting_model(spark: SparkSession, folder: str) -> DataFrame:
     from jobscope.operators.model import fit_posting_model
 
     clean = _clean(spark, folder)
+    if clean.isEmpty():  # nothing to train on
+        return clean.withColumns({"min_years": F.lit(0.0), "cluster": F.lit(0)})
     return fit_posting_model(clean).assign(clean)
 
 

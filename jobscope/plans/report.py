@@ -11,7 +11,8 @@ from __future__ import annotations
 import posixpath
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobscope.operators.cleaning import clean_rows
 from jobscope.operators.frequency import ranked, top_k, value_counts, with_share_of_rows
@@ -92,3 +93,17 @@ class BatchReport:
     def release(self) -> None:
         if self._persisted:
             self.clean.unpersist()
+
+
+def report_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and full rankings of a written report as ``section``, ``item`` and
+    ``n``, so that reports of several runs can be compared."""
+
+    def section(name: str) -> DataFrame:
+        return spark.read.parquet(posixpath.join(folder, name))
+
+    counts = section("counts").unpivot([], ["rows_before", "rows_after"], "item", "n")
+    rows = counts.select(F.lit("counts").alias("section"), "item", "n")
+    for name, key in (("companies", "Company"), ("titles", "Title"), ("locations", "Location"), ("skills", "skill")):
+        rows = rows.union(section(name).select(F.lit(name), key, "n"))
+    return rows

@@ -14,26 +14,27 @@ from jobscope.streaming import feed_streams
 FOLDER = data_dir("odd")
 
 
-def written(spark, prefix, table):
-    """The tables of that name in new folders of a job."""
+def new_tables(spark, prefix, job):
+    """What ``job`` returns, and the only folder with that prefix that it made."""
     root = job_folder(spark)
-    return [spark.read.parquet(os.path.join(root, f, table)) for f in os.listdir(root) if f.startswith(prefix + "-")]
+    before = set(os.listdir(root)) if os.path.isdir(root) else set()
+    rows = job(spark, FOLDER).collect()
+    (made,) = [f for f in os.listdir(root) if f not in before and f.startswith(prefix + "-")]
+    return rows, os.path.join(root, made)
 
 
 def test_ranking_page_writes_its_figure(spark):
-    before = len(written(spark, "count_jobs_page", "figures")) if os.path.isdir(job_folder(spark)) else 0
-    rows = postings.count_jobs_page(spark, FOLDER).collect()
+    rows, folder = new_tables(spark, "count_jobs_page", postings.count_jobs_page)
     page = pages.count_jobs_page(read_postings(spark, FOLDER))
     assert rows == page.rows.collect()
-    figures = written(spark, "count_jobs_page", "figures")
-    assert len(figures) == before + 1 and all(f.collect() == page.figures.collect() for f in figures)
+    assert spark.read.parquet(os.path.join(folder, "figures")).collect() == page.figures.collect()
 
 
 def test_report_writes_every_section(spark):
-    skills = postings.batch_report(spark, FOLDER).collect()
+    skills, folder = new_tables(spark, "batch_report", postings.batch_report)
     assert skills == sorted(skills, key=lambda r: (-r.n, r.skill))
     expected = cleaning.clean_counts(read_postings(spark, FOLDER)).collect()
-    assert written(spark, "batch_report", "counts")[-1].collect() == expected
+    assert spark.read.parquet(os.path.join(folder, "counts")).collect() == expected
 
 
 def test_published_counts(spark):
