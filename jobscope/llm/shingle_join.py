@@ -11,7 +11,8 @@ pairs inside a group:
    is a signature by itself, frequent ones only in pairs, for which the
    prefix reaches further.  Linked nodes always share a signature.
 4. In each signature's list, members are first verified against one leader.
-   Only pairs that are still in different groups are then verified one by one.
+   Pairs that are still in different groups are then verified inside the tasks,
+   which pass on only the links that join groups: rows grow with the nodes.
 """
 
 from __future__ import annotations
@@ -40,7 +41,9 @@ LONER_ROUNDS = 2
 COUNTED_AT_ONCE = 500_000
 #: Nodes of one signature's list that meet at once, and signature rows in a task.
 LISTED_AT_ONCE = 2_000
-ROWS_LISTED_AT_ONCE = 50_000
+ROWS_LISTED_AT_ONCE = 20_000
+#: Sets that one set is held against at once.
+PAIRS_AT_ONCE = 256
 #: A shingle in the prefixes of more nodes than this is frequent.
 FREQUENT = 50
 #: Most frequent shingles sent to every executor (8 bytes each); the limit above rises with the data to keep to it.
@@ -301,16 +304,17 @@ def _can_link(a: str, b: str) -> Column:
     return F.least(f"{a}shared", f"{b}shared") * 9 >= sizes * 4
 
 
-def _partners(block: pd.DataFrame) -> pd.DataFrame:
-    """For each node, the others of its lists that it must still be held against.
+def _partners(lists: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs of nodes that share a list and must still be held against each other.
 
-    ``block`` holds whole lists; ``low`` and ``high`` name the two parts of a
-    long list that meet here.  Members of a list's largest group need no
-    comparison with each other, so only the rest is held against all.
+    Returns the nodes and the pairs as places among them, sorted by the first.
+    ``low`` and ``high`` name the two parts of a long list that meet here.
+    Members of a list's largest group need no comparison with each other, so
+    only the rest is held against all.
     """
-    block = block.sort_values(["signature", "low", "high", "label"])
-    node, size, shared, label, part = (block[c].to_numpy(np.int64) for c in ("node", "size", "shared", "label", "part"))
-    keys = block[["signature", "low", "high"]].to_numpy(np.int64)
+    lists = lists.sort_values(["signature", "low", "high", "label"])
+    node, size, shared, label, part = (lists[c].to_numpy(np.int64) for c in ("node", "size", "shared", "label", "part"))
+    keys = lists[["signature", "low", "high"]].to_numpy(np.int64)
     starts = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]).any(axis=1)])).tolist()
     names, number = np.unique(node, return_inverse=True)
     found, waiting, count = np.zeros(0, np.int64), [], 0
@@ -331,32 +335,63 @@ def _partners(block: pd.DataFrame) -> pd.DataFrame:
             count += len(waiting[-1])
         if count > 1_000_000 or end == len(node):
             found, waiting, count = np.unique(np.concatenate([found, *waiting])), [], 0
-    i, j = np.divmod(found, len(names))
-    first = _firsts(i)
-    others = np.split(names[j], first[1:]) if len(first) else []
-    return pd.DataFrame({"a": names[i[first]], "others": [x.tobytes() for x in others]})
+    return names, *np.divmod(found, len(names))
 
 
-def _open_pairs(rows: DataFrame) -> DataFrame:
-    """Distinct pairs ``a``, ``b`` with different labels that share a signature and could link.
+def _linked_with(s: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """Which of the ``others`` link with the sorted set ``s``."""
+    sizes = np.array([len(o) for o in others])
+    values = np.concatenate(others)
+    common = s[np.minimum(np.searchsorted(s, values), len(s) - 1)] == values
+    common = np.add.reduceat(common, np.cumsum(sizes) - sizes, dtype=np.int64)
+    return 100 * common >= 80 * (len(s) + sizes - common)
 
-    Pairs that share many signatures are merged inside the tasks, before they
-    become rows.  Long lists are cut into parts, and every two parts meet.
+
+def _joining_links(lists: pd.DataFrame, sets: pd.DataFrame) -> pd.DataFrame:
+    """Links ``a``, ``b`` that join the groups of these lists, no more than there are nodes.
+
+    Pairs are verified here.  Those already in one group are skipped, and
+    those that don't link leave no row.
+    """
+    links: list[tuple[int, int]] = []
+    if len(lists) and len(sets):
+        names, first, second = _partners(lists)
+        known = dict(zip(sets["member"].to_numpy(), sets["shingles"]))
+        group = np.zeros(len(names), np.int64)
+        group[np.searchsorted(names, lists["node"].to_numpy())] = lists["label"].to_numpy()
+        starts = _firsts(first)
+        for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(first)]):
+            a, others = int(first[start]), second[start:end]
+            s = np.frombuffer(known[names[a]], np.uint64)
+            for at in range(0, len(others), PAIRS_AT_ONCE):
+                some = others[at : at + PAIRS_AT_ONCE]
+                some = some[group[some] != group[a]]
+                if len(some):
+                    for b in some[_linked_with(s, [np.frombuffer(known[names[o]], np.uint64) for o in some])].tolist():
+                        if group[a] != group[b]:
+                            group[group == group[b]] = group[a]
+                            links.append((names[a], names[b]))
+    return pd.DataFrame(np.array(links, np.int64).reshape(-1, 2), columns=["a", "b"])
+
+
+def _open_links(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between nodes with different labels that share a signature, enough to join their groups.
+
+    ``rows`` are signature rows with ``leader``, the first node of the
+    signature's list.  The lists of one leader, which mostly hold the same nodes,
+    meet in one block together with these nodes' sets.  Long lists are cut into
+    parts, and every two parts meet.
     """
     sizes = rows.groupBy("signature").agg(F.ceil(F.count("*") / LISTED_AT_ONCE).cast("int").alias("parts"))
     cut = rows.join(sizes, "signature").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
     met = cut.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     met = met.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-    tasks = max(1, rows.count() // ROWS_LISTED_AT_ONCE)
-    lists = met.withColumn("block", F.pmod(F.xxhash64("signature", "low", "high"), F.lit(tasks)))
-
-    def merge(block: pd.DataFrame) -> pd.DataFrame:
-        found = [(a, np.unique(np.concatenate([np.frombuffer(x, np.int64) for x in some]))) for a, some in block.groupby("a")["others"]]
-        return pd.DataFrame({"a": np.repeat([a for a, _ in found], [len(b) for _, b in found]), "b": np.concatenate([b for _, b in found])})
-
-    columns = ["block", "signature", "low", "high", "part", "node", "size", "shared", "label"]
-    listed = lists.select(*columns).groupBy("block").applyInPandas(_partners, "a bigint, others binary")
-    return listed.groupBy(F.pmod(F.xxhash64("a"), F.lit(4 * tasks))).applyInPandas(merge, "a bigint, b bigint")
+    blocks = max(1, rows.count() // ROWS_LISTED_AT_ONCE)
+    lists = met.withColumn("block", F.pmod(F.xxhash64("leader", "low", "high"), F.lit(blocks)))
+    lists = lists.select("block", "signature", "low", "high", "part", "node", "size", "shared", "label").checkpoint()
+    members = lists.select(F.col("block").alias("place"), F.col("node").alias("member")).distinct()
+    needed = members.join(sets.select(F.col("node").alias("member"), "shingles"), "member")
+    return lists.groupBy("block").cogroup(needed.groupBy("place")).applyInPandas(_joining_links, "a bigint, b bigint").checkpoint()
 
 
 def link_nodes(sets: DataFrame, leader_rounds: int = 2) -> DataFrame:
@@ -375,8 +410,8 @@ def link_nodes(sets: DataFrame, leader_rounds: int = 2) -> DataFrame:
         pairs = pairs.groupBy(F.col("node").alias("a")).agg(F.min("leader.node").alias("b"))
         labels = connected(labels, verified(pairs, sets))
     labelled, leaders = _open_signatures(rows, labels, 0)
-    pairs = _open_pairs(labelled.join(leaders.select("signature"), "signature").checkpoint())
-    return connected(labels, verified(pairs, sets))
+    still_open = labelled.join(leaders.select("signature", F.col("leader.node").alias("leader")), "signature").checkpoint()
+    return connected(labels, _open_links(still_open, sets))
 
 
 def _first_of_component(df: DataFrame, key: str, text: str) -> DataFrame:

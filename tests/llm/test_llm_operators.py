@@ -79,6 +79,21 @@ def test_shingle_join_equals_brute_force(spark):
     assert shingle_join.link_components(docs(spark, [])).count() == 0
 
 
+def test_large_families_below_the_limit_make_few_rows(spark, monkeypatch):
+    """Texts that share 70 % of their shingles, and a chain of links through them."""
+    made = []
+    joined = shingle_join._open_links
+    monkeypatch.setattr(shingle_join, "_open_links", lambda rows, sets: made.append(joined(rows, sets)) or made[-1])
+    monkeypatch.setattr(shingle_join, "LISTED_AT_ONCE", 50)
+    common = [f"c{i}" for i in range(80)]
+    texts = [" ".join([*common, *(f"own{n}x{i}" for i in range(15))]) for n in range(250)]
+    for n in range(0, 250, 5):  # each a near copy of one text of the family
+        texts.append(" ".join([*texts[n].split()[:-3], "a", "b", f"e{n}"]))
+    found = {r.doc_id: r.component_id for r in shingle_join.link_components(docs(spark, texts)).collect()}
+    assert found == {i: i if i < 250 else 5 * (i - 250) for i in range(300)}
+    assert made[0].count() <= len(texts)
+
+
 def test_repeated_rows_and_keys_are_linked_once(spark):
     words = [f"w{i}" for i in range(60)]
     text, near, other, alone = " ".join(words), " ".join([*words[:-1], "x"]), " ".join(words[::-1]), "resembles nothing else in here at all"
