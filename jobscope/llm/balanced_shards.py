@@ -116,7 +116,9 @@ def shard_documents(df: DataFrame, shards: int = 16, key: str = "doc_id", text:
     A document's size is the UTF-8 length of its text plus one for a line
     end; null and empty texts count as equal.  Documents with equal texts
     share a shard, unless they outweigh a fair share of all bytes.  Such a
-    group fits no shard and is cut, by ``key``, into the fewest parts that do.
+    group fits no shard and is cut into the fewest parts that do, whose sizes
+    differ by one document at most.  Rows that repeat a key are placed one by
+    one; which of them gets which slot is open.
     """
     use_checkpoint_root(df.sparkSession)
     whole = F.coalesce(F.col(text), F.lit(""))
@@ -127,13 +129,13 @@ def shard_documents(df: DataFrame, shards: int = 16, key: str = "doc_id", text:
         F.md5(whole.cast("binary")).alias("copies"),
     ).checkpoint()
     sizes = rows.groupBy("copies").agg(F.sum("size").alias("bytes"))
-    fair = rows.agg(F.sum("size")).first()[0]
-    fair = max(1, (fair or 0) // shards)
-    large = sizes.where(F.col("bytes") > fair).select("copies", F.ceil(F.col("bytes") / fair).cast("int").alias("pieces"))
-    # At most one group per shard can be that large.
-    rows = rows.join(F.broadcast(large), "copies", "left").withColumn(
-        "group", F.concat_ws("-", "copies", F.pmod(F.xxhash64(key), F.col("pieces")).cast("string"))
-    )
+    total = rows.agg(F.sum("size")).first()[0] or 1
+    pieces = F.ceil(F.col("bytes") * shards / total).cast("int")
+    large = F.broadcast(sizes.where(F.col("bytes") * shards > total).select("copies", pieces.alias("pieces")))  # fewer than there are shards, or one
+    numbered = number_rows(rows.join(large, "copies"), "copies", key, "copy")
+    cut = F.concat_ws("-", "copies", F.pmod("copy", "pieces").cast("string"))
+    whole_groups = rows.join(large, "copies", "left_anti").withColumn("group", F.col("copies"))
+    rows = whole_groups.unionByName(numbered.withColumn("group", cut).select(*whole_groups.columns))
     groups = rows.groupBy("group").agg(F.sum("size").alias("bytes"))
     placed = rows.join(assign_groups(groups, shards), "group").select(key, "size", "text_crc32", "shard").checkpoint()
     return number_rows(placed, "shard", key)

@@ -33,6 +33,8 @@ from jobscope.sources.tables import read_table
 
 #: Labelled texts of each language that the text model is fitted on, if there are as many.
 TRAINING_TEXTS = 20_000
+#: Most languages that a model tells apart.
+LANGUAGES = 1_000
 #: Hashed byte trigrams are counted in this many cells.
 CELLS = 1 << 16
 #: Log-likelihood of a text counts as if neighbouring trigrams told this share.
@@ -83,13 +85,16 @@ def fit_text_model(df: DataFrame, text: str = "text", language: str = "lang", mo
     """Fits the text model on a random sample of about ``most`` texts of each language.
 
     A language with fewer texts is fitted on all of them, so that the model
-    knows every labelled language however large the table is.
-    Each task sums up its texts, so that a few tables of counts per language
-    travel, whatever the texts' lengths.
+    knows every labelled language however large the table is.  Of more than
+    :data:`LANGUAGES` different labels, the commonest count.  Each task sums
+    up its texts and passes on the cells that they fill.  Without labelled
+    texts the model knows no language.
     """
     labelled = df.select(F.col(text).alias("text"), F.col(language).alias("lang")).where("text is not null and lang is not null")
-    counts = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
-    chosen = labelled.sampleBy("lang", {lang: min(1.0, most / n) for lang, n in counts.items()}, seed=7) if counts else labelled
+    counts = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()}
+    if not counts:
+        return TextModel((), np.zeros((CELLS, 0), np.float32))
+    chosen = labelled.sampleBy("lang", {lang: min(1.0, most / n) for lang, n in counts.items()}, seed=7)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables: dict[str, np.ndarray] = {}
@@ -98,19 +103,16 @@ def fit_text_model(df: DataFrame, text: str = "text", language: str = "lang", mo
                 data = _bytes_of(value.as_py())
                 if len(data) >= 3:
                     tables[lang] = tables.get(lang, 0) + np.bincount(_cells(data), minlength=CELLS)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(tables), pa.string()), pa.array([t.astype("<i8").tobytes() for t in tables.values()], pa.binary())], names=["lang", "counts"]
-        )
+        for lang, table in tables.items():
+            filled = np.flatnonzero(table)
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(filled)), pa.array(filled.astype(np.int32)), pa.array(table[filled])], names=["lang", "cell", "n"])
 
-    def add(key: tuple, tables: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(t, "<i8") for t in tables["counts"])
-        return pd.DataFrame({"lang": [key[0]], "counts": [total.tobytes()]})
-
-    schema = "lang string, counts binary"
-    counted = chosen.mapInArrow(count, schema).groupBy("lang").applyInPandas(add, schema).collect()
-    counted.sort(key=lambda row: row.lang)
-    tables = np.array([np.frombuffer(row.counts, "<i8") for row in counted]).reshape(-1, CELLS) + 0.5
-    return TextModel(tuple(row.lang for row in counted), np.log(tables / tables.sum(axis=1, keepdims=True) * CELLS).T.astype(np.float32))
+    # At most one row per language and cell reaches the driver.
+    cells = chosen.mapInArrow(count, "lang string, cell int, n bigint").groupBy("lang", "cell").agg(F.sum("n").alias("n")).toPandas()
+    languages = sorted(set(cells["lang"]))
+    tables = np.full((len(languages), CELLS), 0.5)
+    tables[np.searchsorted(languages, cells["lang"]), cells["cell"]] += cells["n"]
+    return TextModel(tuple(languages), np.log(tables / tables.sum(axis=1, keepdims=True) * CELLS).T.astype(np.float32))
 
 
 def address_host(address: Column) -> Column:
@@ -179,6 +181,8 @@ def identify_languages(
 
     df = df.drop("language", "confidence", "text_evidence")
     columns = df.columns
+    if not languages:
+        return df.withColumns({"language": F.lit(UNDETERMINED), "confidence": F.lit(0.0), "text_evidence": F.lit(0.0)})
     flat = F.array(*[F.lit(0.0)] * len(languages))
     stated = F.lower(F.regexp_extract(F.col(declared), "^[A-Za-z]+", 0)) if declared else F.lit(None).cast("string")
     # Against a declaration by chance: any of the languages, or another one.
@@ -226,7 +230,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_known_languages(documents: DataFrame) -> DataFrame:
-    """The documents whose language is known, with their columns unchanged."""
+    """The documents whose language is known, with their columns unchanged.
+
+    If no text is labelled, no language can be told and all documents stay.
+    """
+    model = fit_text_model(documents)
+    if not model.languages:
+        return documents
     whole = documents.select("text", "lang", "source", F.struct("*").alias("document"))
-    found = identify_languages(whole, fit_text_model(documents), declared="lang", address="source")
+    found = identify_languages(whole, model, declared="lang", address="source")
     return found.where(F.col("language") != UNDETERMINED).select("document.*")

@@ -11,6 +11,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobscope.llm import balanced_shards, byte_pair, decontamination, language_id, personal_data
 from jobscope.llm import phrase_fingerprints, shingle_join, token_counts, url_filter, warc_archives
@@ -209,9 +210,15 @@ def test_shards_are_even_and_keep_copies_together(spark):
         slots = sorted(r.slot for r in rows if r.shard == s)
         assert slots == list(range(len(slots)))
     assert len({r.shard for r in rows if texts[r.doc_id] == "same"}) == 1
-    hot = balanced_shards.shard_documents(docs(spark, ["copy" * 9] * 400 + ["y"]), 4).collect()
-    sizes = [sum(r.size for r in hot if r.shard == s) for s in range(4)]
-    assert len(hot) == 401 and max(sizes) < 2 * min(sizes)
+    assert balanced_shards.shard_documents(docs(spark, [])).count() == 0
+
+
+@pytest.mark.parametrize("copies,others", [(10_001, 0), (6_000, 4_001), (401, 1)])
+def test_large_groups_of_copies_are_cut_evenly(spark, copies, others):
+    texts = ["some copied text"] * copies + [f"another text {i:04}" for i in range(others)]
+    rows = balanced_shards.shard_documents(docs(spark, texts), 16).collect()
+    sizes = [sum(r.size for r in rows if r.shard == s) for s in range(16)]
+    assert len(rows) == len(texts) and max(sizes) - min(sizes) <= max(r.size for r in rows)
 
 
 def test_languages_on_held_out_texts(spark):
@@ -253,6 +260,15 @@ def test_all_evidence_tells_languages_from_random_text(spark):
     assert found[200] == "de"
 
 
+def test_tables_without_labels_or_rows(spark):
+    unlabelled = docs(spark, ["some text", None, ""]).withColumn("lang", F.lit(None).cast("string"))
+    for table in (unlabelled, docs(spark, [])):
+        model = language_id.fit_text_model(table)
+        found = language_id.identify_languages(table, model, declared="lang", address="source").collect()
+        assert model.languages == () and [(r.language, r.confidence) for r in found] == [("und", 0.0)] * table.count()
+        assert language_id.keep_known_languages(table).collect() == table.collect()
+
+
 def test_rare_languages_stay_in_the_model(spark):
     rows = [(i, "the of and to that with this from", "en") for i in range(2000)] + [(2000, "και το να είναι με την από", "el")]
     table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
