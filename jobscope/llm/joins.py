@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobscope.session import use_checkpoint_root
+from jobscope.session import fresh_job_folder, use_checkpoint_root
 
 #: Rows of a few short columns that every executor can hold.
 BROADCAST_ROWS = 1_000_000
@@ -19,3 +19,15 @@ def computed(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     use_checkpoint_root(df.sparkSession)
     df = df.checkpoint()
     return F.broadcast(df) if df.count() <= most else df
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to a new job folder and read again.
+
+    This cuts the lineage as a checkpoint does, and tells Spark the table's true
+    size.  A checkpoint keeps the estimate; in a loop of joins estimates
+    multiply into numbers that fill the driver's memory.
+    """
+    path = fresh_job_folder(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

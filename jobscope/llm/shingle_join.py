@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobscope.llm.arrow import ROWS_AT_ONCE, map_column
-from jobscope.llm.joins import computed
+from jobscope.llm.joins import computed, stored
 from jobscope.llm.shingles import mix, shingle_sets
 from jobscope.session import use_checkpoint_root
 from jobscope.sources.tables import read_table
@@ -272,18 +272,18 @@ def connected(labels: DataFrame, links: DataFrame) -> DataFrame:
     if links.isEmpty():
         return labels
     lifted = links.join(labels.toDF("a", "x"), "a").join(labels.toDF("b", "y"), "b").where("x <> y").select("x", "y")
-    edges = lifted.union(lifted.select("y", "x")).distinct().checkpoint()
-    best = edges.groupBy("x").agg(F.least(F.col("x"), F.min("y")).alias("to")).checkpoint()
+    edges = stored(lifted.union(lifted.select("y", "x")).distinct())
+    best = stored(edges.groupBy("x").agg(F.least(F.col("x"), F.min("y")).alias("to")))
     while True:
         step = edges.join(best.toDF("y", "near"), "y").groupBy("x").agg(F.min("near").alias("near"))
         step = best.join(step, "x").select("x", F.least("to", "near").alias("new"), "to")
-        step = step.join(best.toDF("new", "jump"), "new").select("x", F.least("new", "jump").alias("new"), "to").checkpoint()
+        step = stored(step.join(best.toDF("new", "jump"), "new").select("x", F.least("new", "jump").alias("new"), "to"))
         done = step.where("new <> to").isEmpty()
         best = step.select("x", F.col("new").alias("to"))
         if done:
             break
     merged = labels.join(best.toDF("label", "to"), "label", "left")
-    return merged.select("node", F.coalesce("to", "label").alias("label")).checkpoint()
+    return stored(merged.select("node", F.coalesce("to", "label").alias("label")))
 
 
 def _open_signatures(rows: DataFrame, labels: DataFrame, order: int) -> tuple[DataFrame, DataFrame]:
