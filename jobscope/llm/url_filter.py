@@ -1,10 +1,11 @@
 """URL filter: rules first, then a character language-model ratio.
 
 URLs that a rule covers train two Markov models of variable order, one for
-accepted and one for rejected URLs.  Each predicts a character from the two
-before it and falls back on shorter contexts as far as the longer ones were
-rarely seen.  Any other URL gets the mean log-likelihood difference per
-character, held against a threshold calibrated on URLs kept out of training.
+accepted and one for rejected URLs.  Each predicts a character from the
+longest run of characters before it that the training URLs hold often enough,
+and falls back on shorter runs as far as the longer one was rarely seen.  Any
+other URL gets the mean log-likelihood difference per character, held against
+a threshold calibrated on URLs kept out of training.
 """
 
 from __future__ import annotations
@@ -15,12 +16,17 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobscope.llm.joins import computed, stored
 from jobscope.session import use_checkpoint_root
 from jobscope.sources.tables import read_table
 
-#: Characters that the models tell apart; all others are one more symbol, 0.
-ALPHABET = "abcdefghijklmnopqrstuvwxyz0123456789-._~/:?#&=%+@"
-SYMBOLS = len(ALPHABET) + 1
+#: The longest context, in characters.
+ORDER = 5
+#: A context counts as known once the training URLs hold it so often.
+LEAST_SEEN = 10
+#: Without any evidence, a character has the probability 1 / SYMBOLS.
+SYMBOLS = 128
+_START, _END = "\x02", "\x03"
 #: One of so many labelled URLs is kept out of training for the calibration.
 FOLDS = 5
 
@@ -54,67 +60,76 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> tuple[Co
     return prefix, verdict
 
 
-def _trigrams(url: Column) -> Column:
-    """One number per character and end: the symbol with the two before it."""
-    symbols = F.transform(F.split(F.translate(F.coalesce(url, F.lit("")), _UPPER, _LOWER), ""), lambda c: F.when(c == "", 0).otherwise(F.instr(F.lit(ALPHABET), c)))
-    border = F.array(F.lit(0), F.lit(0))
-    padded = F.concat(border, symbols, F.array(F.lit(0)))
-    following = F.slice(padded, 2, F.size(padded) - 2)
-    last = F.slice(padded, 3, F.size(padded) - 2)
-    before = F.slice(padded, 1, F.size(padded) - 2)
-    pairs = F.zip_with(before, following, lambda a, b: a * SYMBOLS + b)
-    return F.zip_with(pairs, last, lambda ab, c: ab * SYMBOLS + c)
+def _windows(url: Column, first: int) -> Column:
+    """For each character and the end: it and the :data:`ORDER` characters before.
+
+    Window 0 comes before the first character and holds start marks only.
+    A-Z are lower-cased.
+    """
+    letters = F.filter(F.split(F.translate(url, _UPPER, _LOWER), ""), lambda c: c != "")
+    padded = F.concat(F.array_repeat(F.lit(_START), ORDER + 1), letters, F.array(F.lit(_END)))
+    return F.transform(F.sequence(F.lit(first), F.size(padded) - ORDER - 1), lambda at: F.concat(*[F.get(padded, at + i) for i in range(ORDER + 1)]))
+
+
+def _endings(window: Column) -> list[Column]:
+    """The last character of a window, the last two, and so on."""
+    return [F.substring(window, -n, n) for n in range(1, ORDER + 2)]
 
 
-def fit_ratios(labelled: DataFrame) -> DataFrame:
-    """``ratio``, the log-likelihood difference, of every trigram ``abc``.
+def fit_weights(labelled: DataFrame) -> DataFrame:
+    """``weight`` of every known run of characters, by its hash ``run``.
 
     ``labelled`` has ``url`` and a boolean ``accepted``.  With N(x) the count
-    of x and T(x) the number of different symbols seen after it,
-    P(c|ab) = (N(abc) + T(ab) P(c|b)) / (N(ab) + T(ab)), and likewise for the
-    shorter contexts, down to the uniform distribution.  The table has a
-    fixed size, whatever the number of URLs.
+    of x and T(h) the number of different characters seen after the context h,
+    P(c|h) = (N(hc) + T(h) P(c|h')) / (N(h) + T(h)), where h' is h without its
+    first character.  The log-likelihood difference of a URL is then a sum over
+    the runs in it: hc adds what it changes against h'c, and h what any
+    character unseen after it changes.  Characters that no training URL holds
+    change nothing.  More URLs make more contexts known.
     """
-    spark = labelled.sparkSession
-    k = SYMBOLS
-    seen = labelled.select("accepted", F.explode(_trigrams(F.col("url"))).alias("abc")).groupBy("abc").agg(
-        *[F.count(F.when(F.col("accepted") == flag, 1)).alias(name) for flag, name in ((True, "yes"), (False, "no"))]
+    kinds = {"yes": F.col("accepted"), "no": ~F.col("accepted")}
+    windows = labelled.select("accepted", F.explode(_windows(F.col("url"), 1)).alias("window"))
+    windows = windows.groupBy("window").agg(*[F.count_if(is_kind).alias(kind) for kind, is_kind in kinds.items()])
+    runs = windows.select("yes", "no", F.explode(F.array(*_endings(F.col("window")))).alias("run"))
+    runs = runs.groupBy("run").agg(F.sum("yes").alias("yes"), F.sum("no").alias("no"))
+    runs = stored(runs.withColumn("context", F.substr("run", F.lit(1), F.length("run") - 1)))
+    contexts = runs.groupBy("context").agg(
+        *[F.sum(kind).alias(f"all_{kind}") for kind in kinds],
+        *[F.greatest(F.count_if(F.col(kind) > 0), F.lit(1)).alias(f"kinds_{kind}") for kind in kinds],
     )
-    cells = spark.range(k**3).select(F.col("id").cast("int").alias("abc")).join(seen, "abc", "left").na.fill(0)
-    cells = cells.withColumns({"ab": F.floor(F.col("abc") / k), "bc": F.col("abc") % (k * k), "b": F.floor(F.col("abc") / k) % k, "c": F.col("abc") % k})
-
-    def level(by: Sequence[str], context: str | None, rows: DataFrame) -> DataFrame:
-        """Counts and different followers of each context, joined to ``rows``."""
-        name = "_".join(by)
-        counts = cells.groupBy(*by).agg(*[F.sum(m).alias(f"{m}_{name}") for m in ("yes", "no")])
-        if context is None:
-            totals = counts.agg(*[f(f"{m}_{name}").alias(f"{n}_{m}_{name}") for m in ("yes", "no") for n, f in (("all", F.sum), ("kinds", lambda c: F.count(F.when(F.col(c) > 0, 1))))])
-            return rows.join(counts, by).join(F.broadcast(totals), F.lit(True))
-        totals = counts.groupBy(context).agg(*[f(f"{m}_{name}").alias(f"{n}_{m}_{name}") for m in ("yes", "no") for n, f in (("all", F.sum), ("kinds", lambda c: F.count(F.when(F.col(c) > 0, 1))))])
-        return rows.join(counts, by).join(totals, context)
-
-    rows = level(["c"], None, cells)
-    rows = level(["b", "c"], "b", rows)
-    rows = level(["ab", "c"], "ab", rows)
-
-    def probability(m: str) -> Column:
-        p = F.lit(1.0 / k)
-        for name in ("c", "b_c", "ab_c"):
-            kinds = F.greatest(F.col(f"kinds_{m}_{name}"), F.lit(1))
-            p = (F.col(f"{m}_{name}") + kinds * p) / (F.col(f"all_{m}_{name}") + kinds)
-        return p
-
-    return rows.select("abc", (F.log(probability("yes")) - F.log(probability("no"))).alias("ratio"))
-
-
-def likelihood_differences(urls: DataFrame, ratios: DataFrame) -> DataFrame:
+    contexts = contexts.where(F.col("all_yes") + F.col("all_no") >= LEAST_SEEN)
+    unseen = {kind: F.col(f"kinds_{kind}") / (F.col(f"all_{kind}") + F.col(f"kinds_{kind}")) for kind in kinds}
+    contexts = contexts.withColumn("unseen", F.when(F.col("context") == "", 0.0).otherwise(F.log(unseen["yes"]) - F.log(unseen["no"])))
+    known = stored(runs.join(contexts, "context"))
+
+    def longer(shorter: Column, counts: Column) -> Column:
+        """Probabilities one character of context further on."""
+        yes, no = [
+            (counts[kind] + counts[f"kinds_{kind}"] * shorter[kind]) / (counts[f"all_{kind}"] + counts[f"kinds_{kind}"]) for kind in kinds
+        ]
+        change = F.log(yes) - F.log(no) - F.log(shorter["yes"]) + F.log(shorter["no"]) - counts["unseen"]
+        return F.struct(yes.alias("yes"), no.alias("no"), change.alias("change"))
+
+    # A known run's endings are known too, so each run meets one row per character of it.
+    endings = known.select(F.col("run").alias("whole"), F.explode(F.array_distinct(F.array(*_endings(F.col("run"))))).alias("run"))
+    counts = F.struct(F.length("run").alias("length"), *[f"{name}{kind}" for kind in kinds for name in ("", "all_", "kinds_")], "unseen")
+    steps = endings.join(known, "run").groupBy("whole").agg(F.sort_array(F.collect_list(counts)).alias("steps"))
+    even = F.struct(F.lit(1 / SYMBOLS).alias("yes"), F.lit(1 / SYMBOLS).alias("no"), F.lit(0.0).alias("change"))
+    changes = steps.select(F.col("whole").alias("run"), F.aggregate("steps", even, longer)["change"].alias("weight"))
+    weights = changes.union(contexts.where("context != ''").select("context", "unseen"))
+    return weights.groupBy(F.xxhash64("run").alias("run")).agg(F.sum("weight").alias("weight"))
+
+
+def likelihood_differences(urls: DataFrame, weights: DataFrame) -> DataFrame:
     """Distinct values of ``url`` and their mean difference per character.
 
-    It is positive if a URL looks accepted.  ``ratios`` has a fixed size and
-    is broadcast; a URL's sum is formed before anything is shuffled.
+    It is positive if a URL looks accepted.  With ``weights`` marked for
+    broadcast, a URL's sum is formed before anything is shuffled.
     """
-    characters = urls.select("url").distinct().select("url", F.explode(_trigrams(F.col("url"))).alias("abc"))
-    return characters.join(F.broadcast(ratios), "abc").groupBy("url").agg(F.avg("ratio").alias("difference"))
+    hashes = F.flatten(F.transform(_windows(F.col("url"), 0), lambda w: F.array(*[F.xxhash64(e) for e in _endings(w)])))
+    runs = urls.select("url").distinct().select("url", F.explode(hashes).alias("run"))
+    total = F.coalesce(F.sum("weight"), F.lit(0.0))
+    return runs.join(weights, "run", "left").groupBy("url").agg((total / (F.length("url") + 1)).alias("difference"))
 
 
 def judge_urls(df: DataFrame, rules: Sequence[Rule], url: str = "url") -> DataFrame:
@@ -134,8 +149,8 @@ def judge_urls(df: DataFrame, rules: Sequence[Rule], url: str = "url") -> DataFr
     judged = judged.withColumns({"rule": rule, "__ruled": verdict})
     labelled = judged.where("__ruled is not null").select(F.col("__url").alias("url"), (F.col("__ruled") == "allow").alias("accepted"))
     held_out = F.pmod(F.xxhash64("url"), F.lit(FOLDS)) == 0
-    ratios = fit_ratios(labelled.where(~held_out)).checkpoint()
-    differences = likelihood_differences(judged.select(F.col("__url").alias("url")), ratios).checkpoint()
+    weights = computed(fit_weights(labelled.where(~held_out)))
+    differences = likelihood_differences(judged.select(F.col("__url").alias("url")), weights).checkpoint()
     scored = labelled.where(held_out).join(differences, "url").groupBy("accepted")
     spread = scored.agg(F.avg("difference").alias("mean"), F.stddev_pop("difference").alias("spread")).collect()
     by_label = {row.accepted: row for row in spread}
