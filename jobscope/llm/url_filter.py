@@ -68,7 +68,12 @@ def _windows(url: Column, first: int) -> Column:
     """
     letters = F.filter(F.split(F.translate(url, _UPPER, _LOWER), ""), lambda c: c != "")
     padded = F.concat(F.array_repeat(F.lit(_START), ORDER + 1), letters, F.array(F.lit(_END)))
-    return F.transform(F.sequence(F.lit(first), F.size(padded) - ORDER - 1), lambda at: F.concat(*[F.get(padded, at + i) for i in range(ORDER + 1)]))
+
+    def cut(row: Column) -> Column:
+        return F.transform(F.sequence(F.lit(first), F.size(row) - ORDER - 1), lambda at: F.concat(*[F.get(row, at + i) for i in range(ORDER + 1)]))
+
+    # As a lambda's argument the padded URL is computed once, not for every character.
+    return F.transform(F.array(padded), cut)[0]
 
 
 def _endings(window: Column) -> list[Column]:
@@ -124,12 +129,13 @@ def likelihood_differences(urls: DataFrame, weights: DataFrame) -> DataFrame:
     """Distinct values of ``url`` and their mean difference per character.
 
     It is positive if a URL looks accepted.  With ``weights`` marked for
-    broadcast, a URL's sum is formed before anything is shuffled.
+    broadcast, a URL's mean is formed before anything is shuffled.
     """
     hashes = F.flatten(F.transform(_windows(F.col("url"), 0), lambda w: F.array(*[F.xxhash64(e) for e in _endings(w)])))
-    runs = urls.select("url").distinct().select("url", F.explode(hashes).alias("run"))
-    total = F.coalesce(F.sum("weight"), F.lit(0.0))
-    return runs.join(weights, "run", "left").groupBy("url").agg((total / (F.length("url") + 1)).alias("difference"))
+    runs = urls.select("url", F.explode(hashes).alias("run")).join(weights, "run", "left")
+    # A mean over runs, as copies of a URL repeat them.
+    runs_per_character = (ORDER + 1) * (F.length("url") + 2) / (F.length("url") + 1)
+    return runs.groupBy("url").agg((F.avg(F.coalesce("weight", F.lit(0.0))) * runs_per_character).alias("difference"))
 
 
 def judge_urls(df: DataFrame, rules: Sequence[Rule], url: str = "url") -> DataFrame:
