@@ -1,10 +1,11 @@
 """Web archives in ZIP packages: write pages, read records back by range.
 
-A package holds one compressed WARC file (``archive/data.warc.gz``, a gzip
-member per record) and its index (``indexes/index.cdxj``), both stored
-without further compression.  A reader finds them through the ZIP's central
-directory, with the ZIP64 records of large packages, and then reads single
-records straight out of the package: nothing is extracted.
+A package holds WARC files below ``archive/`` and CDXJ indexes of their records
+below ``indexes/``.  Those written here have one of each: a WARC file with a
+gzip member per record, and its index.  A reader finds them through the ZIP's
+central directory, with the ZIP64 records of large packages, and then reads
+single records straight out of the package: nothing is extracted.  Packages of
+other tools are read alike, as long as their WARC files are stored as they are.
 
 Files are opened through ``pyarrow.fs``, so any shared file system works that
 it supports (``file:``, ``hdfs:``, ``s3:``, ``gs:``).
@@ -13,6 +14,8 @@ it supports (``file:``, ``hdfs:``, ``s3:``, ``gs:``).
 from __future__ import annotations
 
 import base64
+import gzip
+import hashlib
 import json
 import re
 import struct
@@ -31,7 +34,8 @@ from jobscope.llm.joins import computed
 from jobscope.session import fresh_job_folder, use_checkpoint_root
 from jobscope.sources.tables import read_table
 
-DATA, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
+ARCHIVES, INDEXES = "archive/", "indexes/"
+DATA, INDEX = "data.warc.gz", "index.cdxj"
 #: Pages with equal payloads below this many bytes are all stored in full.
 REVISIT_BYTES = 1000
 #: Bytes of a package that one task reads at a time.
@@ -74,13 +78,26 @@ def _gzip(data: bytes) -> bytes:
     return packer.compress(data) + packer.flush()
 
 
+def _index_line(url: str | None, date: str, digest: str, offset: int, length: int, revisit: bool) -> str:
+    """An index line: the URL with its host's parts turned round, the time, and where the record lies."""
+    url = url or "about:blank"
+    parts = re.match(r"[^:/?#]+://(?:www\.)?([^/?#]*)([^#]*)", url.lower())
+    key = f"{','.join(reversed(parts[1].split('.')))}){parts[2] or '/'}" if parts else url.lower()
+    key = re.sub(r"[\x00-\x20\x7f]", lambda c: f"%{ord(c[0]):02x}", key)
+    entry = {"url": url, "mime": "warc/revisit" if revisit else "text/html", "status": "200", "digest": f"sha1:{base64.b32encode(bytes.fromhex(digest)).decode()}"}
+    entry |= {"length": str(length), "offset": str(offset), "filename": DATA}
+    return f"{key} {re.sub('[^0-9]', '', date)[:14]} {json.dumps(entry)}"
+
+
 def write_packages(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
     """Writes one package per task into ``folder``; returns their ``package`` paths.
 
     ``pages`` has ``page_id``, ``url`` and ``html`` (null: empty).  Of pages
     with equal payloads of at least :data:`REVISIT_BYTES`, the one with the
     largest id is stored and the others refer to it.  A repeated task writes
-    another file; only the files that the result names count.
+    another file; only the files that the result names count.  Repeated rows
+    and rows without a ``page_id`` get records of their own, and a group without
+    any id is stored in full.
     """
     use_checkpoint_root(pages.sparkSession)
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
@@ -99,15 +116,16 @@ def write_packages(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
         name = f"{uuid.uuid4().hex}.wacz"
         index, offset = [], 0
         with system.open_output_stream(f"{root}/{name}") as out, zipfile.ZipFile(out, "w", zipfile.ZIP_STORED) as package:
-            with package.open(DATA, "w", force_zip64=True) as data:
+            with package.open(ARCHIVES + DATA, "w", force_zip64=True) as data:
                 while first is not None:
                     for row in zip(*first.columns):
-                        packed = _gzip(_page_record(*[value.as_py() for value in row], date))
+                        page_id, url, payload, digest, refers_to = [value.as_py() for value in row]
+                        packed = _gzip(_page_record(page_id, url, payload, digest, refers_to, date))
                         data.write(packed)
-                        index.append(json.dumps({"offset": offset, "length": len(packed)}))
+                        index.append(_index_line(url, date, digest, offset, len(packed), refers_to is not None))
                         offset += len(packed)
                     first = next((b for b in batches if b.num_rows), None)
-            package.writestr(INDEX, "\n".join(index))
+            package.writestr(INDEXES + INDEX, "".join(f"{line}\n" for line in sorted(index)))
         yield pa.RecordBatch.from_arrays([pa.array([f"{folder}/{name}"])], names=["package"])
 
     return joined.mapInArrow(write, "package string").checkpoint()
@@ -166,6 +184,24 @@ def _zip64_order(extra: bytes, packed: int, full: int, header: int) -> tuple[int
     return packed, full, header
 
 
+def _indexed_records(file: pa.NativeFile, members: dict[str, Member]) -> list[tuple[str, int, int]]:
+    """WARC file, offset and length of every record that an index names, in order."""
+    found = set()
+    for name, member in members.items():
+        if not name.startswith(INDEXES) or not re.search(r"\.cdxj?(\.gz)?$", name):
+            continue
+        lines = file.read_at(member.size, member.start)
+        if member.method:
+            lines = zlib.decompress(lines, -15)
+        if name.endswith(".gz"):
+            lines = gzip.decompress(lines)
+        for line in lines.splitlines():
+            if b"{" in line and not line.startswith(b"!"):
+                entry = json.loads(line[line.index(b"{") :])
+                found.add((ARCHIVES + entry["filename"].removeprefix(ARCHIVES), int(entry["offset"]), int(entry["length"])))
+    return sorted(found)
+
+
 def record_ranges(packages: DataFrame) -> DataFrame:
     """``package``, ``start`` and the ``lengths`` of neighbouring records, by index."""
 
@@ -175,18 +211,19 @@ def record_ranges(packages: DataFrame) -> DataFrame:
                 system, name = _open_system(path)
                 with system.open_input_file(name) as file:
                     members = list_members(file)
-                    data, index = members[DATA], members[INDEX]
-                    if data.method or index.method:
-                        raise ValueError(f"{path}: members must be stored, not compressed")
-                    entries = [json.loads(line) for line in file.read_at(index.size, index.start).splitlines()]
-                starts, lengths = [], []
-                for entry in entries:
-                    if not lengths or sum_of >= RANGE_BYTES:
-                        starts.append(data.start + entry["offset"])
+                    records = _indexed_records(file, members)
+                starts, lengths, end = [], [], None
+                for archive, offset, length in records:
+                    if members[archive].method:
+                        raise ValueError(f"{path}: {archive} must be stored, not compressed")
+                    start = members[archive].start + offset
+                    if start != end or sum_of >= RANGE_BYTES:
+                        starts.append(start)
                         lengths.append([])
                         sum_of = 0
-                    lengths[-1].append(entry["length"])
-                    sum_of += entry["length"]
+                    lengths[-1].append(length)
+                    sum_of += length
+                    end = start + length
                 yield pa.RecordBatch.from_arrays([pa.array([path] * len(starts), pa.string()), pa.array(starts, pa.int64()), pa.array(lengths, pa.list_(pa.int64()))], names=["package", "start", "lengths"])
 
     return packages.mapInArrow(ranges, "package string, start bigint, lengths array<bigint>")
@@ -203,10 +240,27 @@ def parse_record(data: bytes) -> tuple[dict[str, str], bytes]:
 
 
 def _page_of(reference: str | None) -> int | None:
-    found = re.search(r"([0-9-]+)>$", reference or "")
+    found = re.fullmatch(r"<urn:x-page:(-?[0-9]+)>", reference or "")
     return int(found[1]) if found else None
 
 
+def _row(headers: dict[str, str], block: bytes) -> tuple:
+    """A record in the columns of :data:`_RECORDS`."""
+    http, payload = b"", block
+    if headers.get("content-type", "").startswith("application/http"):
+        http, _, payload = block.partition(b"\r\n\r\n")
+    kind, _, digest = headers.get("warc-payload-digest", "").partition(":")
+    revisit = headers["warc-type"] == "revisit"
+    if kind == "sha1":
+        digest = digest.lower() if len(digest) == 40 else base64.b32decode(digest).hex()
+    else:
+        digest = None if revisit else hashlib.sha1(payload).hexdigest()
+    stated = re.search(rb"(?i)\r\ncontent-length: *([0-9]+)", http)
+    size = (int(stated[1]) if stated else None) if revisit else len(payload)
+    page_id, refers_to = _page_of(headers.get("warc-record-id")), _page_of(headers.get("warc-refers-to"))
+    return page_id, headers.get("warc-target-uri"), headers["warc-type"], refers_to, digest, size, None if revisit else payload
+
+
 _RECORDS = "page_id bigint, url string, record_type string, refers_to bigint, payload_digest string, payload_bytes bigint, payload binary"
 
 
@@ -214,7 +268,9 @@ def read_packages(packages: DataFrame) -> DataFrame:
     """One row per record of the packages that ``package`` names.
 
     ``payload`` is null for revisits; ``payload_bytes`` and ``payload_digest``
-    (SHA-1, hexadecimal) then describe the payload referred to.
+    (SHA-1, hexadecimal) then describe the payload referred to, as far as the
+    record tells.  ``page_id`` and ``refers_to`` are null for records of other
+    tools.  Payloads are as transferred: a chunked or compressed one stays so.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,13 +282,9 @@ def read_packages(packages: DataFrame) -> DataFrame:
                 with system.open_input_file(name) as file:
                     data, at, rows = memoryview(file.read_at(sum(lengths), start)), 0, []
                 for length in lengths:
-                    headers, block = parse_record(zlib.decompress(data[at : at + length], 31))
+                    packed = data[at : at + length]
                     at += length
-                    http, _, payload = block.partition(b"\r\n\r\n")
-                    size = re.search(rb"(?i)\r\ncontent-length: *([0-9]+)", http)
-                    digest = base64.b32decode(headers["warc-payload-digest"].removeprefix("sha1:")).hex()
-                    revisit = headers["warc-type"] == "revisit"
-                    rows.append((_page_of(headers["warc-record-id"]), headers["warc-target-uri"], headers["warc-type"], _page_of(headers.get("warc-refers-to")), digest, int(size[1]), None if revisit else payload))
+                    rows.append(_row(*parse_record(zlib.decompress(packed, 31) if packed[:2] == b"\x1f\x8b" else bytes(packed))))
                 yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)], names=names)
 
     spread = record_ranges(packages).repartition(max(1, packages.rdd.getNumPartitions()))
