@@ -229,6 +229,34 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "language", "confidence", "text_evidence", (F.col("language") != UNDETERMINED).alias("kept"))
 
 
+def markup_language(html: Column) -> Column:
+    """The language that a page's ``html`` element declares, or null."""
+    found = F.regexp_extract(html, r"""(?i)<html\b[^<>]*?\slang\s*=\s*["']?([A-Za-z][A-Za-z-]*)""", 1)
+    return F.when(found != "", found)
+
+
+def page_text(html: Column) -> Column:
+    """The text of a page: without tags, scripts, styles, comments and entities."""
+    return F.regexp_replace(html, r"(?i)<(?:script|style)\b[^<>]*>[^<]*|<[^<>]*>|&#?\w{1,20};", " ")
+
+
+def identify_page_languages(pages: DataFrame, model: TextModel) -> DataFrame:
+    """``page_id``, ``declared`` language and the columns of :func:`identify_languages`.
+
+    ``pages`` has ``page_id``, ``url`` and ``html``.  The page's text, the
+    language that its markup declares, the suffix of its address and its host
+    are weighed together.  A null page has no text and is ``und``.
+    """
+    read = pages.select("page_id", "url", page_text(F.col("html")).alias("text"), markup_language(F.col("html")).alias("declared"))
+    found = identify_languages(read, model, declared="declared", address="url")
+    return found.select("page_id", "declared", "language", "confidence", "text_evidence")
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every page, by a text model of the labelled documents."""
+    return identify_page_languages(read_table(spark, folder, "pages"), fit_text_model(read_table(spark, folder, "documents")))
+
+
 def keep_known_languages(documents: DataFrame) -> DataFrame:
     """The documents whose language is known, with their columns unchanged.
 
