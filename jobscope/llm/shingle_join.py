@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobscope.llm.arrow import ROWS_AT_ONCE, map_column
-from jobscope.llm.joins import computed, stored
+from jobscope.llm.joins import computed
 from jobscope.llm.shingles import mix, shingle_sets
-from jobscope.session import use_checkpoint_root
+from jobscope.session import stored, use_checkpoint_root
 from jobscope.sources.tables import read_table
 
 #: Part of the hash space, in 256ths, in which shingles are counted to leave out loners.

@@ -16,8 +16,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobscope.llm.joins import computed, stored
-from jobscope.session import use_checkpoint_root
+from jobscope.llm.joins import computed
+from jobscope.session import stored, use_checkpoint_root
 from jobscope.sources.tables import read_table
 
 #: The longest context, in characters.

@@ -10,7 +10,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -49,3 +49,15 @@ def use_checkpoint_root(spark: SparkSession) -> str:
         return current
     sc.setCheckpointDir(checkpoint_root(spark))
     return sc.getCheckpointDir()
+
+
+def stored(df: DataFrame, name: str = "step") -> DataFrame:
+    """``df`` written to a new job folder and read again.
+
+    This cuts the lineage as a checkpoint does, computes ``df`` only once and
+    tells Spark the table's true size.  A checkpoint keeps the estimate; in a
+    loop of joins estimates multiply into numbers that fill the driver's memory.
+    """
+    path = fresh_job_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobscope.functions.text import skill_phrases
-from jobscope.operators.skill_rules import next_skill_rules
+from jobscope.operators.skill_rules import count_extensions, next_skill_rules, phrase_bitmaps
 
 
 def plain_rules(baskets, least):
@@ -33,3 +33,11 @@ def test_equals_plain_count(spark, share, least):
 
 def test_no_postings_give_no_rules(spark):
     assert next_skill_rules(spark.createDataFrame([], "Skills string")).collect() == []
+
+
+def test_tasks_count_whole_bitmaps_of_postings(spark):
+    third = F.when(F.col("id") % 3 == 0, "b").otherwise("c")
+    baskets = spark.range(0, 40000, 1, 2).select(F.array(F.lit("a"), third, F.lit("a")).alias("items"))
+    bitmaps = phrase_bitmaps(baskets, ["a", "b"])
+    assert bitmaps.count() <= 6
+    assert [tuple(r) for r in count_extensions(bitmaps, 2, [((0,), [1])]).collect()] == [(0, 1, 13334)]
