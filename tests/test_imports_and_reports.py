@@ -6,9 +6,11 @@ import os
 import random
 
 import csv_sequential
+from pyspark.sql import functions as F
 from sample_data import data_dir
 from jobscope.operators.changes import report_changes
-from jobscope.operators.spelling import normal_form, standardise
+from jobscope.operators.frequency import value_counts
+from jobscope.operators.spelling import common_spellings, normal_form, respelled, standardise
 from jobscope.plans import csv_files, postings
 from jobscope.schema import POSTING_COLUMNS
 from jobscope.session import job_folder
@@ -32,6 +34,22 @@ def test_import_takes_each_new_posting_once(spark, scratch):
     assert csv_files.import_records(lines, grown, table).count() == 0
 
 
+def test_rows_of_a_frequent_value_are_spread(spark):
+    names = F.when(F.col("id") % 10 == 0, F.concat(F.lit("e"), F.col("id"))).when(F.col("id") % 10 == 1, "ACME").otherwise("Acme")
+    rows = spark.range(20000).select(names.alias("Company"), F.col("id").cast("string").alias("Skills"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = respelled(rows, common_spellings(value_counts(rows, "Company"), "Company"), "Company", 20000)
+        parts = found.where("Company = 'Acme'").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(p["count"] for p in parts) == 18000 and max(p["count"] for p in parts) < 4000
+
+
 def test_standard_spellings_keep_their_laws(spark):
     rng = random.Random(4)
     spellings = ["Acme", "acme", " ACME", "Acme  Co", "acme co", "Acme\tCo ", "Été", "ÉTÉ", "", " ", "x"]
