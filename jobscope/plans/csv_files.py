@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from jobscope.files import path_exists
 from jobscope.operators.cleaning import clean_rows
 from jobscope.plans.publish import publish
-from jobscope.session import job_folder, use_checkpoint_root
+from jobscope.session import job_folder, stored, use_checkpoint_root
 from jobscope.sources import csv_lines
 from jobscope.sources.tables import CSV_LINES, read_postings, read_table
 
@@ -101,9 +101,10 @@ def import_records(lines: DataFrame, postings: DataFrame, table: str) -> DataFra
     the records that are new to ``postings``.
     """
     spark = lines.sparkSession
-    use_checkpoint_root(spark)
-    classified = csv_lines.classify_records(csv_lines.csv_records(lines))
-    new = rows_not_in(clean_rows(csv_lines.accepted_postings(classified)), postings).checkpoint()
+    # Each step is written out, so that lines are cut into fields once, and fields into values once.
+    records = stored(csv_lines.csv_records(lines).select("fields", "header"), "csv_records")
+    accepted = stored(csv_lines.accepted_postings(csv_lines.classify_records(records)), "accepted_records")
+    new = stored(rows_not_in(stored(clean_rows(accepted), "complete_records"), postings), "new_postings")
     missing = rows_not_in(new, spark.read.schema(new.schema).parquet(table)) if path_exists(spark, table) else new
     missing.write.mode("append").parquet(table)
     return new

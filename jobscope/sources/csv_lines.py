@@ -247,9 +247,9 @@ def to_postings(records: DataFrame, columns: Sequence[str] = POSTING_COLUMNS) ->
     out = []
     for name in columns:
         pos = F.array_position(F.col("header"), F.lit(name)).cast("int")
-        raw = F.when(pos > 0, F.get(F.col("fields"), pos - 1))
-        out.append(field_value(raw).alias(name))
-    return records.select(*out)
+        out.append(F.when(pos > 0, F.get(F.col("fields"), pos - 1)).alias(name))
+    # A second step, since a field's value names its text several times.
+    return records.select(*out).select(*[field_value(F.col(name)).alias(name) for name in columns])
 
 
 def load_postings_csv(lines: DataFrame, columns: Sequence[str] = POSTING_COLUMNS, block_lines: int = BLOCK_LINES) -> DataFrame:

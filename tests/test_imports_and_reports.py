@@ -34,6 +34,20 @@ def test_import_takes_each_new_posting_once(spark, scratch):
     assert csv_files.import_records(lines, grown, table).count() == 0
 
 
+def test_import_cuts_each_record_once(spark, scratch, monkeypatch):
+    cut, seen = csv_files.csv_lines.csv_records, spark.sparkContext.accumulator(0)
+
+    def see(fields):
+        seen.add(1)
+        return fields
+
+    monkeypatch.setattr(csv_files.csv_lines, "csv_records", lambda lines: cut(lines).withColumn("fields", F.udf(see, "array<string>")("fields")))
+    lines = [(1, 1, ",".join(POSTING_COLUMNS)), *((1, n, f"t{n},c,l,t,l,y,c,s") for n in range(2, 52))]
+    known = spark.createDataFrame([], ", ".join(f"{c} string" for c in POSTING_COLUMNS))
+    new = csv_files.import_records(spark.createDataFrame(lines, "file_id long, line_no long, line string"), known, os.path.join(scratch, "imported"))
+    assert new.count() == 50 and seen.value == 50
+
+
 def test_rows_of_a_frequent_value_are_spread(spark):
     names = F.when(F.col("id") % 10 == 0, F.concat(F.lit("e"), F.col("id"))).when(F.col("id") % 10 == 1, "ACME").otherwise("Acme")
     rows = spark.range(20000).select(names.alias("Company"), F.col("id").cast("string").alias("Skills"))
