@@ -100,7 +100,7 @@ class BytePairEncoder:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self._pre_tokens = regex.compile(SPLIT_PATTERN).findall
-        self._chunks = ChunkEncoder(lambda chunks: list(map(self._encode_chunk, chunks)))
+        self._chunks = ChunkEncoder(self._encode_chunk)
         tokens = [None] * (max(ranks.values(), default=-1) + 1)
         for token, rank in ranks.items():
             tokens[rank] = token

@@ -8,8 +8,9 @@ ones of a batch and to put the results together by index.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterator, Sequence
-from itertools import chain
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text whose chunks are told apart at once.
-BYTES_AT_ONCE = 8 << 20
+BYTES_AT_ONCE = 2 << 20
 
 # First bytes of the characters beyond ASCII that can be white space.
 _SPACE_STARTS = np.zeros(256, bool)
@@ -51,8 +52,11 @@ def cut_chunks(texts: pa.Array) -> Chunks:
     starts = np.zeros(len(data) + 1, bool)
     starts[at] = True
     starts[at[data[at] == 10] + 1] = True
-    marks = np.flatnonzero(_PUNCTUATION[data[1:]] & _LETTERS[data[:-1]]) + 1
-    starts[marks] = True
+    marks = np.flatnonzero(_PUNCTUATION[data])
+    marks = marks[marks > 1]
+    before = data[marks - 1]
+    accented = (data[marks - 2] == 0xC3) & (before >= 128) & (before != 0x97) & (before != 0xB7)  # all but the signs for times and divided
+    starts[marks[_LETTERS[before] | accented]] = True
     starts[limits] = True
     offsets = np.flatnonzero(starts)
     chunks = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
@@ -73,29 +77,18 @@ def text_slices(texts: pa.Array, most: int = BYTES_AT_ONCE) -> Iterator[slice]:
         yield slice(start, len(sizes))
 
 
-def gather(values: np.ndarray, offsets: np.ndarray, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The lists ``index`` of those that ``offsets`` cut ``values`` into, end to end, and where each ends."""
-    lengths = np.diff(offsets)[index]
-    ends = np.cumsum(lengths)
-    if not len(ends):
-        return values[:0], ends
-    places = np.repeat(offsets[:-1][index] - (ends - lengths), lengths)
-    places += np.arange(ends[-1])
-    return values[places], ends
-
-
 class ChunkEncoder:
     """Encodes texts by their distinct chunks, and keeps the chunks' ids for the next texts.
 
-    ``encode`` turns chunks into lists of token ids.  Beyond ``most`` kept
+    ``encode`` turns a chunk into its token ids.  Beyond ``most`` kept
     chunks, or 32 times as many bytes of them, only those stay that came up in
     several batches since the last time.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], Sequence[Sequence[int]]], most: int = 400_000):
+    def __init__(self, encode: Callable[[bytes], Sequence[int]], most: int = 250_000):
         self.encode, self.most = encode, most
         self.places: dict[bytes, int] = {}
-        self.values, self.offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self.kept = pa.array([], pa.large_binary())  # four bytes an id; Arrow gathers them faster than NumPy
         self.batches = np.zeros(0, np.int32)  # in which each chunk came up
         self.size = 0
 
@@ -104,28 +97,38 @@ class ChunkEncoder:
         if 2 * np.count_nonzero(again) > self.most or self.size > 32 * self.most:
             again[:] = False
         keep = np.flatnonzero(again)
-        self.places = {w: i for i, w in enumerate(w for w, stays in zip(self.places, again.tolist()) if stays)}
-        self.values, ends = gather(self.values, self.offsets, keep)
-        self.offsets, self.batches = np.concatenate([[0], ends]), np.ones(len(keep), np.int32)
+        self.places = {w: i for i, w in enumerate(compress(self.places, again.tolist()))}
+        self.kept, self.batches = self.kept.take(pa.array(keep)), np.ones(len(keep), np.int32)
         self.size = sum(map(len, self.places))
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts end to end, and where each text's end."""
         chunks = cut_chunks(texts)
-        words = chunks.distinct.to_pylist()
+        words = chunks.distinct.to_numpy(zero_copy_only=False).tolist()  # several times faster than to_pylist
         if len(self.places) > self.most or self.size > 32 * self.most:
             self._forget()
         places = self.places
-        new = [w for w in words if w not in places]
+        before = len(places)
+        known = np.fromiter((places.setdefault(w, len(places)) for w in words), np.int64, len(words))
+        new = [words[at] for at in np.flatnonzero(known >= before).tolist()]
         if new:
-            found = self.encode(new)
-            places.update(zip(new, range(len(places), len(places) + len(new))))
-            lengths = np.fromiter(map(len, found), np.int64, len(found))
-            self.values = np.concatenate([self.values, np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))])
-            self.offsets = np.concatenate([self.offsets, self.offsets[-1] + np.cumsum(lengths)])
+            try:
+                found = self._encoded(new)
+            except BaseException:
+                for word in new:
+                    del places[word]
+                raise
+            self.kept = pa.concat_arrays([self.kept, found])
             self.batches = np.concatenate([self.batches, np.zeros(len(new), np.int32)])
             self.size += sum(map(len, new))
-        known = np.fromiter(map(places.__getitem__, words), np.int64, len(words))
         self.batches[known] += 1
-        ids, ends = gather(self.values, self.offsets, known[chunks.index])
-        return ids, np.concatenate([[0], ends])[chunks.ends]
+        ids = self.kept.take(pa.array(known)).take(pa.array(chunks.index))
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[chunks.ends] // 4
+        return np.frombuffer(ids.buffers()[2] or b"", np.uint32)[: ends[-1] if len(ends) else 0], ends
+
+    def _encoded(self, chunks: list[bytes]) -> pa.Array:
+        ids, ends = array("I"), [0]
+        for chunk in chunks:
+            ids.extend(self.encode(chunk))
+            ends.append(len(ids))
+        return pa.Array.from_buffers(pa.large_binary(), len(chunks), [None, pa.py_buffer(4 * np.array(ends)), pa.py_buffer(ids)])

@@ -119,23 +119,15 @@ class _LibraryChunks:
         self.letters = {b: 256 + i for i, b in enumerate(others)}
         self.space = chr(self.letters[32])
 
-    def __call__(self, chunks: list[bytes]) -> list[list[int]]:
-        found: list[list[int] | None] = []
-        rest = []
-        for chunk in chunks:
-            text = chunk.decode()
-            if text[text[0] == " " :].isalpha():  # a single word
-                if text.isascii():
-                    symbols = self.space + text[1:] if text[0] == " " else text
-                else:
-                    symbols = chunk.decode("latin-1").translate(self.letters)
-                found.append([t.id for t in self.model(symbols)])
-            else:
-                rest.append((len(found), text))
-                found.append(None)
-        for (at, _), e in zip(rest, self.tokenizer.encode_batch_fast([t for _, t in rest], add_special_tokens=False)):
-            found[at] = e.ids
-        return found
+    def __call__(self, chunk: bytes) -> list[int]:
+        text = chunk.decode()
+        if not text[text[0] == " " :].isalpha():
+            return self.tokenizer.encode(text, add_special_tokens=False).ids
+        if text.isascii():  # a single word
+            symbols = self.space + text[1:] if text[0] == " " else text
+        else:
+            symbols = chunk.decode("latin-1").translate(self.letters)
+        return [t.id for t in self.model(symbols)]
 
 
 def load_tokenizer(path: str) -> str:
