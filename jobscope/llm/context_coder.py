@@ -13,7 +13,7 @@ array element each, which keeps the work in NumPy.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -44,25 +44,39 @@ class _Predictions:
         self.last = np.zeros(blocks, np.int64)
         self.before_last = np.zeros(blocks, np.int64)
 
-    def next(self, n: int) -> tuple[np.ndarray, ...]:
-        """Ids predicted by two ids and by one, and their weights, for the first ``n`` blocks."""
-        last = self.last[:n]
-        self.one = self.first[:n] + (last & _SLOTS - 1)
-        self.two = self.first[:n] + (last * 0x2F0B + self.before_last[:n] * 0x6A35 >> 4 & _SLOTS - 1)
-        self.by_one, self.by_two = self.after_one[self.one], self.after_two[self.two]
-        self.state = self.states[:n] + (self.by_one >= 0) + 2 * (self.by_one == self.by_two)
-        self.share_one, self.share_two = self.weight_one[self.state], self.weight_two[self.state]
-        return self.by_two, self.by_one, self.share_two, self.share_one
-
-    def learn(self, step: int, ids: np.ndarray, right_two: np.ndarray, right_one: np.ndarray) -> None:
-        n = len(ids)
-        if step % _WEIGHED == 0:
-            span = _MOST - _LEAST
-            self.weight_two[self.state] = self.share_two + (right_two * span + _LEAST - self.share_two >> 3)
-            self.weight_one[self.state] = self.share_one + (right_one * span + _LEAST - self.share_one >> 3)
+    def next(self) -> tuple[np.ndarray, np.ndarray]:
+        """Ids predicted by the last two ids and by the last one."""
+        self.one = (self.last & _SLOTS - 1) + self.first
+        self.two = (self.last * 0x2F0B + self.before_last * 0x6A35 >> 4 & _SLOTS - 1) + self.first
+        return self.after_two.take(self.two, mode="clip"), self.after_one.take(self.one, mode="clip")
+
+    def learn(self, ids: np.ndarray) -> None:
         self.after_one[self.one] = self.after_two[self.two] = ids
-        self.before_last[:n] = self.last[:n]
-        self.last[:n] = ids
+        self.before_last, self.last = self.last, ids
+
+    def drop_last_block(self) -> None:
+        self.first, self.states, self.last, self.before_last = self.first[:-1], self.states[:-1], self.last[:-1], self.before_last[:-1]
+
+    def follow(self, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What :meth:`next` predicts at each of some steps whose ids are known."""
+        by_two, by_one = np.empty(steps.shape, np.int32), np.empty(steps.shape, np.int32)
+        for step, ids in enumerate(steps):
+            by_two[step], by_one[step] = self.next()
+            self.learn(ids)
+        return by_two, by_one
+
+    def weights(self, by_two: np.ndarray, by_one: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How much of the code space the two predictions get."""
+        self.state = self.states + (by_one >= 0) + ((by_one == by_two) * np.int64(2))
+        self.share_two, self.share_one = self.weight_two.take(self.state, mode="clip"), self.weight_one.take(self.state, mode="clip")
+        return self.share_two, self.share_one
+
+    def weigh(self, right_two: np.ndarray, right_one: np.ndarray) -> None:
+        """Moves the weights used last by whether the predictions were right."""
+        blocks, span = len(right_two), _MOST - _LEAST
+        for weight, share, right in ((self.weight_two, self.share_two, right_two), (self.weight_one, self.share_one, right_one)):
+            share = share.reshape(-1, blocks)[-1]
+            weight[self.state.reshape(-1, blocks)[-1]] = share + (right * span + _LEAST - share >> 3)
 
 
 def order_0_shares(counts: np.ndarray) -> np.ndarray:
@@ -81,6 +95,31 @@ def _active(sizes: np.ndarray, step: int) -> int:
     return len(sizes) - (step >= sizes[-1])
 
 
+def _code_ranges(steps: np.ndarray, shares: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Where the code space of each id starts and its size, for all blocks, step by step.
+
+    Weights stay as they are for :data:`_WEIGHED` steps, so that many are worked out at once.
+    """
+    starts = np.concatenate([[0], np.cumsum(shares)])
+    model = _Predictions(steps.shape[1])
+    for begin, end in [(0, 1), *((at, at + _WEIGHED) for at in range(1, len(steps), _WEIGHED))]:
+        now = steps[begin:end]
+        by_two, by_one = model.follow(now)
+        two, one = model.weights(by_two, by_one)
+        right_two = now == by_two
+        right_one = (now == by_one) & ~right_two
+        if (end - 1) % _WEIGHED == 0:
+            model.weigh(right_two[-1], right_one[-1])
+        both = two + one
+        unit = (1 << 16) - both >> _ORDER_0_BITS + 16 - _TOTAL_BITS
+        start, size = (both << _TOTAL_BITS - 16) + starts.take(now, mode="clip") * unit, shares.take(now, mode="clip") * unit
+        hits = (right_two | right_one).ravel().nonzero()[0]
+        first, two, one = right_two.ravel()[hits], two.ravel()[hits], one.ravel()[hits]
+        start.ravel()[hits] = np.where(first, 0, two) << _TOTAL_BITS - 16
+        size.ravel()[hits] = np.where(first, two, one) << _TOTAL_BITS - 16
+        yield from zip(start, size)
+
+
 def encode_blocks(ids: np.ndarray, shares: np.ndarray) -> list[bytes]:
     """One byte string per block of ``ids``, which are numbers below ``len(shares)``."""
     if not len(ids):
@@ -91,38 +130,24 @@ def encode_blocks(ids: np.ndarray, shares: np.ndarray) -> list[bytes]:
     steps = np.zeros((blocks, BLOCK_IDS), np.int64)
     steps.reshape(-1)[: len(ids)] = ids
     steps = np.ascontiguousarray(steps.T)
-    starts = np.concatenate([[0], np.cumsum(shares)])
+    codes = _code_ranges(steps, shares)
     most = 2 * BLOCK_IDS + 3
     out = np.zeros(blocks * most, np.int32)
     at = np.arange(blocks) * most
     low, width = np.zeros(blocks, np.int64), np.full(blocks, _WINDOW, np.int64)
-    model = _Predictions(blocks)
-    for step in range(int(sizes[0])):
+    for step, (start, size) in enumerate(codes):
         n = _active(sizes, step)
-        now = steps[step, :n]
-        by_two, by_one, two, one = model.next(n)
-        right_two = now == by_two
-        right_one = (now == by_one) & ~right_two
-        both = two + one
-        unit = (1 << 16) - both >> _ORDER_0_BITS + 16 - _TOTAL_BITS
-        start, size = (both << _TOTAL_BITS - 16) + starts[now] * unit, shares[now] * unit
-        hits = np.flatnonzero(right_two | right_one)
-        first = right_two[hits]
-        start[hits] = np.where(first, 0, two[hits]) << _TOTAL_BITS - 16
-        size[hits] = np.where(first, two[hits], one[hits]) << _TOTAL_BITS - 16
-        model.learn(step, now, right_two, right_one)
-
         part = width[:n] >> _TOTAL_BITS
-        low[:n] += part * start
-        width[:n] = part * size
-        todo = np.flatnonzero(width[:n] < _LOW)
+        low[:n] += part * start[:n]
+        width[:n] = part * size[:n]
+        todo = (width[:n] < _LOW).nonzero()[0]
         while len(todo):  # twice at most
-            rest = low[todo]
-            out[at[todo]] = rest >> 32  # may hold a carry for the digit before
-            at[todo] += 1
+            rest, places = low[todo], at[todo]
+            out[places] = rest >> 32  # may hold a carry for the digit before
+            at[todo] = places + 1
             low[todo] = (rest & _LOW - 1) << 16
-            width[todo] <<= 16
-            todo = todo[width[todo] < _LOW]
+            width[todo] = wider = width[todo] << 16
+            todo = todo[wider < _LOW]
     for shift in (32, 16, 0):
         out[at] = low >> shift if shift == 32 else low >> shift & 0xFFFF
         at += 1
@@ -143,39 +168,44 @@ def decode_blocks(coded: Sequence[bytes], sizes: Sequence[int], shares: np.ndarr
     at = np.concatenate([[0], np.cumsum([len(c) // 2 for c in coded[:-1]])]).astype(np.int64)
     code = data[at] << 32 | data[at + 1] << 16 | data[at + 2]
     at += 3
-    last = len(data) - 1
     width = np.full(blocks, _WINDOW, np.int64)
     starts = np.concatenate([[0], np.cumsum(shares)])
     owner = np.repeat(np.arange(len(shares), dtype=np.int32), shares)
     found = np.zeros((int(sizes[0]), blocks), np.int32)
     model = _Predictions(blocks)
     for step in range(int(sizes[0])):
-        n = _active(sizes, step)
-        by_two, by_one, two, one = model.next(n)
+        if step == sizes[-1]:
+            code, width, at = code[:-1], width[:-1], at[:-1]
+            model.drop_last_block()
+        by_two, by_one = model.next()
+        two, one = model.weights(by_two, by_one)
         both = two + one
-        part = width[:n] >> _TOTAL_BITS
-        place = (code[:n] / part).astype(np.int64)  # exact below 2**53
+        part = width >> _TOTAL_BITS
+        place = (code / part).astype(np.int64)  # exact below 2**53
         share = place >> _TOTAL_BITS - 16
         right_two = share < two
-        right_one = (share < both) & ~right_two
+        right = share < both
         now = np.where(right_two, by_two, by_one)
         start, size = np.where(right_two, 0, two) << _TOTAL_BITS - 16, np.where(right_two, two, one) << _TOTAL_BITS - 16
-        other = np.flatnonzero(share >= both)
+        other = (~right).nonzero()[0]
         both = both[other]
         unit = (1 << 16) - both >> _ORDER_0_BITS + 16 - _TOTAL_BITS
         both <<= _TOTAL_BITS - 16
-        ids = owner[np.minimum(((place[other] - both) / unit).astype(np.int64), len(owner) - 1)]
+        ids = owner.take(((place[other] - both) / unit).astype(np.int64), mode="clip")
         now[other] = ids
         start[other], size[other] = both + starts[ids] * unit, shares[ids] * unit
-        found[step, :n] = now
-        model.learn(step, now, right_two, right_one)
+        found[step, : len(now)] = now
+        model.learn(now)
+        if step % _WEIGHED == 0:
+            model.weigh(right_two, right & ~right_two)
 
-        code[:n] -= part * start
-        width[:n] = part * size
-        todo = np.flatnonzero(width[:n] < _LOW)
+        code -= part * start
+        width = part * size
+        todo = (width < _LOW).nonzero()[0]
         while len(todo):
-            code[todo] = code[todo] << 16 | data[np.minimum(at[todo], last)]
-            at[todo] += 1
-            width[todo] <<= 16
-            todo = todo[width[todo] < _LOW]
+            places = at[todo]
+            code[todo] = code[todo] << 16 | data.take(places, mode="clip")
+            at[todo] = places + 1
+            width[todo] = wider = width[todo] << 16
+            todo = todo[wider < _LOW]
     return [column[:n] for column, n in zip(np.ascontiguousarray(found.T), sizes.tolist())]
