skill_pair_counts: shuffle lists of phrases once, as text

Symptom: Over 1.9 million postings (0.04 GB), skill_pair_counts wrote and read 278 MB of shuffle.
Evidence: 95 MB of that were lists of phrases, sent as arrays and twice for a list that meets itself. The test for two phrases also cut every cell before de-duplication, which took 25 CPU seconds.
Fix: Lists are shuffled as text, and a block that meets itself is sent once. Before de-duplication, only cells without a comma are dropped.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 860 -> 610 s, shuffle 2.56 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 34 -> 16 s, peak JVM execution memory of a task 403 -> 336 MB; at 6 GB of input CPU 4290 -> 2858 s, shuffle 15.46 -> 8.89 GB, spill 0.00 -> 0.00 GB, read 2.31 -> 2.31 GB, longest task 72 -> 33 s, peak JVM execution memory of a task 872 -> 738 MB; with hot keys, at 1 GB of input CPU 867 -> 675 s, shuffle 2.57 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 33 -> 18 s, peak JVM execution memory of a task 403 -> 369 MB.

@@ -90,17 +90,23 @@ def skill_pair_counts(df: DataFrame, skills: str = "Skills", block: int = 256) -
     blocks of ``block`` phrases, and every two blocks of a list meet.  Equal
     meetings are counted before their pairs are emitted: lists that many
     postings repeat are expanded once, and the quadratic work of one huge
-    posting is spread over tasks.
+    posting is spread over tasks.  Blocks are shuffled as text, which is
+    smaller than an array; no phrase holds a comma.
     """
-    sets = df.select(F.array_sort(F.array_distinct(skill_phrases(skills))).alias("ps"))
-    sets = sets.where(F.size("ps") >= 2).withColumn("last", F.floor((F.size("ps") - 1) / block).cast("int"))
-    firsts = sets.select("*", F.explode(F.sequence(F.lit(0), "last")).alias("bi"))
-    both = firsts.select("ps", "bi", F.explode(F.sequence("bi", "last")).alias("bj"))
+    # Only a cell with a comma can name two phrases.  This test is cheap enough to run before the rows are de-duplicated.
+    listed = df.where(F.contains(F.col(skills), F.lit(",")))
+    sets = listed.select(F.array_sort(F.array_distinct(skill_phrases(skills))).alias("ps"))
+    sets = sets.withColumn("last", F.floor(F.greatest(F.size("ps") - 1, F.lit(0)) / block).cast("int"))
+    each = sets.select("*", F.explode(F.sequence(F.lit(0), "last")).alias("bi"))
+    both = each.select("ps", "bi", F.explode(F.sequence("bi", "last")).alias("bj"))
 
     def cut(number: str) -> Column:
-        return F.slice("ps", F.col(number) * block + 1, F.lit(block))
+        return F.array_join(F.slice("ps", F.col(number) * block + 1, F.lit(block)), ",")
 
-    met = both.select(cut("bi").alias("a"), cut("bj").alias("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("times"))
+    # A block that meets itself is sent once.
+    other = F.when(F.col("bi") != F.col("bj"), cut("bj"))
+    met = both.select(cut("bi").alias("a"), other.alias("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("times"))
     # Two generators keep the expansion in generated code.  Blocks of one list are in order.
-    pairs = met.select("b", "times", F.explode("a").alias("skill_a")).select("skill_a", "times", F.explode("b").alias("skill_b"))
+    firsts = met.select("times", F.coalesce("b", "a").alias("b"), F.explode(F.split("a", ",")).alias("skill_a"))
+    pairs = firsts.select("skill_a", "times", F.explode(F.split("b", ",")).alias("skill_b"))
     return pairs.where("skill_a < skill_b").groupBy("skill_a", "skill_b").agg(F.sum("times").alias("n"))

@@ -57,3 +57,11 @@ def test_rankings_aggregate_map_side(spark):
 def test_approximate_counts_use_sketches(spark):
     p = plan(postings.approx_group_cardinality(spark, data_dir("sf0.001")))
     assert "hll_sketch_agg" in p and "count(distinct" not in p.lower()
+
+
+def test_pair_counts_shuffle_lists_as_text(spark):
+    p = plan(postings.skill_pair_counts(spark, data_dir("sf0.001")))
+    _, lists, rows = p.rsplit("Exchange", 2)
+    assert "array_join(slice(" in lists
+    # Phrases are cut only once rows are de-duplicated.
+    assert "Contains(Skills" in rows and "regexp_replace" not in rows

@@ -27,3 +27,11 @@ def test_pairs_match_brute_force(spark, block):
     df = spark.createDataFrame([(c,) for c in cells], "Skills string")
     got = {(r.skill_a, r.skill_b): r.n for r in skill_pair_counts(df, block=block).collect()}
     assert got == dict(brute_force(cells))
+
+
+@pytest.mark.parametrize("block", [256, 1])
+def test_cells_without_pairs(spark, block):
+    cells = [None, "", ",", " , ,", "a,", ",a", ",,a", "a,a", ", ", "b c"]
+    df = spark.createDataFrame([(c,) for c in cells], "Skills string")
+    got = [tuple(r) for r in skill_pair_counts(df, block=block).collect()]
+    assert got == [("", "a", 2)]
