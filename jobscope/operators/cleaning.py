skill_pair_counts: de-duplicate postings by skills and one text of the rest

Symptom: Over 1.9 million postings (0.04 GB), skill_pair_counts still wrote and read 216 MB of shuffle, most of it to de-duplicate postings.
Evidence: De-duplication shuffled all eight columns (162 MB), though only Skills is used afterwards; the others are only compared.
Fix: clean_rows takes the columns to keep. The others are joined to one text that is equal only if all of them are, which needs less room than seven short columns.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 860 -> 610 s, shuffle 2.56 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 34 -> 16 s, peak JVM execution memory of a task 403 -> 336 MB; at 6 GB of input CPU 4290 -> 2858 s, shuffle 15.46 -> 8.89 GB, spill 0.00 -> 0.00 GB, read 2.31 -> 2.31 GB, longest task 72 -> 33 s, peak JVM execution memory of a task 872 -> 738 MB; with hot keys, at 1 GB of input CPU 867 -> 675 s, shuffle 2.57 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 33 -> 18 s, peak JVM execution memory of a task 403 -> 369 MB.

@@ -8,7 +8,7 @@ that differ only in a dropped column would collapse into one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -39,13 +39,25 @@ def drop_null_rows(df: DataFrame) -> DataFrame:
     return df.where(_complete(df.columns))
 
 
-def clean_rows(df: DataFrame) -> DataFrame:
+def _as_one_text(columns: list[str]) -> Column:
+    """Text columns without nulls as one text, equal only if all of them are:
+    a backslash inside a value is doubled, so the separator occurs in none."""
+    return F.concat_ws("\\,", *[F.replace(F.col(c), F.lit("\\"), F.lit("\\\\")) for c in columns])
+
+
+def clean_rows(df: DataFrame, *keep: str) -> DataFrame:
     """Complete rows, each distinct row once.
 
     The null filter runs first so incomplete rows never reach the shuffle of
-    the de-duplication.
+    the de-duplication.  If ``keep`` names columns, only these are returned,
+    still once per distinct whole row.  The other columns, which must be text,
+    are then only compared, and shuffled as one text: smaller than many short columns.
     """
-    return drop_duplicate_rows(drop_null_rows(df))
+    complete = drop_null_rows(df)
+    if not keep:
+        return drop_duplicate_rows(complete)
+    others = _as_one_text([c for c in df.columns if c not in keep])
+    return drop_duplicate_rows(complete.select(*keep, others.alias("_others"))).select(*keep)
 
 
 def row_copies(df: DataFrame, name: str = "copies") -> DataFrame:

@@ -54,8 +54,8 @@ def _complete(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.drop_null_rows(read_postings(spark, folder))
 
 
-def _clean(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.clean_rows(read_postings(spark, folder))
+def _clean(spark: SparkSession, folder: str, *keep: str) -> DataFrame:
+    return cleaning.clean_rows(read_postings(spark, folder), *keep)
 
 
 # --- profiling of the raw table ---------------------------------------------
@@ -545,7 +545,7 @@ SELECT * FROM (
 
 def skill_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per unordered pair of distinct phrases, the clean postings naming both."""
-    return skills.skill_pair_counts(_clean(spark, folder))
+    return skills.skill_pair_counts(_clean(spark, folder, "Skills"))
 
 
 SKILL_PAIR_COUNTS_SQL = f"""{WITH_CLEAN}, sets AS (

@@ -32,6 +32,19 @@ def test_clean_rows_have_no_nulls_or_repeats(raw):
     assert clean.distinct().count() == n
 
 
+@pytest.mark.parametrize("keep", [["Skills"], ["Company", "Skills"]])
+def test_clean_rows_of_some_columns(raw, keep):
+    some = cleaning.clean_rows(raw, *keep)
+    assert some.columns == keep
+    assert sorted(rows(some)) == sorted(rows(cleaning.clean_rows(raw).select(*keep)))
+
+
+def test_clean_rows_of_some_columns_compares_the_others_exactly(spark):
+    others = [("a", "b"), ("a", "b"), ("a\\", "b"), ("a", "\\b"), ("a\\,", "b"), ("a", ",b"), ("a,", "b"), ("", "a\\,b"), ("a\\,b", ""), ("", ""), ("A", "b"), (None, "b")]
+    df = spark.createDataFrame([(x, "k", y) for x, y in others], "x string, k string, y string")
+    assert rows(cleaning.clean_rows(df, "k")) == [("k",)] * 10
+
+
 def test_counts_agree(raw):
     before, after = rows(cleaning.clean_counts(raw))[0]
     assert before == raw.count()
