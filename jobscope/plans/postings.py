skills_per_company: de-duplicate by company, skills and one text of the rest

Symptom: Over 1.9 million postings (0.04 GB), skills_per_company wrote and read 294 MB of shuffle.
Evidence: 192 MB of that de-duplicate postings by all eight columns, of which only Company and Skills are used afterwards.
Fix: The job names these two columns to clean_rows, which then compares the other six as one text.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 613 -> 564 s, shuffle 2.91 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 470 -> 403 MB; at 6 GB of input CPU 3340 -> 2634 s, shuffle 17.08 -> 14.55 GB, spill 7.35 -> 0.00 GB, read 2.31 -> 2.31 GB, longest task 49 -> 25 s, peak JVM execution memory of a task 1040 -> 872 MB; with hot keys, at 1 GB of input CPU 563 -> 572 s, shuffle 2.76 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 503 -> 403 MB.

@@ -509,7 +509,7 @@ RANKED_SKILLS_SQL = SKILL_PHRASE_COUNTS_SQL + " ORDER BY n DESC, skill"
 
 def skills_per_company(spark: SparkSession, folder: str) -> DataFrame:
     """Phrase occurrences per (Company, skill)."""
-    return skills.skill_phrase_counts(_clean(spark, folder), "Skills", "Company")
+    return skills.skill_phrase_counts(_clean(spark, folder, "Company", "Skills"), "Skills", "Company")
 
 
 def skills_per_location(spark: SparkSession, folder: str) -> DataFrame:

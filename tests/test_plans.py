@@ -67,7 +67,10 @@ def test_pair_counts_shuffle_lists_as_text(spark):
     assert "Contains(Skills" in rows and "regexp_replace" not in rows
 
 
-@pytest.mark.parametrize("job, keys", [(postings.skill_pair_counts, ["Skills", "_others"])])
+@pytest.mark.parametrize(
+    "job, keys",
+    [(postings.skill_pair_counts, ["Skills", "_others"]), (postings.skills_per_company, ["Company", "Skills", "_others"])],
+)
 def test_skill_counts_shuffle_compared_columns_as_one(spark, job, keys):
     rows = plan(job(spark, data_dir("sf0.001"))).rsplit("Exchange hashpartitioning(", 1)[1].split(")")[0]
     assert [part.split("#")[0] for part in rows.split(", ")[:-1]] == keys
